@@ -53,7 +53,10 @@ def align_to_keys(
 def split_by_membership(df: DataFrame, members: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split ``df`` into rows whose ``key`` occurs in ``members`` and the rest."""
     ids = members.select(key).distinct()
-    return df.join(ids, key, "left_semi"), df.join(ids, key, "left_anti")
+    return (
+        df.join(ids, key, "left_semi").select(*df.columns),
+        df.join(ids, key, "left_anti").select(*df.columns),
+    )
 
 
 def restrict_to_domain(df: DataFrame, domain: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -67,7 +70,7 @@ def restrict_to_domain(df: DataFrame, domain: DataFrame, columns: Iterable[str])
     for c in columns:
         values = domain.select(c).where(F.col(c).isNotNull()).distinct()
         out = out.join(broadcast_if_small(values), c, "left_semi")
-    return out
+    return out.select(*df.columns)
 
 
 def anti_join_values(df: DataFrame, bad: DataFrame, columns: Sequence[str]) -> DataFrame:
