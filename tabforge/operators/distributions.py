@@ -25,7 +25,8 @@ def bin_index(value: Column, lo: Column, hi: Column, bins: Column | int) -> Colu
     also holding ``hi``; a zero-width range puts everything in bin 0."""
     nb = F.lit(bins) if isinstance(bins, int) else bins
     raw = F.floor((value - lo) * nb / (hi - lo)).cast("int")
-    return F.when(hi == lo, F.lit(0)).otherwise(F.least(F.greatest(raw, F.lit(0)), nb - 1))
+    clamped = F.when(raw < 0, F.lit(0)).when(raw > nb - 1, nb - 1).otherwise(raw)
+    return F.when(value.isNull(), F.lit(None).cast("int")).when(hi == lo, F.lit(0)).otherwise(clamped)
 
 
 def auto_bin_count(n: int, lo: float, hi: float, q1: float, q3: float) -> int:
