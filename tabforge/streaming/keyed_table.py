@@ -1,0 +1,67 @@
+"""A month-partitioned table of rows keyed by (month, ...), with upserts.
+
+An upsert rewrites only the month partitions that the change touches: the
+touched months' stored rows minus the changed keys, plus the changed rows.
+The new content is first written to a staging folder and then swapped in
+with a dynamic partition overwrite, so the table is never read and
+overwritten by the same job. Applying the same change twice gives the same
+table, which makes replays of a micro-batch harmless.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
+
+
+class MonthTable:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
+                 month: str = "date_block_num", staging: str | None = None):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.keys = list(keys)
+        self.month = month
+        self.staging = staging or f"{path}_staging"
+        self.columns = [f.name for f in schema.fields]
+
+    def read(self) -> DataFrame:
+        """Current rows; an empty frame before the first write."""
+        try:
+            return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)
+
+    def _swap_in(self, content: DataFrame, slot: str) -> None:
+        staged = f"{self.staging}/{slot}"
+        content.select(*self.columns).write.mode("overwrite").parquet(staged)
+        (
+            self.spark.read.parquet(staged)
+            .select(*self.columns)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.month)
+            .parquet(self.path)
+        )
+
+    def _touched(self, rows: DataFrame) -> list:
+        return [r[0] for r in rows.select(self.month).distinct().collect()]
+
+    def upsert(self, changes: DataFrame, slot: str = "upsert") -> None:
+        """Replace stored rows by key with ``changes``; other rows stay."""
+        months = self._touched(changes)
+        if not months:
+            return
+        old = self.read().where(F.col(self.month).isin(months))
+        kept = old.join(changes.select(*self.keys), self.keys, "left_anti")
+        self._swap_in(kept.unionByName(changes.select(*self.columns)), slot)
+
+    def replace_months(self, rows: DataFrame, slot: str = "replace") -> None:
+        """Replace every stored row of the months present in ``rows``."""
+        if not self._touched(rows):
+            return
+        self._swap_in(rows, slot)
