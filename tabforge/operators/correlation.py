@@ -1,9 +1,9 @@
 """Pearson correlation of column pairs, mean correlation and tiers.
 
-All pairs come from one aggregate: for each unordered pair, Spark's
-``regr_sxy``/``regr_sxx``/``regr_syy`` accumulate co-moments over the rows
-where both values are present (pairwise-complete), with numerically stable
-updates. r = sxy / sqrt(sxx * syy), NULL for a constant column or fewer than
+All pairs come from one aggregate keyed by pair: for each unordered pair,
+Spark's ``regr_sxy``/``regr_sxx``/``regr_syy`` accumulate co-moments over the
+rows where both values are present (pairwise-complete), with numerically
+stable updates. r = sxy / sqrt(sxx * syy), NULL for a constant column or fewer than
 two rows. Each unordered pair is computed once and emitted in both orders,
 so the matrix is exactly symmetric.
 """
@@ -19,35 +19,42 @@ MAX_COLUMNS = 64
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows (col_a, col_b, r) for every ordered pair, diagonal included."""
+    """Rows (col_a, col_b, r) for every ordered pair, diagonal included.
+
+    Each row is exploded into its unordered column pairs (diagonal included),
+    and one small aggregate keyed by pair accumulates the co-moments; partial
+    aggregation leaves one row per pair per task before the shuffle.
+    """
     cols = list(columns)
     if len(cols) > MAX_COLUMNS:
         raise ValueError(f"correlation of {len(cols)} columns needs {len(cols) ** 2} pairs; limit is {MAX_COLUMNS}")
-    x = {c: F.col(c).cast("double") for c in cols}
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            tag = f"{i}_{cols.index(b)}"
-            aggs += [
-                F.regr_sxy(x[b], x[a]).alias(f"sxy_{tag}"),
-                F.regr_sxx(x[b], x[a]).alias(f"sxx_{tag}"),
-                F.regr_syy(x[b], x[a]).alias(f"syy_{tag}"),
-            ]
-            pairs.append((a, b, tag))
-    wide = df.agg(*aggs)
-    structs = []
-    for a, b, tag in pairs:
-        sxy, sxx, syy = F.col(f"sxy_{tag}"), F.col(f"sxx_{tag}"), F.col(f"syy_{tag}")
-        valid = (sxx > 0) & (syy > 0)
-        if a == b:
-            r = F.when(valid, F.lit(1.0))
-        else:
-            r = F.when(valid, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy))))
-        structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
-    return wide.select(F.inline(F.array(*structs)))
+    pairs = [
+        F.struct(
+            F.lit(a).alias("col_a"),
+            F.lit(b).alias("col_b"),
+            F.col(a).cast("double").alias("x"),
+            F.col(b).cast("double").alias("y"),
+        )
+        for i, a in enumerate(cols)
+        for b in cols[i:]
+    ]
+    moments = (
+        df.select(F.inline(F.array(*pairs)))
+        .groupBy("col_a", "col_b")
+        .agg(
+            F.regr_sxy("y", "x").alias("sxy"),
+            F.regr_sxx("y", "x").alias("sxx"),
+            F.regr_syy("y", "x").alias("syy"),
+        )
+    )
+    valid = (F.col("sxx") > 0) & (F.col("syy") > 0)
+    clipped = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+    r = F.when(valid & (F.col("col_a") == F.col("col_b")), F.lit(1.0)).when(valid, clipped)
+    upper = moments.select("col_a", "col_b", r.alias("r"))
+    lower = upper.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r"
+    )
+    return upper.unionByName(lower)
 
 
 def mean_correlation(matrix: DataFrame) -> DataFrame:

@@ -235,8 +235,13 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog distinct counts of the same columns, within about 1% (rsd)."""
-    counts = prof.distinct_counts(read_table(spark, data_dir, "daily_sales"), _DISTINCT, approximate=True)
+    """HyperLogLog distinct counts of the same columns.
+
+    The sketches have a 2% relative standard error (4096 registers each, a
+    fixed few kilobytes per task whatever the data size); small counts are
+    estimated by linear counting and come out nearly exact.
+    """
+    counts = prof.distinct_counts(read_table(spark, data_dir, "daily_sales"), _DISTINCT, approximate=True, rsd=0.02)
     return counts.select(*[F.col(c).cast("bigint").alias(c) for c in _DISTINCT])
 
 
