@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabforge.operators.sizing import broadcast_if_small
+from tabforge.storage import cut_lineage
+
 
 PRICE_TYPE = "decimal(18,2)"
 QUANTITY_TYPE = "decimal(10,0)"
@@ -74,29 +77,28 @@ def repair_from_peers(
     """Replace each negative ``value`` with the mean of positive values of the
     same ``keys`` group (every line counted), NULL when the group has none.
 
-    Only the few groups that hold a negative value are aggregated: their keys
-    prune the positive lines with a semi-join, so the bulk of the table is
-    never shuffled and a hot group cannot stall one task. The key and mean
-    tables are derived, so their size is only known at run time; adaptive
-    execution turns those joins into broadcasts when the measured shuffle
-    output is small and keeps a sort-merge join (with Spark's runtime Bloom
-    filter pruning the large side) when it is not. Lines without a negative
-    value pass through untouched; ``flag`` names an optional boolean column
-    that marks the repaired lines.
+    Only the few groups that hold a negative value are aggregated. The
+    negative lines are rare: they are materialised once in the shared
+    checkpoint folder, and their distinct keys are measured. When the keys
+    pass the broadcast size check, they select the peer lines with a
+    broadcast semi-join inside the scan stage, so only matching positive
+    lines are ever shuffled; otherwise a sort-merge semi-join (pruned by
+    Spark's runtime Bloom filter) does the same. Lines without a negative
+    value pass through untouched, so the bulk of the table is never
+    shuffled and a hot group cannot stall one task. ``flag`` names an
+    optional boolean column that marks the repaired lines.
     """
     keys = list(keys)
     negative = F.col(value) < 0
-    bad = df.where(negative)
-    bad_keys = bad.select(*keys).distinct()
+    bad = cut_lineage(df.where(negative))
+    bad_keys = broadcast_if_small(bad.select(*keys).distinct())
     peer_means = (
         df.where(F.col(value) > 0)
         .join(bad_keys, keys, "left_semi")
         .groupBy(*keys)
         .agg(F.avg(value).alias("__peer_mean"))
     )
-    repaired = bad.join(peer_means, keys, "left").withColumn(
-        value, F.col("__peer_mean")
-    ).drop("__peer_mean")
+    repaired = bad.join(peer_means, keys, "left").withColumn(value, F.col("__peer_mean")).drop("__peer_mean")
     kept = df.where(~negative | F.col(value).isNull())
     if flag:
         repaired = repaired.withColumn(flag, F.lit(True))

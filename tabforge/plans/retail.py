@@ -116,10 +116,19 @@ def rollup_month_shop_item(clean_lines: DataFrame) -> DataFrame:
     )
 
 
+def minimal_clean_filter():
+    """Valid price below the outlier limit and quantity below its limit; NULL
+    and NaN fail (NaN sorts above every number), so the test can run on the
+    stored values inside the Parquet scan."""
+    price, qty = F.col("item_price"), F.col("item_cnt_day")
+    return (price > 0) & (price < PRICE_LIMIT) & (qty < QUANTITY_LIMIT)
+
+
 def revenue_by_shop_category(t: RetailTables) -> DataFrame:
     """Monthly units and revenue per outlet name and category name after the
     minimal cleaning (valid price, quantity below the outlier limit, returns
-    floored at zero).
+    floored at zero). ``t.sales`` must already hold only valid lines, as
+    ``shop_category_revenue`` reads them with ``minimal_clean_filter``.
 
     When the item table passes the broadcast size check, the feed is joined
     in the scan stage and partially aggregated straight to (month, outlet
@@ -128,9 +137,7 @@ def revenue_by_shop_category(t: RetailTables) -> DataFrame:
     only those totals meet the dimensions in a shuffled join.
     """
     qty = floor_at("item_cnt_day", 0.0)
-    lines = t.sales.where(
-        (F.col("item_price") > 0) & below("item_price", PRICE_LIMIT) & below("item_cnt_day", QUANTITY_LIMIT)
-    ).select(
+    lines = t.sales.where(minimal_clean_filter()).select(
         "date_block_num",
         "shop_id",
         "item_id",
@@ -226,7 +233,9 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly units and revenue per outlet name and category name."""
-    return revenue_by_shop_category(RetailTables.load(spark, data_dir))
+    t = RetailTables.load(spark, data_dir)
+    sales = read_table(spark, data_dir, "daily_sales", where=minimal_clean_filter())
+    return revenue_by_shop_category(RetailTables(sales, t.products, t.categories, t.outlets))
 
 
 def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

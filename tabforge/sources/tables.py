@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,9 +144,14 @@ def read_table(
     name: str,
     schema: T.StructType | None = None,
     nan_as_null: bool = True,
+    where: Column | None = None,
 ) -> DataFrame:
     """Read table ``name`` from ``root`` with its declared schema.
 
+    ``where`` filters the stored values before NaN becomes NULL, so Spark can
+    push it into the Parquet scan (row-group statistics skip whole groups).
+    Use it for predicates that reject NaN and NULL alike -- a comparison
+    such as ``x < limit`` does, since NaN sorts above every number in Spark.
     Unknown table names need an explicit ``schema``.
     """
     declared = schema if schema is not None else SCHEMAS.get(name)
@@ -154,4 +159,6 @@ def read_table(
     if declared is not None:
         reader = reader.schema(declared)
     df = reader.parquet(table_path(root, name))
+    if where is not None:
+        df = df.where(where)
     return nan_to_null(df) if nan_as_null else df
