@@ -190,8 +190,9 @@ def _emit(key, units, revenue, dropped, kind) -> pd.DataFrame:
 
 
 def close_months(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (sale month, outlet): sum on-time lines, count dropped ones, and
-    emit the month's row once the watermark passes its cutoff.
+    """Per (sale month, outlet, salt): sum on-time lines, count dropped ones,
+    and emit the partial row once the watermark passes the month's cutoff.
+    Batches of a group are folded one Arrow batch at a time, never held whole.
 
     Lines of an already closed month are all past the cutoff; they are
     emitted as drop counts only.
@@ -220,17 +221,20 @@ def close_months(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         yield _emit(key, units, revenue, dropped, "late_drops")
 
 
-def on_time_lines(lines: DataFrame, grace_days: int) -> DataFrame:
-    """Parsed lines with their sale month, on-time cutoff and revenue."""
+def on_time_lines(lines: DataFrame, grace_days: int, salt_buckets: int = 1) -> DataFrame:
+    """Parsed lines with their sale month, on-time cutoff, revenue and a salt
+    in [0, salt_buckets) drawn from a hash of the line."""
     d = parse_day_first("date")
     parsed = lines.select(d.alias("d"), "shop_id", "item_cnt_day", "item_price", "loaded_at").where(
         F.col("d").isNotNull()
     )
     month = F.trunc("d", "month")
     cutoff = utc_midnight_micros(F.date_add(F.add_months(month, 1), grace_days))
+    salt = F.pmod(F.xxhash64("d", "shop_id", "item_cnt_day", "item_price", "loaded_at"), F.lit(salt_buckets))
     return parsed.select(
         month.alias("sale_month"),
         "shop_id",
+        salt.cast("int").alias("salt"),
         F.col("item_cnt_day").alias("qty"),
         line_revenue("item_price", "item_cnt_day").alias("rev"),
         "loaded_at",
@@ -250,13 +254,15 @@ def closed_month_totals(rows: DataFrame) -> DataFrame:
 
 def closed_month_revenue(spark: SparkSession, data_dir: str, grace_days: int = 7, out_dir: str | None = None,
                          trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                         lateness: str = "0 seconds") -> DataFrame:
+                         lateness: str = "0 seconds", salt_buckets: int = 16) -> DataFrame:
     """Monthly revenue per outlet counting only lines that arrive before the
     month's end plus ``grace_days``; later lines are dropped and counted.
 
     The watermark follows arrival time (``loaded_at``, with ``lateness`` of
     tolerated disorder); a month's row is emitted once the watermark passes
-    its cutoff. The feed arrives in load order; a line that reaches a later
+    its cutoff. State is keyed by (month, outlet, salt): each busy outlet's
+    lines spread over ``salt_buckets`` groups, hence tasks, whose partial
+    sums are added when the result is read. The feed arrives in load order; a line that reaches a later
     micro-batch more than ``lateness`` behind the newest arrival is behind
     the watermark and is ignored, as in any event-time aggregation. The emitted rows form an append-only, exactly-once file sink.
     When the input ends before a month has closed, that month has emitted
@@ -266,8 +272,8 @@ def closed_month_revenue(spark: SparkSession, data_dir: str, grace_days: int = 7
     """
     base = out_dir or storage.job_dir(spark, "closed_month_revenue")
     lines = table_stream(spark, data_dir, "daily_sales", max_files_per_trigger)
-    keyed = on_time_lines(lines, grace_days).withWatermark("loaded_at", lateness)
-    emitted = keyed.groupBy("sale_month", "shop_id").applyInPandasWithState(
+    keyed = on_time_lines(lines, grace_days, salt_buckets).withWatermark("loaded_at", lateness)
+    emitted = keyed.groupBy("sale_month", "shop_id", "salt").applyInPandasWithState(
         close_months, CLOSED_OUTPUT, CLOSED_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     _run(

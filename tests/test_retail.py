@@ -28,3 +28,24 @@ def test_retail_matches_reference_sql(spark, odd_dir, job, sql):
 
 def test_flagship_on_sample(spark, small_dir):
     assert_matches_sql(retail.shop_category_revenue(spark, small_dir), small_dir, retail.SHOP_CATEGORY_REVENUE_SQL)
+
+
+def test_dimension_hygiene_matches_reference_sql(spark, odd_dir, small_dir):
+    from tabforge.plans import dimensions as dm
+
+    for data_dir in (odd_dir, small_dir):
+        assert_matches_sql(dm.outlet_canonical_ids(spark, data_dir), data_dir, dm.OUTLET_CANONICAL_IDS_SQL)
+        assert_matches_sql(dm.product_name_duplicates(spark, data_dir), data_dir, dm.PRODUCT_NAME_DUPLICATES_SQL)
+    assert_matches_sql(dm.canonical_shop_revenue(spark, odd_dir), odd_dir, dm.CANONICAL_SHOP_REVENUE_SQL)
+
+
+def test_outlet_key_merges_temporary_and_blank_variants(spark):
+    from pyspark.sql import functions as F
+
+    from tabforge.plans import dimensions as dm
+
+    # Made-up outlet names for the test.
+    names = ['!Город ТЦ "Мега" (врем.)', 'Город ТЦ "Мега"', "Город  ул. Ленина, 5 ", "Город ул. Ленина, 5"]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    keys = [r[0] for r in df.select(dm.outlet_name_key(F.col("n"))).collect()]
+    assert keys[0] == keys[1] and keys[2] == keys[3] and keys[0] != keys[2]
