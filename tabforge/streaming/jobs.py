@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -243,6 +244,14 @@ def on_time_lines(lines: DataFrame, grace_days: int, salt_buckets: int = 1) -> D
     )
 
 
+def _open_groups(query) -> int | None:
+    """State rows left after the last micro-batch, or None when unknown."""
+    progress = query.lastProgress
+    if not progress or not progress.get("stateOperators"):
+        return None
+    return sum(int(op.get("numRowsTotal", 0)) for op in progress["stateOperators"])
+
+
 def closed_month_totals(rows: DataFrame) -> DataFrame:
     """Final per (sale month, outlet) result from emitted rows."""
     return rows.groupBy("sale_month", "shop_id").agg(
@@ -254,7 +263,7 @@ def closed_month_totals(rows: DataFrame) -> DataFrame:
 
 def closed_month_revenue(spark: SparkSession, data_dir: str, grace_days: int = 7, out_dir: str | None = None,
                          trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                         lateness: str = "0 seconds", salt_buckets: int = 16) -> DataFrame:
+                         lateness: str = "0 seconds", salt_buckets: int = 4) -> DataFrame:
     """Monthly revenue per outlet counting only lines that arrive before the
     month's end plus ``grace_days``; later lines are dropped and counted.
 
@@ -262,7 +271,9 @@ def closed_month_revenue(spark: SparkSession, data_dir: str, grace_days: int = 7
     tolerated disorder); a month's row is emitted once the watermark passes
     its cutoff. State is keyed by (month, outlet, salt): each busy outlet's
     lines spread over ``salt_buckets`` groups, hence tasks, whose partial
-    sums are added when the result is read. The feed arrives in load order; a line that reaches a later
+    sums are added when the result is read. Each group costs one Python call
+    per micro-batch, so raise ``salt_buckets`` only as far as the busiest
+    outlet's share of a micro-batch requires. The feed arrives in load order; a line that reaches a later
     micro-batch more than ``lateness`` behind the newest arrival is behind
     the watermark and is ignored, as in any event-time aggregation. The emitted rows form an append-only, exactly-once file sink.
     When the input ends before a month has closed, that month has emitted
@@ -276,7 +287,7 @@ def closed_month_revenue(spark: SparkSession, data_dir: str, grace_days: int = 7
     emitted = keyed.groupBy("sale_month", "shop_id", "salt").applyInPandasWithState(
         close_months, CLOSED_OUTPUT, CLOSED_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
-    _run(
+    query = _run(
         emitted.writeStream.format("parquet")
         .outputMode("append")
         .option("path", f"{base}/emitted")
@@ -285,8 +296,10 @@ def closed_month_revenue(spark: SparkSession, data_dir: str, grace_days: int = 7
     )
     try:
         rows = spark.read.schema(CLOSED_OUTPUT).parquet(f"{base}/emitted")
-    except Exception:
+    except AnalysisException:
         rows = spark.createDataFrame([], CLOSED_OUTPUT)
+    if _open_groups(query) == 0:
+        return closed_month_totals(rows)
     closed = rows.select("sale_month", "shop_id").distinct()
     batch_lines = on_time_lines(read_table(spark, data_dir, "daily_sales"), grace_days)
     still_open = batch_lines.join(closed, ["sale_month", "shop_id"], "left_anti").select(
