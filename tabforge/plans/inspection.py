@@ -16,7 +16,6 @@ from tabforge.operators.correlation import correlation_matrix
 from tabforge.operators.joins import distinct_values, restrict_to_domain
 from tabforge.operators.sizing import broadcast_if_small
 from tabforge.plans.retail import (
-    MONTH_KEYS,
     PRICE_LIMIT,
     QUANTITY_LIMIT,
     SALES_COLUMNS,

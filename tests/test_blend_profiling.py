@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tabforge.plans import blend as bl
 from tabforge.plans import profiling as pr
