@@ -467,3 +467,81 @@ COMPARE_CARDINALITY_SQL = _compare_sql()
 CALENDAR_COUNTS_SQL = _calendar_sql()
 GROUP_MEAN_CI_SQL = _group_mean_sql()
 SALES_CORRELATION_MATRIX_SQL = _sales_corr_sql()
+
+
+# ------------------------------------------------ price and lifecycle reports
+
+
+def price_history(lines: DataFrame) -> DataFrame:
+    """Per item and month: lines, mean, lowest and highest price, and the
+    previous month's mean (a window over each item's few month rows)."""
+    from pyspark.sql import Window
+
+    monthly = lines.groupBy("item_id", "date_block_num").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg("item_price").alias("mean_price"),
+        F.min("item_price").alias("min_price"),
+        F.max("item_price").alias("max_price"),
+    )
+    by_item = Window.partitionBy("item_id").orderBy("date_block_num")
+    return monthly.withColumn("prev_mean_price", F.lag("mean_price").over(by_item))
+
+
+def item_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price statistics per item after cleaning, with the prior month's mean."""
+    return price_history(cleaned_lines(RetailTables.load(spark, data_dir)))
+
+
+def lifecycle(sales: DataFrame) -> DataFrame:
+    """First and last month with units sold, and active months, per outlet and
+    per item, flagged when they start after the feed's first month or stop
+    before its last."""
+    sold = sales.where(F.col("item_cnt_day") > 0).select("shop_id", "item_id", "date_block_num")
+    bounds = sold.agg(F.min("date_block_num").alias("lo"), F.max("date_block_num").alias("hi")).first()
+    sets = sold.groupingSets([["shop_id"], ["item_id"]], "shop_id", "item_id").agg(
+        F.min("date_block_num").alias("first_month"),
+        F.max("date_block_num").alias("last_month"),
+        F.count_distinct("date_block_num").alias("active_months"),
+        F.grouping_id().alias("gid"),
+    )
+    lo = F.lit(bounds["lo"]).cast("int")
+    hi = F.lit(bounds["hi"]).cast("int")
+    return sets.select(
+        F.when(F.col("gid") == 1, F.lit("shop")).otherwise(F.lit("item")).alias("entity"),
+        F.when(F.col("gid") == 1, F.col("shop_id")).otherwise(F.col("item_id")).alias("entity_id"),
+        "first_month",
+        "last_month",
+        "active_months",
+        (F.col("first_month") > lo).alias("starts_late"),
+        (F.col("last_month") < hi).alias("stops_early"),
+    )
+
+
+def sales_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each outlet and each item first and last sold, and for how many months."""
+    return lifecycle(read_table(spark, data_dir, "daily_sales"))
+
+
+def _price_history_sql() -> str:
+    from tabforge.plans.retail import _CLEAN_CTE
+
+    return _CLEAN_CTE + """,
+m AS (SELECT item_id, date_block_num, COUNT(*) AS lines, AVG(item_price) AS mean_price,
+             MIN(item_price) AS min_price, MAX(item_price) AS max_price FROM clean GROUP BY 1, 2)
+SELECT *, lag(mean_price) OVER (PARTITION BY item_id ORDER BY date_block_num) AS prev_mean_price FROM m
+"""
+
+
+ITEM_PRICE_HISTORY_SQL = _price_history_sql()
+
+SALES_LIFECYCLE_SQL = """
+WITH s AS (SELECT shop_id, item_id, date_block_num FROM daily_sales WHERE item_cnt_day > 0),
+b AS (SELECT MIN(date_block_num) AS lo, MAX(date_block_num) AS hi FROM s),
+e AS (
+  SELECT 'shop' AS entity, shop_id AS entity_id, MIN(date_block_num) AS first_month, MAX(date_block_num) AS last_month,
+         COUNT(DISTINCT date_block_num) AS active_months FROM s GROUP BY shop_id
+  UNION ALL
+  SELECT 'item', item_id, MIN(date_block_num), MAX(date_block_num), COUNT(DISTINCT date_block_num) FROM s GROUP BY item_id
+)
+SELECT e.*, e.first_month > b.lo AS starts_late, e.last_month < b.hi AS stops_early FROM e, b
+"""

@@ -57,3 +57,9 @@ def test_strict_dates_fail_on_malformed(spark, odd_dir):
     sales = read_table(spark, odd_dir, "daily_sales")
     with pytest.raises(Exception):
         ins.sale_date_parts(sales, strict=True).agg(F.count("sale_date")).collect()
+
+
+@pytest.mark.parametrize("job,sql", [(ins.item_price_history, ins.ITEM_PRICE_HISTORY_SQL),
+                                     (ins.sales_lifecycle, ins.SALES_LIFECYCLE_SQL)], ids=["price", "lifecycle"])
+def test_price_and_lifecycle_reports(spark, odd_dir, job, sql):
+    assert_matches_sql(job(spark, odd_dir), odd_dir, sql, rel=1e-7, abs_tol=1e-7)
