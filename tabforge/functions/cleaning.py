@@ -90,7 +90,7 @@ def repair_from_peers(
     """
     keys = list(keys)
     negative = F.col(value) < 0
-    bad = cut_lineage(df.where(negative))
+    bad = cut_lineage(df.where(negative), "negative_values")
     bad_keys = broadcast_if_small(bad.select(*keys).distinct())
     peer_means = (
         df.where(F.col(value) > 0)

@@ -42,10 +42,15 @@ def fresh_dir(spark: SparkSession, job: str, *parts: str) -> str:
     return job_dir(spark, job, *parts, f"run-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and drop its lineage.
+def cut_lineage(df: DataFrame, label: str = "materialized") -> DataFrame:
+    """Write ``df`` once as a Parquet table in a new folder under the shared
+    checkpoint root and return it read back, without its lineage.
 
-    Reliable checkpoints survive the loss of executors, unlike local ones.
+    One pass over the input (an eager ``checkpoint`` computes it twice unless
+    it is persisted), and the files survive the loss of executors, unlike a
+    local checkpoint or a cache.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "materialized", label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
