@@ -159,3 +159,105 @@ NAIVE_FORECAST_MSE_SQL = (
     "SELECT COUNT(*) AS rows, AVG((a - b) * (a - b)) AS mse, "
     "AVG(power(LEAST(GREATEST(a, 0), 20) - LEAST(GREATEST(b, 0), 20), 2)) AS clipped_mse FROM v"
 )
+
+
+# ------------------------------------------------- request coverage reports
+
+
+def cold_start(sales: DataFrame, requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Requests whose item never sold, with its category and that category's
+    mean units per sold (outlet, item) pair in the feed's last month."""
+    from tabforge.operators.sizing import broadcast_if_small
+
+    sold_items = sales.select("item_id").distinct()
+    new = requests.select("ID", "shop_id", "item_id").join(sold_items, "item_id", "left_anti")
+    last = sales.agg(F.max("date_block_num").alias("m")).first()["m"]
+    items = broadcast_if_small(products.select("item_id", "item_category_id"))
+    recent = (
+        sales.where(F.col("date_block_num") == F.lit(last))
+        .groupBy("shop_id", "item_id")
+        .agg(F.sum("item_cnt_day").alias("units"))
+        .join(items, "item_id")
+        .groupBy("item_category_id")
+        .agg(F.avg("units").alias("category_recent_units"))
+    )
+    return new.join(items, "item_id", "left").join(recent, "item_category_id", "left").select(
+        "ID", "shop_id", "item_id", "item_category_id", "category_recent_units"
+    )
+
+
+def cold_start_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested pairs whose item has no sales history, with a category-level demand hint."""
+    return cold_start(
+        read_table(spark, data_dir, "daily_sales"),
+        read_table(spark, data_dir, "forecast_requests"),
+        read_table(spark, data_dir, "products"),
+    )
+
+
+def coverage_of_requests(sales: DataFrame, requests: DataFrame) -> DataFrame:
+    """How many requested pairs, outlets and items have any sales line, and their shares."""
+    pairs = sales.select("shop_id", "item_id").distinct().withColumn("__pair", F.lit(True))
+    shops = sales.select("shop_id").distinct().withColumn("__shop", F.lit(True))
+    items = sales.select("item_id").distinct().withColumn("__item", F.lit(True))
+    tagged = (
+        requests.select("ID", "shop_id", "item_id")
+        .join(pairs, ["shop_id", "item_id"], "left")
+        .join(shops, "shop_id", "left")
+        .join(items, "item_id", "left")
+    )
+    counts = tagged.agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("__pair")).alias("pairs_with_history"),
+        F.count_distinct("shop_id").alias("shops"),
+        F.count_distinct(F.when(F.col("__shop"), F.col("shop_id"))).alias("shops_with_history"),
+        F.count_distinct("item_id").alias("items"),
+        F.count_distinct(F.when(F.col("__item"), F.col("item_id"))).alias("items_with_history"),
+    )
+    return counts.select(
+        "*",
+        F.try_divide(F.col("pairs_with_history").cast("double"), F.col("requests")).alias("pair_share"),
+        F.try_divide(F.col("shops_with_history").cast("double"), F.col("shops")).alias("shop_share"),
+        F.try_divide(F.col("items_with_history").cast("double"), F.col("items")).alias("item_share"),
+    )
+
+
+def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of requested pairs, outlets and items that have sales history."""
+    return coverage_of_requests(read_table(spark, data_dir, "daily_sales"), read_table(spark, data_dir, "forecast_requests"))
+
+
+COLD_START_REQUESTS_SQL = """
+WITH last AS (SELECT MAX(date_block_num) AS m FROM daily_sales),
+recent AS (
+  SELECT p.item_category_id, AVG(u.units) AS category_recent_units
+  FROM (SELECT shop_id, item_id, SUM(item_cnt_day) AS units FROM daily_sales, last
+        WHERE date_block_num = last.m GROUP BY shop_id, item_id) u
+  JOIN products p ON u.item_id = p.item_id GROUP BY p.item_category_id
+)
+SELECT r.ID, r.shop_id, r.item_id, p.item_category_id, recent.category_recent_units
+FROM forecast_requests r
+LEFT JOIN products p ON r.item_id = p.item_id
+LEFT JOIN recent ON p.item_category_id = recent.item_category_id
+WHERE r.item_id NOT IN (SELECT DISTINCT item_id FROM daily_sales WHERE item_id IS NOT NULL)
+"""
+
+REQUEST_COVERAGE_SQL = """
+WITH t AS (
+  SELECT r.*,
+    EXISTS (SELECT 1 FROM daily_sales s WHERE s.shop_id = r.shop_id AND s.item_id = r.item_id) AS has_pair,
+    EXISTS (SELECT 1 FROM daily_sales s WHERE s.shop_id = r.shop_id) AS has_shop,
+    EXISTS (SELECT 1 FROM daily_sales s WHERE s.item_id = r.item_id) AS has_item
+  FROM forecast_requests r
+),
+c AS (
+  SELECT COUNT(*) AS requests, COUNT(*) FILTER (WHERE has_pair) AS pairs_with_history,
+         COUNT(DISTINCT shop_id) AS shops, COUNT(DISTINCT shop_id) FILTER (WHERE has_shop) AS shops_with_history,
+         COUNT(DISTINCT item_id) AS items, COUNT(DISTINCT item_id) FILTER (WHERE has_item) AS items_with_history
+  FROM t
+)
+SELECT *, CAST(pairs_with_history AS DOUBLE) / requests AS pair_share,
+       CAST(shops_with_history AS DOUBLE) / shops AS shop_share,
+       CAST(items_with_history AS DOUBLE) / items AS item_share
+FROM c
+"""

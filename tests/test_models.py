@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tabforge.ml import models
@@ -143,3 +144,23 @@ def test_lstm_udf_matches_step_loop(spark):
         assert math.isclose(got[i], _lstm_loop(s, w), rel_tol=1e-9, abs_tol=1e-12)
     batch = lstm_forward(np.array(series)[:, :, None], w)
     assert np.allclose(batch, [got[i] for i in range(20)])
+
+
+def test_classifiers_beat_majority_on_held_out_rows(spark, odd_dir):
+    train, _ = sv._split(spark, odd_dir)
+    fit_rows, held_out = train.randomSplit([0.8, 0.2], seed=11)
+    for model in (models.fit_logistic(fit_rows), models.fit_network(fit_rows)):
+        rep = models.positive_probability(model, held_out).agg(
+            F.avg((F.bround("probability", 0) == F.col("label")).cast("double")).alias("acc"),
+            F.avg("label").alias("pos"),
+        ).first()
+        assert rep["acc"] > max(rep["pos"], 1 - rep["pos"])
+
+
+@pytest.mark.parametrize("job,sql", [(fc.cold_start_requests, fc.COLD_START_REQUESTS_SQL),
+                                     (fc.request_coverage, fc.REQUEST_COVERAGE_SQL)], ids=["cold_start", "coverage"])
+def test_request_reports_match_reference_sql(spark, odd_dir, small_dir, job, sql):
+    from tests.oracle import assert_matches_sql
+
+    for d in (odd_dir, small_dir):
+        assert_matches_sql(job(spark, d), d, sql, rel=1e-9)
