@@ -22,11 +22,24 @@ def _finite(x) -> bool:
 
 def bin_index(value: Column, lo: Column, hi: Column, bins: Column | int) -> Column:
     """Left-closed equal-width bin of ``value`` over [lo, hi], the last bin
-    also holding ``hi``; a zero-width range puts everything in bin 0."""
+    also holding ``hi``; a zero-width range puts everything in bin 0.
+
+    The quotient estimate is corrected against the reported edges
+    ``lo + k * (hi - lo) / bins``, so a value on an edge always falls in the
+    bin that edge opens, whatever the rounding of the division.
+    """
     nb = F.lit(bins) if isinstance(bins, int) else bins
-    raw = F.floor((value - lo) * nb / (hi - lo)).cast("int")
-    clamped = F.when(raw < 0, F.lit(0)).when(raw > nb - 1, nb - 1).otherwise(raw)
-    return F.when(value.isNull(), F.lit(None).cast("int")).when(hi == lo, F.lit(0)).otherwise(clamped)
+    width = (hi - lo) / nb
+    raw = F.floor((value - lo) / width).cast("int")
+    est = F.when(raw < 0, F.lit(0)).when(raw > nb - 1, nb - 1).otherwise(raw)
+    lower_edge = lo + est * width
+    upper_edge = lo + (est + 1) * width
+    fixed = (
+        F.when((value < lower_edge) & (est > 0), est - 1)
+        .when((value >= upper_edge) & (est < nb - 1), est + 1)
+        .otherwise(est)
+    )
+    return F.when(value.isNull(), F.lit(None).cast("int")).when(hi == lo, F.lit(0)).otherwise(fixed)
 
 
 def auto_bin_count(n: int, lo: float, hi: float, q1: float, q3: float) -> int:

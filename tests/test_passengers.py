@@ -152,3 +152,16 @@ def test_ingest_quarantines_repeats_and_bad_values(spark, odd_dir, scratch):
     assert out.select("PassengerId").distinct().count() == accepted
     again = ps.passenger_ingest(spark, odd_dir, out_dir=scratch)
     assert again.count() == accepted
+
+
+def test_bin_index_on_exact_edges(spark):
+    from pyspark.sql import functions as F
+
+    from tabforge.operators.distributions import bin_index
+
+    lo, hi, n = 0.42, 80.0, 20
+    width = (hi - lo) / n
+    values = [lo + k * width for k in range(n)] + [hi, lo, None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in df.select(bin_index(F.col("v"), F.lit(lo), F.lit(hi), n)).collect()]
+    assert got == list(range(n)) + [n - 1, 0, None]
