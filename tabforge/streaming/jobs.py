@@ -52,6 +52,9 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 ROLLUP_KEYS = ["date_block_num", "shop_id", "item_id"]
+# Hash buckets per month in the streaming tables: a micro-batch rewrites only
+# the (month, bucket) partitions its changed keys fall in.
+TABLE_BUCKETS = 16
 
 
 def _run(writer, trigger: dict | None):
@@ -70,17 +73,20 @@ def _upsert_sink(table: MonthTable):
 
 
 def monthly_rollup_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                          trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                          buckets: int = TABLE_BUCKETS) -> DataFrame:
     """Keep units and revenue per (month, outlet, item) current as lines stream in.
 
     Raw values, no cleaning: returns net, a NULL price adds nothing to revenue
     while its quantity counts, and a late line updates its own month whenever
     it arrives. The streaming aggregate's state holds the running totals;
     each micro-batch upserts the changed keys' totals into a table keyed by
-    month, outlet and item.
+    month, outlet and item, split into ``buckets`` hash buckets per month so
+    a batch rewrites only the buckets its keys fall in.
     """
     base = out_dir or storage.job_dir(spark, "monthly_rollup_stream")
-    table = MonthTable(spark, f"{base}/rollup", ROLLUP_SCHEMA, ROLLUP_KEYS, staging=f"{base}/staging")
+    table = MonthTable(spark, f"{base}/rollup", ROLLUP_SCHEMA, ROLLUP_KEYS, staging=f"{base}/staging",
+                        buckets=buckets)
     lines = table_stream(spark, data_dir, "daily_sales", max_files_per_trigger)
     totals = lines.groupBy(*ROLLUP_KEYS).agg(
         F.sum("item_cnt_day").alias("item_cnt_month"),
@@ -96,7 +102,8 @@ def monthly_rollup_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def request_history_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                           trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                           buckets: int = TABLE_BUCKETS) -> DataFrame:
     """Keep each requested pair's 34-month history current as lines stream in.
 
     Lines of pairs nobody requested are dropped by a stream-static semi-join
@@ -104,7 +111,8 @@ def request_history_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     the histories are assembled from it on demand.
     """
     base = out_dir or storage.job_dir(spark, "request_history_stream")
-    table = MonthTable(spark, f"{base}/monthly", HISTORY_SCHEMA, ROLLUP_KEYS, staging=f"{base}/staging")
+    table = MonthTable(spark, f"{base}/monthly", HISTORY_SCHEMA, ROLLUP_KEYS, staging=f"{base}/staging",
+                        buckets=buckets)
     requests = read_table(spark, data_dir, "forecast_requests")
     pairs = broadcast_if_small(requests.select("shop_id", "item_id").distinct())
     lines = table_stream(spark, data_dir, "daily_sales", max_files_per_trigger)

@@ -1,67 +1,125 @@
 """A month-partitioned table of rows keyed by (month, ...), with upserts.
 
-An upsert rewrites only the month partitions that the change touches: the
-touched months' stored rows minus the changed keys, plus the changed rows.
-The new content is first written to a staging folder and then swapped in
-with a dynamic partition overwrite, so the table is never read and
-overwritten by the same job. Applying the same change twice gives the same
-table, which makes replays of a micro-batch harmless.
+An upsert rewrites only the partitions that the change touches: their
+stored rows minus the changed keys, plus the changed rows. The new content
+is first written to a staging folder and then swapped in with a dynamic
+partition overwrite, so the table is never read and overwritten by the same
+job. Applying the same change twice gives the same table, which makes
+replays of a micro-batch harmless.
+
+With ``buckets > 1`` each month is split further by a hash of the other key
+columns, so a small change rewrites only the buckets its keys fall in
+instead of whole months; a month of a large rollup can hold billions of
+keys. Whole-month replacement needs one partition per month (a bucket with
+no new rows would otherwise keep its old rows), so ``replace_months`` is
+only offered when ``buckets == 1``.
+
+Keys match null-safely: a NULL month or key is a value like any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+BUCKET = "key_bucket"
+
 
 class MonthTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
-                 month: str = "date_block_num", staging: str | None = None):
+                 month: str = "date_block_num", staging: str | None = None, buckets: int = 1):
+        if buckets < 1:
+            raise ValueError("buckets must be at least 1")
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.month = month
         self.staging = staging or f"{path}_staging"
+        self.buckets = buckets
         self.columns = [f.name for f in schema.fields]
+        self.partitions = [month, BUCKET] if buckets > 1 else [month]
 
-    def read(self) -> DataFrame:
-        """Current rows; an empty frame before the first write."""
+    def _stored_schema(self) -> T.StructType:
+        if self.buckets == 1:
+            return self.schema
+        return T.StructType(self.schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+
+    def _stored(self) -> DataFrame:
+        """Stored rows with their partition columns; empty before the first write."""
         try:
-            return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
+            return self.spark.read.schema(self._stored_schema()).parquet(self.path)
         except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], self._stored_schema())
+
+    def read(self) -> DataFrame:
+        """Current rows."""
+        return self._stored().select(*self.columns)
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*self.columns)
+        if self.buckets == 1:
+            return rows
+        others = [F.col(k) for k in self.keys if k != self.month]
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*others), F.lit(self.buckets)).cast("int"))
 
     def _swap_in(self, content: DataFrame, slot: str) -> None:
         staged = f"{self.staging}/{slot}"
-        content.select(*self.columns).write.mode("overwrite").parquet(staged)
+        content.write.mode("overwrite").parquet(staged)
+        rows = self.spark.read.parquet(staged).select(*self.columns, *([BUCKET] if self.buckets > 1 else []))
+        if self.buckets > 1:
+            # One writer per (month, bucket): one file per partition instead of
+            # one per partition and task. A bucket is a hash share of a month,
+            # so these tasks stay even; raise ``buckets`` as months grow.
+            rows = rows.repartition(*self.partitions)
         (
-            self.spark.read.parquet(staged)
-            .select(*self.columns)
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.month)
+            .partitionBy(*self.partitions)
             .parquet(self.path)
         )
 
-    def _touched(self, rows: DataFrame) -> list:
-        return [r[0] for r in rows.select(self.month).distinct().collect()]
+    def _touched(self, rows: DataFrame):
+        """Predicate selecting the stored partitions that ``rows`` fall in, or
+        None when ``rows`` is empty. Its size is bounded by months x buckets."""
+        found = rows.select(*self.partitions).distinct().collect()
+        if not found:
+            return None
+        month = F.col(self.month)
+        if self.buckets == 1:
+            return reduce(lambda a, b: a | b, [month.eqNullSafe(r[0]) for r in found])
+        by_month: dict = {}
+        for r in found:
+            by_month.setdefault(r[0], []).append(r[1])
+        return reduce(
+            lambda a, b: a | b,
+            [month.eqNullSafe(m) & F.col(BUCKET).isin(bs) for m, bs in by_month.items()],
+        )
 
     def upsert(self, changes: DataFrame, slot: str = "upsert") -> None:
         """Replace stored rows by key with ``changes``; other rows stay."""
-        months = self._touched(changes)
-        if not months:
+        changes = self._with_bucket(changes)
+        touched = self._touched(changes)
+        if touched is None:
             return
-        old = self.read().where(F.col(self.month).isin(months))
-        kept = old.join(changes.select(*self.keys), self.keys, "left_anti")
-        self._swap_in(kept.unionByName(changes.select(*self.columns)), slot)
+        old = self._stored().where(touched).alias("old")
+        new_keys = changes.select(*self.keys).alias("new")
+        same_key = reduce(
+            lambda a, b: a & b, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in self.keys]
+        )
+        kept = old.join(new_keys, same_key, "left_anti")
+        self._swap_in(kept.unionByName(changes), slot)
 
     def replace_months(self, rows: DataFrame, slot: str = "replace") -> None:
         """Replace every stored row of the months present in ``rows``."""
-        if not self._touched(rows):
+        if self.buckets > 1:
+            raise ValueError("whole months can only be replaced in a table with one bucket per month")
+        rows = self._with_bucket(rows)
+        if self._touched(rows) is None:
             return
         self._swap_in(rows, slot)

@@ -135,3 +135,54 @@ def test_month_merge_is_idempotent_in_any_order(spark, odd_dir, scratch):
     assert_matches_sql(table.read(), odd_dir, rm.ROLLUP_MONTH_MERGE_SQL)
     assert_matches_sql(rm.rollup_month_merge(spark, odd_dir, out_dir=os.path.join(scratch, "job")), odd_dir,
                        rm.ROLLUP_MONTH_MERGE_SQL)
+
+
+def _part_files(path):
+    """Data file names per partition folder below ``path``."""
+    found = {}
+    for root, _, files in os.walk(path):
+        names = sorted(f for f in files if f.endswith(".parquet"))
+        if names:
+            found[os.path.relpath(root, path)] = names
+    return found
+
+
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_keyed_table_upserts_match_a_dictionary(spark, scratch, buckets):
+    from pyspark.sql import types as T
+
+    from tabforge.streaming.keyed_table import MonthTable
+
+    schema = T.StructType([
+        T.StructField("date_block_num", T.IntegerType()),
+        T.StructField("shop_id", T.LongType()),
+        T.StructField("item_id", T.LongType()),
+        T.StructField("v", T.DoubleType()),
+    ])
+    table = MonthTable(spark, os.path.join(scratch, "t"), schema,
+                       ["date_block_num", "shop_id", "item_id"], buckets=buckets)
+    model = {}
+    # NULL months and keys on purpose: they must match null-safely.
+    batches = [
+        [(0, 1, 1, 1.0), (0, 1, 2, 2.0), (1, 2, 1, 3.0), (None, 1, 1, 4.0), (1, None, 5, 5.0)],
+        [(0, 1, 1, 10.0), (None, 1, 1, 40.0), (1, None, 5, 50.0), (2, 7, 7, 7.0)],
+        [(1, 2, 1, 30.0), (1, 2, 1, 30.0)],
+        [],
+    ]
+    for rows in batches:
+        before = _part_files(table.path)
+        table.upsert(spark.createDataFrame(list(dict.fromkeys(rows)), schema))
+        for r in rows:
+            model[r[:3]] = r[3]
+        after = _part_files(table.path)
+        touched = {str(r[0]) if r[0] is not None else "__HIVE_DEFAULT_PARTITION__" for r in rows}
+        for part, names in before.items():
+            month = part.split(os.sep)[0].split("=", 1)[1]
+            if month not in touched:
+                assert after.get(part) == names
+        got = {(r[0], r[1], r[2]): r[3] for r in table.read().collect()}
+        assert table.read().count() == len(model)
+        assert got == model
+    if buckets > 1:
+        with pytest.raises(ValueError):
+            table.replace_months(spark.createDataFrame([(0, 1, 1, 1.0)], schema))
