@@ -53,8 +53,9 @@ HISTORY_SCHEMA = T.StructType(
 )
 ROLLUP_KEYS = ["date_block_num", "shop_id", "item_id"]
 # Hash buckets per month in the streaming tables: a micro-batch rewrites only
-# the (month, bucket) partitions its changed keys fall in.
-TABLE_BUCKETS = 16
+# the (month, bucket) partitions its changed keys fall in. Raise it so that
+# one bucket of a month stays at a few hundred MB.
+TABLE_BUCKETS = 8
 
 
 def _run(writer, trigger: dict | None):

@@ -12,7 +12,11 @@ columns, so a small change rewrites only the buckets its keys fall in
 instead of whole months; a month of a large rollup can hold billions of
 keys. Whole-month replacement needs one partition per month (a bucket with
 no new rows would otherwise keep its old rows), so ``replace_months`` is
-only offered when ``buckets == 1``.
+only offered when ``buckets == 1``. Size ``buckets`` so that one bucket of a
+month holds a few hundred MB: each bucket is written by one task. The count
+is part of the layout (the partition column is named ``bucket_of_<n>``) and
+opening a table with another count is refused, since keys would then be
+looked for in the wrong buckets.
 
 Keys match null-safely: a NULL month or key is a value like any other.
 """
@@ -27,9 +31,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-BUCKET = "key_bucket"
-
-
 class MonthTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
                  month: str = "date_block_num", staging: str | None = None, buckets: int = 1):
@@ -43,16 +44,30 @@ class MonthTable:
         self.staging = staging or f"{path}_staging"
         self.buckets = buckets
         self.columns = [f.name for f in schema.fields]
-        self.partitions = [month, BUCKET] if buckets > 1 else [month]
+        self.bucket = f"bucket_of_{buckets}"
+        self.partitions = [month, self.bucket] if buckets > 1 else [month]
+        self._checked = False
 
     def _stored_schema(self) -> T.StructType:
         if self.buckets == 1:
             return self.schema
-        return T.StructType(self.schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+        return T.StructType(self.schema.fields + [T.StructField(self.bucket, T.IntegerType())])
+
+    def _check_layout(self) -> None:
+        """Refuse a stored table split into another number of buckets."""
+        if self._checked:
+            return
+        found = [c for c in self.spark.read.parquet(self.path).columns if c.startswith("bucket_of_")]
+        want = [self.bucket] if self.buckets > 1 else []
+        if found != want:
+            stored = found[0].split("_")[-1] if found else "1"
+            raise ValueError(f"{self.path} is stored with {stored} bucket(s) per month, not {self.buckets}")
+        self._checked = True
 
     def _stored(self) -> DataFrame:
         """Stored rows with their partition columns; empty before the first write."""
         try:
+            self._check_layout()
             return self.spark.read.schema(self._stored_schema()).parquet(self.path)
         except AnalysisException:
             return self.spark.createDataFrame([], self._stored_schema())
@@ -66,12 +81,12 @@ class MonthTable:
         if self.buckets == 1:
             return rows
         others = [F.col(k) for k in self.keys if k != self.month]
-        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*others), F.lit(self.buckets)).cast("int"))
+        return rows.withColumn(self.bucket, F.pmod(F.xxhash64(*others), F.lit(self.buckets)).cast("int"))
 
     def _swap_in(self, content: DataFrame, slot: str) -> None:
         staged = f"{self.staging}/{slot}"
         content.write.mode("overwrite").parquet(staged)
-        rows = self.spark.read.parquet(staged).select(*self.columns, *([BUCKET] if self.buckets > 1 else []))
+        rows = self.spark.read.parquet(staged).select(*self.columns, *self.partitions[1:])
         if self.buckets > 1:
             # One writer per (month, bucket): one file per partition instead of
             # one per partition and task. A bucket is a hash share of a month,
@@ -98,7 +113,7 @@ class MonthTable:
             by_month.setdefault(r[0], []).append(r[1])
         return reduce(
             lambda a, b: a | b,
-            [month.eqNullSafe(m) & F.col(BUCKET).isin(bs) for m, bs in by_month.items()],
+            [month.eqNullSafe(m) & F.col(self.bucket).isin(bs) for m, bs in by_month.items()],
         )
 
     def upsert(self, changes: DataFrame, slot: str = "upsert") -> None:

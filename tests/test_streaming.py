@@ -186,3 +186,6 @@ def test_keyed_table_upserts_match_a_dictionary(spark, scratch, buckets):
     if buckets > 1:
         with pytest.raises(ValueError):
             table.replace_months(spark.createDataFrame([(0, 1, 1, 1.0)], schema))
+    other = MonthTable(spark, table.path, schema, table.keys, buckets=buckets + 1)
+    with pytest.raises(ValueError, match="bucket"):
+        other.read()
