@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+
 class MonthTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
                  month: str = "date_block_num", staging: str | None = None, buckets: int = 1):
