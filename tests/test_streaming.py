@@ -171,14 +171,17 @@ def test_keyed_table_upserts_match_a_dictionary(spark, scratch, buckets):
     ]
     for rows in batches:
         before = _part_files(table.path)
-        table.upsert(spark.createDataFrame(list(dict.fromkeys(rows)), schema))
+        change = spark.createDataFrame(list(dict.fromkeys(rows)), schema)
+        touched = {
+            os.path.join(*(f"{c}={'__HIVE_DEFAULT_PARTITION__' if r[c] is None else r[c]}" for c in table.partitions))
+            for r in table._with_bucket(change).select(*table.partitions).distinct().collect()
+        }
+        table.upsert(change)
         for r in rows:
             model[r[:3]] = r[3]
         after = _part_files(table.path)
-        touched = {str(r[0]) if r[0] is not None else "__HIVE_DEFAULT_PARTITION__" for r in rows}
         for part, names in before.items():
-            month = part.split(os.sep)[0].split("=", 1)[1]
-            if month not in touched:
+            if part not in touched:
                 assert after.get(part) == names
         got = {(r[0], r[1], r[2]): r[3] for r in table.read().collect()}
         assert table.read().count() == len(model)
@@ -189,3 +192,27 @@ def test_keyed_table_upserts_match_a_dictionary(spark, scratch, buckets):
     other = MonthTable(spark, table.path, schema, table.keys, buckets=buckets + 1)
     with pytest.raises(ValueError, match="bucket"):
         other.read()
+
+
+def test_bucketed_upsert_rewrites_one_bucket_of_a_month(spark, scratch):
+    from pyspark.sql import types as T
+
+    from tabforge.streaming.keyed_table import MonthTable
+
+    schema = T.StructType([
+        T.StructField("date_block_num", T.IntegerType()),
+        T.StructField("shop_id", T.LongType()),
+        T.StructField("item_id", T.LongType()),
+        T.StructField("v", T.DoubleType()),
+    ])
+    table = MonthTable(spark, os.path.join(scratch, "t"), schema,
+                       ["date_block_num", "shop_id", "item_id"], buckets=8)
+    table.upsert(spark.createDataFrame([(0, 1, i, float(i)) for i in range(200)], schema))
+    before = _part_files(table.path)
+    assert len(before) == 8
+    table.upsert(spark.createDataFrame([(0, 1, 7, -1.0)], schema))
+    after = _part_files(table.path)
+    assert set(after) == set(before)
+    assert sum(before[p] != after.get(p) for p in before) == 1
+    rows = {r["item_id"]: r["v"] for r in table.read().collect()}
+    assert len(rows) == 200 and rows[7] == -1.0 and rows[8] == 8.0
