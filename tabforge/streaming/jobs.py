@@ -18,6 +18,7 @@ import decimal
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -68,7 +69,14 @@ def _run(writer, trigger: dict | None):
 
 def _upsert_sink(table: MonthTable):
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, slot=f"batch-{batch_id % 2}")
+        # The upsert reads the batch three times (touched partitions, changed
+        # keys, changed rows); keep it (memory, spilling to disk) so the scan
+        # and state-store aggregate run once.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            table.upsert(batch, slot=f"batch-{batch_id % 2}")
+        finally:
+            batch.unpersist()
 
     return write
 
