@@ -277,6 +277,18 @@ def near_duplicates(
     return printed.join(least, "component").select("doc_id", "fingerprint", "component_id")
 
 
+def keep_one_of_each(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """``docs`` with the document of smallest doc_id of each near-duplicate
+    group, once if its row is repeated. Rows without an id all stay."""
+    named = docs.where("doc_id IS NOT NULL")
+    groups = near_duplicates(named, shingle_words, max_distance)
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    kept = named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id IS NULL"))
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = near_duplicates(read_table(spark, data_dir, "documents"))
