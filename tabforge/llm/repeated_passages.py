@@ -6,7 +6,8 @@ shuffled: every window of that length has as its anchor the least hashed
 stretch of ``ANCHOR_BYTES`` bytes inside it, so equal windows have equal
 anchors at equal offsets. Neighbouring windows with the same anchor form a run.
 
-* Runs with equal bytes repeat as a whole, and need no closer look.
+* Runs with equal bytes repeat as a whole, and need no closer look. Those of one
+  text are settled on the spot, and only one of them is compared with others.
 * Where one anchor has runs that differ, such as at the edges of a copy, the
   windows of one run of each kind are compared singly.
 
@@ -31,6 +32,8 @@ PASSAGE_BYTES = 400
 ANCHOR_BYTES = 200
 #: Bytes of a text that are hashed at once.
 PART_BYTES = 1 << 20
+#: Column that tells rows apart beside those of the documents.
+_ROW = "_row_of_text"
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -106,65 +109,98 @@ def _raw(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8)
 
 
+def _settled(first: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbouring runs of windows, in order, as one."""
+    new = np.concatenate([[True], first[1:] != first[:-1] + windows[:-1]])
+    return first[new], np.add.reduceat(windows, np.flatnonzero(new))
+
+
+def _text_runs(text: str | None):
+    """(anchor, run, first window, windows, copies) of a text's different runs,
+    and of the runs that it holds more than once, with no copies to compare."""
+    found = anchored_runs(_raw(text))
+    if found is None:
+        return None
+    anchor, run, first, windows = found
+    _, one, of, copies = np.unique(run, return_index=True, return_inverse=True, return_counts=True)
+    out = [anchor[one], run[one], first[one], windows[one], copies]
+    again = np.flatnonzero(copies[of] > 1)
+    if len(again):
+        first, windows = _settled(first[again], windows[again])
+        none = np.zeros(len(first), dtype=np.int64)
+        more = (none.view(np.uint64), none.view(np.uint64), first, windows, none)
+        out = [np.concatenate(x) for x in zip(out, more)]
+    return out
+
+
 def _runs(rows: DataFrame) -> DataFrame:
     """The anchored runs of every row of ``rows`` (row_id, text)."""
     def runs(batches):
         for batch in slices(batches, 256):
-            found = [anchored_runs(_raw(t)) for t in column_values(batch, "text")]
+            found = [_text_runs(t) for t in column_values(batch, "text")]
             rows = [(np.full(len(x[0]), i), *x) for i, x in enumerate(found) if x is not None]
             if rows:
-                i, anchor, run, first, windows = (np.concatenate(x) for x in zip(*rows))
+                i, anchor, run, first, windows, copies = (np.concatenate(x) for x in zip(*rows))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(i)), pa.array(anchor.view(np.int64)), pa.array(run.view(np.int64)),
-                     pa.array(first), pa.array(windows)],
-                    names=["row_id", "anchor", "run", "first", "windows"],
+                     pa.array(first), pa.array(windows), pa.array(copies)],
+                    names=["row_id", "anchor", "run", "first", "windows", "copies"],
                 )
 
-    return rows.mapInArrow(runs, "row_id long, anchor long, run long, first long, windows long")
+    return rows.mapInArrow(runs, "row_id long, anchor long, run long, first long, windows long, copies long")
 
 
-def _windows(rows: DataFrame) -> DataFrame:
-    """(row_id, first, window) for each single window of the given runs."""
+def _windows(keyed: DataFrame) -> DataFrame:
+    """(row_id, first, window, alone) for each single window of the given runs,
+    whose number of equals tells whether one is alone."""
     def windows(batches):
         for batch in slices(batches, 64):
-            for row, text, runs in zip(*(column_values(batch, c) for c in ("row_id", "text", "runs"))):
+            for row, text, runs in zip(*(column_values(batch, c) for c in (_ROW, "text", "_runs_of_text"))):
                 raw = _raw(text)
                 places = np.concatenate([np.arange(r["first"], r["first"] + r["windows"]) for r in runs])
+                alone = np.repeat([r["n"] == 1 for r in runs], [r["windows"] for r in runs])
                 for offset, part in _parts(raw):
-                    own = places[(places >= offset) & (places < offset + PART_BYTES)]
-                    if len(own):
-                        hashes = Hashes(part).of(own - offset, own - offset + PASSAGE_BYTES)
+                    own = (places >= offset) & (places < offset + PART_BYTES)
+                    if own.any():
+                        at = places[own]
+                        hashes = Hashes(part).of(at - offset, at - offset + PASSAGE_BYTES)
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(own), row)), pa.array(own), pa.array(hashes.view(np.int64))],
-                            names=["row_id", "first", "window"],
+                            [pa.array(np.full(len(at), row)), pa.array(at), pa.array(hashes.view(np.int64)),
+                             pa.array(alone[own])],
+                            names=["row_id", "first", "window", "alone"],
                         )
 
-    return rows.select("row_id", "text", "runs").mapInArrow(windows, "row_id long, first long, window long")
+    return keyed.mapInArrow(windows, "row_id long, first long, window long, alone boolean")
 
 
-def _repeated(rows: DataFrame) -> DataFrame:
+def _repeated(keyed: DataFrame) -> DataFrame:
     """(row_id, repeats): the windows of each row that occur elsewhere too, as
     pairs of the first one and their number."""
-    runs = cut_lineage(_runs(rows), "runs")
+    every = cut_lineage(_runs(keyed.select(F.col(_ROW).alias("row_id"), "text")), "runs")
+    runs = every.where("copies > 0")
     anchors = runs.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), (F.min("run") == F.max("run")).alias("alike")
+        F.sum("copies").alias("n"), (F.min("run") == F.max("run")).alias("alike")
     ).where("n > 1").drop("n")
     shared = cut_lineage(runs.join(anchors, "anchor"), "shared-runs")
     mixed = shared.where("NOT alike")
     kinds = cut_lineage(
         mixed.groupBy("anchor", "run").agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.struct("row_id", "first", "windows")).alias("one")
+            F.sum("copies").alias("n"), F.min(F.struct("row_id", "first", "windows")).alias("one")
         ),
         "run-kinds",
     )
-    unlike = kinds.select("one.*").groupBy("row_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
-    windows = cut_lineage(_windows(rows.join(unlike, "row_id")), "windows")
+    unlike = kinds.select("one.*", "n").groupBy(F.col("row_id").alias(_ROW)).agg(
+        F.collect_list(F.struct("first", "windows", "n")).alias("_runs_of_text")
+    )
+    # All columns go along, so that Spark shuffles the texts once for this join and the last.
+    windows = _windows(keyed.join(unlike, _ROW))
     again = windows.groupBy("window").count().where("count > 1").select("window")
     found = (
-        shared.where("alike").select("row_id", "first", "windows")
+        every.where("copies = 0").select("row_id", "first", "windows")
+        .unionByName(shared.where("alike").select("row_id", "first", "windows"))
         .unionByName(mixed.join(kinds.where("n > 1").select("anchor", "run"), ["anchor", "run"], "left_semi")
                      .select("row_id", "first", "windows"))
-        .unionByName(windows.join(again, "window", "left_semi")
+        .unionByName(windows.where("alone").join(again, "window", "left_semi")
                      .select("row_id", "first", F.lit(1).cast("long").alias("windows")))
     )
     return found.groupBy("row_id").agg(F.collect_list(F.struct("first", "windows")).alias("repeats"))
@@ -186,11 +222,9 @@ def cut(text: str | None, repeats: list[dict] | None) -> tuple[bytes, int]:
 def _with_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeats of each row in a last column. Rows are told
     apart by a hash of id and text; equal rows repeat each other anyway."""
-    keyed = docs.withColumn("_row_of_text", F.xxhash64("doc_id", "text"))
-    rows = keyed.select(F.col("_row_of_text").alias("row_id"), "text")
-    repeats = _repeated(rows.where(F.octet_length("text") >= PASSAGE_BYTES))
-    repeats = repeats.select(F.col("row_id").alias("_row_of_text"), F.col("repeats").alias("_repeats_of_text"))
-    return keyed.join(repeats, "_row_of_text", "left").select(*docs.columns, "_repeats_of_text")
+    keyed = docs.withColumn(_ROW, F.xxhash64("doc_id", "text"))
+    repeats = _repeated(keyed).select(F.col("row_id").alias(_ROW), F.col("repeats").alias("_repeats_of_text"))
+    return keyed.join(repeats, _ROW, "left").select(*docs.columns, "_repeats_of_text")
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
