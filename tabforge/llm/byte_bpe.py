@@ -20,10 +20,11 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,9 @@ class ByteBpe:
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.pattern = regex.compile(pattern)
+        if not all(bytes([b]) in ranks for b in range(256)):
+            raise ValueError("the vocabulary lacks a single byte")
+        self._sizes = {rank: len(token) for token, rank in ranks.items()}
         self._halves: dict[int, tuple[int, int] | None] = {}
         self._shorter = _Remembered(self._next_shorter, len(ranks))
         self._compatible = _Remembered(lambda pair: self._stays_apart(*pair, float("inf")), REMEMBERED_NEIGHBOURS)
@@ -135,38 +139,40 @@ class ByteBpe:
         longest: list[int | None] = [None] * len(piece)
         for end, (back, token) in self._automaton.iter(piece.decode("latin-1")):
             longest[end - back] = token  # ends only grow, so the last is the longest
-        if None in longest and any(piece[i : i + 1] not in self.ranks for i in range(len(piece))):
-            raise ValueError("the vocabulary lacks a single byte")
-        bytes_of, compatible = self.bytes_of, self._compatible
+        sizes, compatible = self._sizes, self._compatible
         dead: set[int] = set()
         tokens: list[int] = []
-        at, token = 0, longest[0]
-        while at < len(piece):
-            end = at + len(bytes_of[token])
-            if end not in dead and (not tokens or compatible[tokens[-1], token]):
+        at, token, whole = 0, longest[0], len(piece)
+        while at < whole:
+            end = at + sizes[token]
+            if end not in dead and (not at or compatible[tokens[-1], token]):
                 tokens.append(token)
                 at = end
-                token = longest[at] if at < len(piece) else None
+                if at < whole:
+                    token = longest[at]
                 continue
             token = self._shorter[token]
             while token is None:  # nothing fits here, so the token before must be shorter
                 dead.add(at)
                 last = tokens.pop()
-                at -= len(bytes_of[last])
+                at -= sizes[last]
                 token = self._shorter[last]
         return tokens
 
-    def _encode_stretch(self, stretch: str) -> tuple[int, ...]:
-        pieces = self.pattern.findall(stretch)
-        return tuple(chain.from_iterable(self.encode_piece(p.encode("utf-8", "replace")) for p in pieces))
+    def _encode_stretch(self, stretch: str) -> bytes:
+        ids = array("i")
+        for piece in self.pattern.findall(stretch):
+            ids.extend(self.encode_piece(piece.encode("utf-8", "replace")))
+        return ids.tobytes()
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The tokens of a text, each match of the split pattern on its own."""
         first, *others = _BEFORE_WORD.split(text)
-        return [*self._encode_stretch(first), *chain.from_iterable(map(self._after_blank.__getitem__, others))]
+        ids = self._encode_stretch(first) + b"".join(map(self._after_blank.__getitem__, others))
+        return np.frombuffer(ids, dtype=np.intc)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -192,9 +198,9 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
         bpe = _worker_bpe(shared.value)
         for batch in slices(batches, 256):
             ids = [bpe.encode(t or "") for t in column_values(batch, "text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"]
-            )
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(ends, np.concatenate(ids))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encoded, f"{column_ddl(docs, 'doc_id')}, ids array<int>")
 
@@ -209,7 +215,9 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     def decoded(batches):
         bpe = _worker_bpe(shared.value)
         for batch in slices(batches, 256):
-            texts = [bpe.decode(ids or []) for ids in column_values(batch, "ids")]
+            column = batch.column(1)
+            ends, ids = column.offsets.to_numpy() - column.offsets[0].as_py(), column.flatten().to_numpy()
+            texts = [bpe.decode(ids[a:b]) for a, b in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              names=["doc_id", "ids", "text_bytes"])
 
