@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_COLUMNS = 64
-
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows (col_a, col_b, r) for every ordered pair, diagonal included.
@@ -26,8 +24,6 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     aggregation leaves one row per pair per task before the shuffle.
     """
     cols = list(columns)
-    if len(cols) > MAX_COLUMNS:
-        raise ValueError(f"correlation of {len(cols)} columns needs {len(cols) ** 2} pairs; limit is {MAX_COLUMNS}")
     pairs = [
         F.struct(
             F.lit(a).alias("col_a"),

@@ -1,9 +1,9 @@
 """Size checks that gate broadcast joins.
 
 A broadcast copies one side of a join to every executor, so it is only safe
-for a side whose size is known to be small. ``broadcast_if_small`` measures
-the side with a bounded job (it never reads more than ``max_rows + 1`` rows)
-and falls back to a shuffled sort-merge join when the side is too large.
+for a side whose size is known to be small. ``broadcast_if_small`` sums the
+side's bytes on the cluster and leaves a side that is too large to a shuffled
+join.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_MAX_ROWS = 2_000_000
 DEFAULT_MAX_BYTES = 256 * 1024 * 1024
 
 _FIXED_WIDTH = {
@@ -46,25 +45,12 @@ def _row_bytes(df: DataFrame):
     return total
 
 
-def fits_broadcast(
-    df: DataFrame,
-    max_rows: int = DEFAULT_MAX_ROWS,
-    max_bytes: int = DEFAULT_MAX_BYTES,
-) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes."""
-    probe = df.limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")
-    )
-    row = probe.first()
-    n, b = int(row["n"]), int(row["b"] or 0)
-    return n <= max_rows and b <= max_bytes
+def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) -> bool:
+    """True when ``df`` has at most ``max_bytes`` bytes, by a distributed sum."""
+    return int(df.agg(F.sum(_row_bytes(df))).first()[0] or 0) <= max_bytes
 
 
-def broadcast_if_small(
-    df: DataFrame,
-    max_rows: int = DEFAULT_MAX_ROWS,
-    max_bytes: int = DEFAULT_MAX_BYTES,
-) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast when it passes the size check, else leave it
     to a shuffled join."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
+    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df

@@ -18,6 +18,10 @@ from tabforge.plans.retail import SALES_COLUMNS
 from tabforge.sources.tables import read_table
 
 ACCEPTED_COLUMNS = ["sale_date", "date_block_num", "shop_id", "item_id", "item_price", "item_cnt_day", "loaded_at"]
+ACCEPTED_SCHEMA = (
+    "sale_date date, shop_id bigint, item_id bigint, item_price double, item_cnt_day double, loaded_at timestamp, "
+    "date_block_num int"
+)
 KEYS = ["shop_id", "item_id", "item_cnt_day", "date_block_num"]
 
 
@@ -52,7 +56,8 @@ def ingest(sales: DataFrame, out_dir: str) -> None:
 
 
 def read_accepted(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/accepted").select(*ACCEPTED_COLUMNS)
+    """Accepted lines written below ``out_dir``, also if there are none."""
+    return spark.read.schema(ACCEPTED_SCHEMA).parquet(f"{out_dir}/accepted").select(*ACCEPTED_COLUMNS)
 
 
 def sales_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

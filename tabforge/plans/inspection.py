@@ -474,7 +474,8 @@ SALES_CORRELATION_MATRIX_SQL = _sales_corr_sql()
 
 def price_history(lines: DataFrame) -> DataFrame:
     """Per item and month: lines, mean, lowest and highest price, and the
-    previous month's mean (a window over each item's few month rows)."""
+    previous month's mean (a window over each item's few month rows), NULL if
+    the item had no line in that month."""
     from pyspark.sql import Window
 
     monthly = lines.groupBy("item_id", "date_block_num").agg(
@@ -484,7 +485,8 @@ def price_history(lines: DataFrame) -> DataFrame:
         F.max("item_price").alias("max_price"),
     )
     by_item = Window.partitionBy("item_id").orderBy("date_block_num")
-    return monthly.withColumn("prev_mean_price", F.lag("mean_price").over(by_item))
+    adjoining = F.lag("date_block_num").over(by_item) == F.col("date_block_num") - 1
+    return monthly.withColumn("prev_mean_price", F.when(adjoining, F.lag("mean_price").over(by_item)))
 
 
 def item_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -528,7 +530,8 @@ def _price_history_sql() -> str:
     return _CLEAN_CTE + """,
 m AS (SELECT item_id, date_block_num, COUNT(*) AS lines, AVG(item_price) AS mean_price,
              MIN(item_price) AS min_price, MAX(item_price) AS max_price FROM clean GROUP BY 1, 2)
-SELECT *, lag(mean_price) OVER (PARTITION BY item_id ORDER BY date_block_num) AS prev_mean_price FROM m
+SELECT m.*, p.mean_price AS prev_mean_price
+FROM m LEFT JOIN m p ON p.item_id = m.item_id AND p.date_block_num = m.date_block_num - 1
 """
 
 

@@ -180,7 +180,7 @@ def equal_width_bins(df: DataFrame, column: str, bins: int = 5) -> DataFrame:
     if lo is None:
         return df.select("PassengerId", F.lit(None).cast("int").alias("bin"),
                          F.lit(None).cast("double").alias("bin_lo"), F.lit(None).cast("double").alias("bin_hi"))
-    edges = dist.right_closed_edges(lo, hi, bins)
+    edges = [lo] * (bins + 1) if lo == hi else dist.right_closed_edges(lo, hi, bins)
     b = F.lit(bins // 2) if lo == hi else dist.right_closed_bin(F.col(column), edges)
     bounds = spark.createDataFrame(
         [(k, edges[k], edges[k + 1]) for k in range(bins)], "bin int, bin_lo double, bin_hi double"

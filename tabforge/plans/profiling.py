@@ -49,7 +49,7 @@ def csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
     for table, (name_col, id_col) in DIMENSIONS.items():
         path = f"{out_dir}/{table}"
         write_csv(read_table(spark, data_dir, table), path, inputs=(data_dir,))
-        back = read_csv(spark, path, SCHEMAS[table])
+        back = read_csv(spark, path, SCHEMAS[table], multiline=True)
         frames.append(back.select(F.lit(table).alias("table_name"), F.col(name_col).alias("name"),
                                   F.col(id_col).cast(T.LongType()).alias("id")))
     return union_by_name(frames)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.cleaning import below, floor_at, line_revenue, repair_from_peers
-from tabforge.operators.sizing import broadcast_if_small, fits_broadcast
+from tabforge.operators.sizing import broadcast_if_small
 from tabforge.sources.tables import read_table
 
 MONTHS = 34
@@ -130,11 +130,9 @@ def revenue_by_shop_category(t: RetailTables) -> DataFrame:
     floored at zero). ``t.sales`` must already hold only valid lines, as
     ``shop_category_revenue`` reads them with ``minimal_clean_filter``.
 
-    When the item table passes the broadcast size check, the feed is joined
-    in the scan stage and partially aggregated straight to (month, outlet
-    name, category name), which bounds the shuffle by the number of such
-    groups. Otherwise the feed is first reduced to (month, outlet, item) and
-    only those totals meet the dimensions in a shuffled join.
+    The feed is joined with its dimensions and partially aggregated straight to
+    (month, outlet name, category name), which bounds the last shuffle by the
+    number of such groups. Dimensions are broadcast if their size allows.
     """
     qty = floor_at("item_cnt_day", 0.0)
     lines = t.sales.where(minimal_clean_filter()).select(
@@ -144,15 +142,9 @@ def revenue_by_shop_category(t: RetailTables) -> DataFrame:
         qty.alias("qty"),
         line_revenue("item_price", qty).alias("rev"),
     )
-    items = item_dimension(t.products, t.categories)
+    items = broadcast_if_small(item_dimension(t.products, t.categories))
     shops = broadcast_if_small(t.outlets.select("shop_id", "shop_name"))
-    if fits_broadcast(items):
-        joined = lines.join(F.broadcast(items), "item_id").join(shops, "shop_id")
-    else:
-        reduced = lines.groupBy("date_block_num", "shop_id", "item_id").agg(
-            F.sum("qty").alias("qty"), F.sum("rev").alias("rev")
-        )
-        joined = reduced.join(items, "item_id").join(shops, "shop_id")
+    joined = lines.join(items, "item_id").join(shops, "shop_id")
     return joined.groupBy("date_block_num", "shop_name", "item_category_name").agg(
         F.sum("qty").alias("item_cnt_month"),
         F.sum("rev").alias("revenue"),

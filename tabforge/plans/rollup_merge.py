@@ -39,7 +39,7 @@ def delivery_totals(lines: DataFrame) -> DataFrame:
 def merge_delivery(table: MonthTable, sales: DataFrame, months: Sequence[int]) -> None:
     """Replace the stored months ``months`` with their totals from ``sales``."""
     delivery = sales.where(F.col("date_block_num").isin(list(months)))
-    table.replace_months(delivery_totals(delivery), slot="merge")
+    table.replace_months(delivery_totals(delivery), months, slot="merge")
 
 
 def rollup_table(spark: SparkSession, path: str) -> MonthTable:

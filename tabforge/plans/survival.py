@@ -90,13 +90,13 @@ def survival_network_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training objective per optimizer iteration of the classifier, with its running mean.
+    """Training objective after each optimizer iteration of the classifier, with its running mean.
 
     The history is model metadata with one value per iteration (at most
     the iteration limit), returned as a small table.
     """
     model, _, _ = fit_classifier(spark, data_dir)
-    history = list(model.summary.objectiveHistory)
+    history = list(model.summary.objectiveHistory)[1:]  # the first is the loss before any iteration
     rows = []
     total = 0.0
     for i, loss in enumerate(history, start=1):

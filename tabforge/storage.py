@@ -42,6 +42,18 @@ def fresh_dir(spark: SparkSession, job: str, *parts: str) -> str:
     return job_dir(spark, job, *parts, f"run-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whichever store the path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(target) and store.getFileStatus(target).isDirectory()
+
+
 def cut_lineage(df: DataFrame, label: str = "materialized") -> DataFrame:
     """Write ``df`` once as a Parquet table in a new folder under the shared
     checkpoint root and return it read back, without its lineage.

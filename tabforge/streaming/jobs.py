@@ -14,16 +14,10 @@ RocksDB provider before the first run.
 
 from __future__ import annotations
 
-import decimal
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tabforge import storage
 from tabforge.functions.cleaning import line_revenue
@@ -74,7 +68,7 @@ def _upsert_sink(table: MonthTable):
         # and state-store aggregate run once.
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            table.upsert(batch, slot=f"batch-{batch_id % 2}")
+            table.upsert(batch, slot=f"batch-{batch_id % 2}", batch_id=batch_id)
         finally:
             batch.unpersist()
 
@@ -94,7 +88,7 @@ def monthly_rollup_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     a batch rewrites only the buckets its keys fall in.
     """
     base = out_dir or storage.job_dir(spark, "monthly_rollup_stream")
-    table = MonthTable(spark, f"{base}/rollup", ROLLUP_SCHEMA, ROLLUP_KEYS, staging=f"{base}/staging",
+    table = MonthTable(spark, f"{base}/rollup", ROLLUP_SCHEMA, ROLLUP_KEYS, staging=f"{base}/checkpoint/staging",
                         buckets=buckets)
     lines = table_stream(spark, data_dir, "daily_sales", max_files_per_trigger)
     totals = lines.groupBy(*ROLLUP_KEYS).agg(
@@ -120,7 +114,7 @@ def request_history_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     the histories are assembled from it on demand.
     """
     base = out_dir or storage.job_dir(spark, "request_history_stream")
-    table = MonthTable(spark, f"{base}/monthly", HISTORY_SCHEMA, ROLLUP_KEYS, staging=f"{base}/staging",
+    table = MonthTable(spark, f"{base}/monthly", HISTORY_SCHEMA, ROLLUP_KEYS, staging=f"{base}/checkpoint/staging",
                         buckets=buckets)
     requests = read_table(spark, data_dir, "forecast_requests")
     pairs = broadcast_if_small(requests.select("shop_id", "item_id").distinct())
@@ -173,161 +167,84 @@ def sales_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 
 # -------------------------------------------------------- closed-month revenue
 
-CLOSED_STATE = T.StructType(
-    [
-        T.StructField("units", T.DoubleType()),
-        T.StructField("revenue", T.StringType()),
-        T.StructField("dropped", T.LongType()),
-        T.StructField("closes_ms", T.LongType()),
-    ]
-)
-CLOSED_OUTPUT = T.StructType(
+MONTH_TOTALS = T.StructType(
     [
         T.StructField("sale_month", T.DateType()),
         T.StructField("shop_id", T.LongType()),
         T.StructField("units", T.DoubleType()),
         T.StructField("revenue", T.DecimalType(38, 2)),
         T.StructField("dropped_lines", T.LongType()),
-        T.StructField("kind", T.StringType()),
+        T.StructField("closes_us", T.LongType()),
+        T.StructField("newest_us", T.LongType()),
     ]
 )
-_EXACT = decimal.Context(prec=60)
-
-
-def _emit(key, units, revenue, dropped, kind) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "sale_month": [key[0]],
-            "shop_id": [key[1]],
-            "units": [float(units)],
-            "revenue": [decimal.Decimal(revenue).quantize(decimal.Decimal("0.01"))],
-            "dropped_lines": [int(dropped)],
-            "kind": [kind],
-        }
-    )
-
+RESULT_COLUMNS = ["sale_month", "shop_id", "units", "revenue", "dropped_lines"]
 
-def close_months(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (sale month, outlet, salt): sum on-time lines, count dropped ones,
-    and emit the partial row once the watermark passes the month's cutoff.
-    Batches of a group are folded one Arrow batch at a time, never held whole.
 
-    Lines of an already closed month are all past the cutoff; they are
-    emitted as drop counts only.
-    """
-    if state.hasTimedOut:
-        units, revenue, dropped, _ = state.get
-        state.remove()
-        yield _emit(key, units, revenue, dropped, "closed")
-        return
-    if state.exists:
-        units, revenue, dropped, closes_ms = state.get
-        revenue = decimal.Decimal(revenue)
-    else:
-        units, revenue, dropped, closes_ms = 0.0, decimal.Decimal(0), 0, None
-    for pdf in batches:
-        on_time = pdf["loaded_us"] < pdf["closes_us"]
-        units += float(pdf.loc[on_time, "qty"].sum())
-        revenue = _EXACT.add(revenue, sum((v for v in pdf.loc[on_time, "rev"] if v is not None), decimal.Decimal(0)))
-        dropped += int((~on_time).sum())
-        closes_ms = int(pdf["closes_us"].iloc[0] // 1000)
-    watermark = state.getCurrentWatermarkMs()
-    if state.exists or closes_ms > watermark:
-        state.update((units, str(revenue), dropped, closes_ms))
-        state.setTimeoutTimestamp(max(closes_ms, watermark + 1))
-    else:
-        yield _emit(key, units, revenue, dropped, "late_drops")
-
-
-def on_time_lines(lines: DataFrame, grace_days: int, salt_buckets: int = 1) -> DataFrame:
-    """Parsed lines with their sale month, on-time cutoff, revenue and a salt
-    in [0, salt_buckets) drawn from a hash of the line."""
+def month_totals(lines: DataFrame, grace_days: int) -> DataFrame:
+    """Per (sale month, outlet): units and revenue of the lines that arrived
+    before the month's cutoff, the number of later lines, the cutoff and the
+    newest arrival. Lines whose date does not parse are left out."""
     d = parse_day_first("date")
-    parsed = lines.select(d.alias("d"), "shop_id", "item_cnt_day", "item_price", "loaded_at").where(
-        F.col("d").isNotNull()
-    )
     month = F.trunc("d", "month")
-    cutoff = utc_midnight_micros(F.date_add(F.add_months(month, 1), grace_days))
-    salt = F.pmod(F.xxhash64("d", "shop_id", "item_cnt_day", "item_price", "loaded_at"), F.lit(salt_buckets))
-    return parsed.select(
+    parsed = lines.select(d.alias("d"), "shop_id", "item_cnt_day", "item_price", "loaded_at").where("d IS NOT NULL")
+    keyed = parsed.select(
         month.alias("sale_month"),
         "shop_id",
-        salt.cast("int").alias("salt"),
         F.col("item_cnt_day").alias("qty"),
         line_revenue("item_price", "item_cnt_day").alias("rev"),
-        "loaded_at",
         F.unix_micros("loaded_at").alias("loaded_us"),
-        cutoff.alias("closes_us"),
+        utc_midnight_micros(F.date_add(F.add_months(month, 1), grace_days)).alias("closes_us"),
+    )
+    on_time = F.col("loaded_us") < F.col("closes_us")
+    nothing = F.lit(0).cast("decimal(38,2)")
+    return keyed.groupBy("sale_month", "shop_id").agg(
+        F.coalesce(F.sum(F.when(on_time, F.col("qty"))), F.lit(0.0)).alias("units"),
+        F.coalesce(F.sum(F.when(on_time, F.col("rev"))).cast("decimal(38,2)"), nothing).alias("revenue"),
+        F.sum(F.when(on_time, 0).otherwise(1)).alias("dropped_lines"),
+        F.max("closes_us").alias("closes_us"),
+        F.max("loaded_us").alias("newest_us"),
     )
 
 
-def _open_groups(query) -> int | None:
-    """State rows left after the last micro-batch, or None when unknown."""
-    progress = query.lastProgress
-    if not progress or not progress.get("stateOperators"):
-        return None
-    return sum(int(op.get("numRowsTotal", 0)) for op in progress["stateOperators"])
+def _publish_months(spark: SparkSession, base: str):
+    """Sink that keeps the totals and publishes each month once, on its close."""
+    published = T.StructType([*MONTH_TOTALS.fields, T.StructField("batch", T.LongType())])
 
+    def write(totals: DataFrame, batch_id: int) -> None:
+        totals.write.mode("overwrite").parquet(f"{base}/totals")
+        rows = spark.read.schema(MONTH_TOTALS).parquet(f"{base}/totals")
+        newest = rows.agg(F.max("newest_us")).first()[0]
+        closed = rows.where(F.col("closes_us") <= F.lit(newest))
+        if storage.path_exists(spark, f"{base}/closed"):
+            before = spark.read.schema(published).parquet(f"{base}/closed").where(F.col("batch") < batch_id)
+            closed = closed.join(before.select("sale_month").distinct(), "sale_month", "left_anti")
+        closed.select(*MONTH_TOTALS.names).write.mode("overwrite").parquet(f"{base}/closed/batch={batch_id}")
 
-def closed_month_totals(rows: DataFrame) -> DataFrame:
-    """Final per (sale month, outlet) result from emitted rows."""
-    return rows.groupBy("sale_month", "shop_id").agg(
-        F.sum("units").alias("units"),
-        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-        F.sum("dropped_lines").alias("dropped_lines"),
-    )
+    return write
 
 
 def closed_month_revenue(spark: SparkSession, data_dir: str, grace_days: int = 7, out_dir: str | None = None,
-                         trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                         lateness: str = "0 seconds", salt_buckets: int = 4) -> DataFrame:
+                         trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Monthly revenue per outlet counting only lines that arrive before the
     month's end plus ``grace_days``; later lines are dropped and counted.
 
-    The watermark follows arrival time (``loaded_at``, with ``lateness`` of
-    tolerated disorder); a month's row is emitted once the watermark passes
-    its cutoff. State is keyed by (month, outlet, salt): each busy outlet's
-    lines spread over ``salt_buckets`` groups, hence tasks, whose partial
-    sums are added when the result is read. Each group costs one Python call
-    per micro-batch, so raise ``salt_buckets`` only as far as the busiest
-    outlet's share of a micro-batch requires. The feed arrives in load order; a line that reaches a later
-    micro-batch more than ``lateness`` behind the newest arrival is behind
-    the watermark and is ignored, as in any event-time aggregation. The emitted rows form an append-only, exactly-once file sink.
-    When the input ends before a month has closed, that month has emitted
-    nothing yet; the result then reports its totals so far, computed from its
-    lines, so every (month, outlet) with a parsed line appears. Months that
-    emitted anything are closed and come from the sink alone.
+    A streaming aggregate holds one row of state per month and outlet, and a
+    line's own arrival time alone decides whether it counts, so neither the
+    order nor the size of micro-batches matters. Once the newest arrival has
+    passed a month's cutoff, the month's rows are published below ``closed``
+    in the output folder, once; a replayed micro-batch replaces what it had
+    published. The result has every month so far, with the late lines counted
+    after its close.
     """
     base = out_dir or storage.job_dir(spark, "closed_month_revenue")
     lines = table_stream(spark, data_dir, "daily_sales", max_files_per_trigger)
-    keyed = on_time_lines(lines, grace_days, salt_buckets).withWatermark("loaded_at", lateness)
-    emitted = keyed.groupBy("sale_month", "shop_id", "salt").applyInPandasWithState(
-        close_months, CLOSED_OUTPUT, CLOSED_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    query = _run(
-        emitted.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{base}/emitted")
-        .option("checkpointLocation", f"{base}/checkpoint"),
-        trigger,
-    )
-    try:
-        rows = spark.read.schema(CLOSED_OUTPUT).parquet(f"{base}/emitted")
-    except AnalysisException:
-        rows = spark.createDataFrame([], CLOSED_OUTPUT)
-    if _open_groups(query) == 0:
-        return closed_month_totals(rows)
-    closed = rows.select("sale_month", "shop_id").distinct()
-    batch_lines = on_time_lines(read_table(spark, data_dir, "daily_sales"), grace_days)
-    still_open = batch_lines.join(closed, ["sale_month", "shop_id"], "left_anti").select(
-        "sale_month",
-        "shop_id",
-        F.when(F.col("loaded_us") < F.col("closes_us"), F.col("qty")).otherwise(F.lit(0.0)).alias("units"),
-        F.when(F.col("loaded_us") < F.col("closes_us"), F.coalesce("rev", F.lit(0).cast("decimal(29,2)")))
-        .otherwise(F.lit(0).cast("decimal(29,2)"))
-        .cast("decimal(38,2)")
-        .alias("revenue"),
-        F.when(F.col("loaded_us") >= F.col("closes_us"), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("dropped_lines"),
-        F.lit("open").alias("kind"),
+    writer = (
+        month_totals(lines, grace_days).writeStream.outputMode("complete")
+        .option("checkpointLocation", f"{base}/checkpoint")
+        .foreachBatch(_publish_months(spark, base))
     )
-    return closed_month_totals(rows.unionByName(still_open))
+    _run(writer, trigger)
+    if not storage.path_exists(spark, f"{base}/totals"):
+        return spark.createDataFrame([], MONTH_TOTALS).select(*RESULT_COLUMNS)
+    return spark.read.schema(MONTH_TOTALS).parquet(f"{base}/totals").select(*RESULT_COLUMNS)

@@ -4,8 +4,9 @@ An upsert rewrites only the partitions that the change touches: their
 stored rows minus the changed keys, plus the changed rows. The new content
 is first written to a staging folder and then swapped in with a dynamic
 partition overwrite, so the table is never read and overwritten by the same
-job. Applying the same change twice gives the same table, which makes
-replays of a micro-batch harmless.
+job. A swap that is stopped midway may leave partitions without their rows, so
+the staged content carries the id of its micro-batch: a replay swaps the same
+content in again instead of computing it from the damaged table.
 
 With ``buckets > 1`` each month is split further by a hash of the other key
 columns, so a small change rewrites only the buckets its keys fall in
@@ -29,7 +30,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
+
+from tabforge.storage import path_exists
+
+_BATCH = "_staged_for"
 
 
 class MonthTable:
@@ -67,15 +71,15 @@ class MonthTable:
 
     def _stored(self) -> DataFrame:
         """Stored rows with their partition columns; empty before the first write."""
-        try:
-            self._check_layout()
-            return self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self._stored_schema())
+        self._check_layout()
+        return self.spark.read.schema(self._stored_schema()).parquet(self.path)
 
     def read(self) -> DataFrame:
         """Current rows."""
-        return self._stored().select(*self.columns)
+        others = [F.col(c).isNotNull() for c in self.columns if c != self.month]
+        return self._stored().select(*self.columns).where(reduce(lambda a, b: a | b, others))
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.columns)
@@ -84,10 +88,20 @@ class MonthTable:
         others = [F.col(k) for k in self.keys if k != self.month]
         return rows.withColumn(self.bucket, F.pmod(F.xxhash64(*others), F.lit(self.buckets)).cast("int"))
 
-    def _swap_in(self, content: DataFrame, slot: str) -> None:
+    def _is_staged(self, slot: str, batch_id: int | None) -> bool:
+        """Whether ``slot`` holds the complete content of this very batch."""
         staged = f"{self.staging}/{slot}"
-        content.write.mode("overwrite").parquet(staged)
-        rows = self.spark.read.parquet(staged).select(*self.columns, *self.partitions[1:])
+        if batch_id is None or not path_exists(self.spark, f"{staged}/_SUCCESS"):
+            return False
+        row = self.spark.read.parquet(staged).select(_BATCH).first()
+        return row is not None and row[0] == batch_id
+
+    def _stage(self, content: DataFrame, slot: str, batch_id: int | None) -> None:
+        marked = content.withColumn(_BATCH, F.lit(batch_id).cast("long"))
+        marked.write.mode("overwrite").parquet(f"{self.staging}/{slot}")
+
+    def _swap_in(self, slot: str) -> None:
+        rows = self.spark.read.parquet(f"{self.staging}/{slot}").select(*self.columns, *self.partitions[1:])
         if self.buckets > 1:
             # One writer per (month, bucket): one file per partition instead of
             # one per partition and task. A bucket is a hash share of a month,
@@ -117,8 +131,14 @@ class MonthTable:
             [month.eqNullSafe(m) & F.col(self.bucket).isin(bs) for m, bs in by_month.items()],
         )
 
-    def upsert(self, changes: DataFrame, slot: str = "upsert") -> None:
-        """Replace stored rows by key with ``changes``; other rows stay."""
+    def upsert(self, changes: DataFrame, slot: str = "upsert", batch_id: int | None = None) -> None:
+        """Replace stored rows by key with ``changes``; other rows stay.
+
+        With a ``batch_id`` a repeated call only repeats the swap.
+        """
+        if self._is_staged(slot, batch_id):
+            self._swap_in(slot)
+            return
         changes = self._with_bucket(changes)
         touched = self._touched(changes)
         if touched is None:
@@ -129,13 +149,23 @@ class MonthTable:
             lambda a, b: a & b, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in self.keys]
         )
         kept = old.join(new_keys, same_key, "left_anti")
-        self._swap_in(kept.unionByName(changes), slot)
+        self._stage(kept.unionByName(changes), slot, batch_id)
+        self._swap_in(slot)
+
+    def replace_months(self, rows: DataFrame, months: Sequence, slot: str = "replace") -> None:
+        """Replace every stored row of ``months`` with ``rows``.
 
-    def replace_months(self, rows: DataFrame, slot: str = "replace") -> None:
-        """Replace every stored row of the months present in ``rows``."""
+        A month without rows gets one row that is NULL but for the month, which
+        readers of this table skip: an overwrite leaves partitions alone that
+        it has no row for.
+        """
         if self.buckets > 1:
             raise ValueError("whole months can only be replaced in a table with one bucket per month")
-        rows = self._with_bucket(rows)
-        if self._touched(rows) is None:
+        if not len(months):
             return
-        self._swap_in(rows, slot)
+        kind = self.schema[self.month].dataType
+        asked = self.spark.createDataFrame([(m,) for m in months], T.StructType([T.StructField(self.month, kind)]))
+        rows = rows.select(*self.columns).where(F.col(self.month).isin(list(months)))
+        emptied = asked.distinct().join(rows.select(self.month).distinct(), self.month, "left_anti")
+        self._stage(rows.unionByName(emptied, allowMissingColumns=True), slot, None)
+        self._swap_in(slot)

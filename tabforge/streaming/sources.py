@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabforge.storage import is_folder, path_exists
 from tabforge.sources.tables import SCHEMAS, nan_to_null, table_path
 
 
@@ -22,7 +22,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if path_exists(spark, path) and not is_folder(spark, path):
         reader = reader.option("pathGlobFilter", posixpath.basename(path))
         path = posixpath.dirname(path)
     return nan_to_null(reader.parquet(path))

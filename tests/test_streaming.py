@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from tabforge.functions.cleaning import line_revenue
 from tabforge.plans import forecasting, ingest
 from tabforge.sources.tables import read_table
 from tabforge.streaming import jobs
+from tabforge.streaming.keyed_table import MonthTable
 from tests.oracle import _rows, _sort_key, _rounded
 
 
@@ -48,15 +51,9 @@ def _expected_rollup(spark, data_dir):
     )
 
 
-def _expected_closed(spark, data_dir, grace=7):
-    lines = jobs.on_time_lines(read_table(spark, data_dir, "daily_sales"), grace)
-    on_time = F.col("loaded_us") < F.col("closes_us")
-    return lines.groupBy("sale_month", "shop_id").agg(
-        F.sum(F.when(on_time, F.col("qty")).otherwise(0.0)).alias("units"),
-        F.sum(F.when(on_time, F.coalesce("rev", F.lit(0).cast("decimal(29,2)"))).otherwise(F.lit(0).cast("decimal(29,2)")))
-        .cast("decimal(38,2)").alias("revenue"),
-        F.count_if(~on_time).alias("dropped_lines"),
-    )
+def _sold(day, shop, units, price, loaded):
+    return {"date": day, "date_block_num": 0, "shop_id": shop, "item_id": 1, "item_price": price,
+            "item_cnt_day": units, "loaded_at": dt.datetime.fromisoformat(loaded + "+00:00")}
 
 
 def test_rollup_stream_survives_restart(spark, split_feed, scratch, odd_dir):
@@ -100,17 +97,61 @@ def test_ingest_stream_equals_batch_across_restart(spark, split_feed, scratch, o
     assert final.count() + quarantine.count() == read_table(spark, odd_dir, "daily_sales").count()
 
 
-def test_closed_month_stream_equals_batch_across_restart(spark, split_feed, scratch, odd_dir):
-    src, release = split_feed
-    out = os.path.join(scratch, "out")
-    release(0)
-    jobs.closed_month_revenue(spark, src, out_dir=out).count()
-    release(1)
-    release(2)
-    final = jobs.closed_month_revenue(spark, src, out_dir=out)
-    _same(final.select("sale_month", "shop_id", "units", "revenue", "dropped_lines"), _expected_closed(spark, odd_dir))
-    kinds = {r["kind"] for r in spark.read.parquet(os.path.join(out, "emitted")).select("kind").distinct().collect()}
-    assert "closed" in kinds
+def test_closed_months_count_lines_by_their_own_arrival(spark, scratch):
+    """Equal load times on both sides of a file border, a restart and late lines."""
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    os.makedirs(os.path.join(src, "daily_sales.parquet"))
+    files = [
+        [_sold("05.01.2021", 1, 2.0, 10.0, "2021-01-06T00:00:00"), _sold("06.01.2021", 1, 1.0, 10.0, "2021-01-07T00:00:00")],
+        [_sold("06.01.2021", 1, 4.0, 10.0, "2021-01-07T00:00:00"), _sold("07.01.2021", 1, 1.0, None, "2021-01-06T12:00:00")],
+        [_sold("09.02.2021", 2, 3.0, 1.5, "2021-02-10T00:00:00"), _sold("31.01.2021", 1, 9.0, 10.0, "2021-02-08T00:00:00"),
+         _sold("31.01.2021", 3, 9.0, 10.0, "2021-02-09T00:00:00"), _sold("31.13.2021", 1, 9.0, 10.0, "2021-02-09T00:00:00")],
+    ]
+    january, february = dt.date(2021, 1, 1), dt.date(2021, 2, 1)
+    want = [
+        {(january, 1, 3.0, 30, 0)},
+        {(january, 1, 8.0, 70, 0)},
+        {(january, 1, 8.0, 70, 1), (january, 3, 0.0, 0, 1), (february, 2, 3.0, 4.5, 0)},
+    ]
+    schema = pa.schema([("date", pa.string()), ("date_block_num", pa.int32()), ("shop_id", pa.int64()), ("item_id", pa.int64()),
+                        ("item_price", pa.float64()), ("item_cnt_day", pa.float64()), ("loaded_at", pa.timestamp("us", "UTC"))])
+    for i, rows in enumerate(files):
+        pq.write_table(pa.Table.from_pylist(rows, schema), os.path.join(src, "daily_sales.parquet", f"part-{i}.parquet"))
+        got = {tuple(r) for r in jobs.closed_month_revenue(spark, src, out_dir=out).collect()}
+        assert got == want[i]
+    closed = spark.read.parquet(os.path.join(out, "closed")).select("sale_month").distinct().collect()
+    assert [r[0] for r in closed] == [january]
+
+
+def test_replayed_batch_restores_partitions_lost_in_a_swap(spark, scratch):
+    """A swap that stopped after deleting a partition loses no row."""
+    table = MonthTable(spark, os.path.join(scratch, "table"), jobs.HISTORY_SCHEMA, jobs.ROLLUP_KEYS)
+    first = spark.createDataFrame([(0, 1, 1, 5.0), (0, 2, 1, 6.0)], jobs.HISTORY_SCHEMA)
+    change = spark.createDataFrame([(0, 1, 1, 7.0)], jobs.HISTORY_SCHEMA)
+    table.upsert(first, slot="batch-0", batch_id=0)
+    table.upsert(change, slot="batch-1", batch_id=1)
+    os.rename(os.path.join(scratch, "table", "date_block_num=0"), os.path.join(scratch, "lost"))
+    table.upsert(change, slot="batch-1", batch_id=1)
+    assert {tuple(r) for r in table.read().collect()} == {(0, 1, 1, 7.0), (0, 2, 1, 6.0)}
+
+
+def test_emptied_month_loses_its_rows(spark, scratch):
+    from tabforge.plans import rollup_merge as rm
+
+    table = rm.rollup_table(spark, os.path.join(scratch, "rollup"))
+    sales = spark.createDataFrame([(0, 1, 1, 5.0), (1, 1, 1, 6.0)], jobs.HISTORY_SCHEMA).withColumnRenamed(
+        "item_cnt_month", "item_cnt_day")
+    rm.merge_delivery(table, sales, [0, 1])
+    rm.merge_delivery(table, sales.where("date_block_num = 1"), [0])
+    assert [tuple(r) for r in table.read().collect()] == [(1, 1, 1, 6.0, 1)]
+
+
+def test_ingest_without_an_accepted_line(spark, scratch):
+    pq.write_table(pa.table({"date": ["x"], "date_block_num": pa.array([0], pa.int32()), "shop_id": [1], "item_id": [1],
+                             "item_price": [1.0], "item_cnt_day": [1.0],
+                             "loaded_at": pa.array([0], pa.timestamp("us", "UTC"))}),
+                   os.path.join(scratch, "daily_sales.parquet"))
+    assert ingest.sales_ingest(spark, scratch, out_dir=os.path.join(scratch, "out")).count() == 0
 
 
 def test_batch_ingest_rerun_replaces_output(spark, odd_dir, scratch):
@@ -151,8 +192,6 @@ def _part_files(path):
 def test_keyed_table_upserts_match_a_dictionary(spark, scratch, buckets):
     from pyspark.sql import types as T
 
-    from tabforge.streaming.keyed_table import MonthTable
-
     schema = T.StructType([
         T.StructField("date_block_num", T.IntegerType()),
         T.StructField("shop_id", T.LongType()),
@@ -188,7 +227,7 @@ def test_keyed_table_upserts_match_a_dictionary(spark, scratch, buckets):
         assert got == model
     if buckets > 1:
         with pytest.raises(ValueError):
-            table.replace_months(spark.createDataFrame([(0, 1, 1, 1.0)], schema))
+            table.replace_months(spark.createDataFrame([(0, 1, 1, 1.0)], schema), [0])
     other = MonthTable(spark, table.path, schema, table.keys, buckets=buckets + 1)
     with pytest.raises(ValueError, match="bucket"):
         other.read()
@@ -197,8 +236,6 @@ def test_keyed_table_upserts_match_a_dictionary(spark, scratch, buckets):
 def test_bucketed_upsert_rewrites_one_bucket_of_a_month(spark, scratch):
     from pyspark.sql import types as T
 
-    from tabforge.streaming.keyed_table import MonthTable
-
     schema = T.StructType([
         T.StructField("date_block_num", T.IntegerType()),
         T.StructField("shop_id", T.LongType()),
