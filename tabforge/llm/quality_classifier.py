@@ -82,10 +82,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of positives in ``unlabelled``, from the scores of both."""
+    """The share of positives in ``unlabelled``, from the scores of both.
+
+    Every threshold gives an upper bound. The lowest would be too low by
+    chance on small samples, so the threshold is chosen with the error that
+    its counts may have.
+    """
     thresholds = np.quantile(positives, np.linspace(0, 1 - LEAST_PASSED, 64))
-    passed = [(unlabelled >= t).mean() / (positives >= t).mean() for t in thresholds]
-    return float(np.clip(min(passed), 0.01, 0.99))
+    of_positives = np.array([(positives >= t).mean() for t in thresholds])
+    of_unlabelled = np.array([(unlabelled >= t).mean() for t in thresholds])
+    error = np.sqrt(1 / len(positives)) + np.sqrt(1 / len(unlabelled))
+    best = np.argmin((of_unlabelled + error) / of_positives)
+    return float(np.clip(of_unlabelled[best] / of_positives[best], 0.01, 0.99))
 
 
 def fit_positive_unlabelled(positives: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
