@@ -1,4 +1,4 @@
-"""Value cleaning: constant and median fills, floors, peer repair, trims, revenue.
+"""Value cleaning: floors, peer repair, trims, revenue.
 
 Money is multiplied and summed as DECIMAL so that totals are exact and do not
 depend on how rows are partitioned.
@@ -43,31 +43,6 @@ def below(c: str, limit: float) -> Column:
     return F.col(c).isNotNull() & (F.col(c) < limit)
 
 
-def fill_constant(df: DataFrame, values: dict[str, object]) -> DataFrame:
-    """Replace NULLs of each named column with its literal."""
-    return df.fillna(values)
-
-
-def column_median(df: DataFrame, column: str, exact: bool = True, accuracy: int = 10000):
-    """Median of a column's non-NULL values as a Python float (None if empty).
-
-    Exact medians interpolate between the two middle values; the aggregate's
-    state holds one counter per distinct value. ``exact=False`` uses a
-    bounded-memory sketch instead.
-    """
-    agg = F.median(column) if exact else F.percentile_approx(column, 0.5, accuracy)
-    value = df.agg(agg.alias("m")).first()["m"]
-    return None if value is None else float(value)
-
-
-def fill_median(df: DataFrame, column: str, median_from: DataFrame | None = None) -> DataFrame:
-    """Fill NULLs of ``column`` with the median fitted on ``median_from`` (default ``df``)."""
-    m = column_median(median_from if median_from is not None else df, column)
-    if m is None:
-        return df
-    return df.withColumn(column, F.coalesce(F.col(column), F.lit(m)))
-
-
 def repair_from_peers(
     df: DataFrame,
     value: str,
@@ -86,14 +61,16 @@ def repair_from_peers(
     Spark's runtime Bloom filter) does the same. Lines without a negative
     value pass through untouched, so the bulk of the table is never
     shuffled and a hot group cannot stall one task. ``flag`` names an
-    optional boolean column that marks the repaired lines.
+    optional boolean column that marks the repaired lines. NaN is neither
+    negative nor valid, so ``df`` may hold stored values as they are, which
+    lets the comparisons reach a Parquet scan.
     """
     keys = list(keys)
     negative = F.col(value) < 0
     bad = cut_lineage(df.where(negative), "negative_values")
     bad_keys = broadcast_if_small(bad.select(*keys).distinct())
     peer_means = (
-        df.where(F.col(value) > 0)
+        df.where((F.col(value) > 0) & ~F.isnan(value))
         .join(bad_keys, keys, "left_semi")
         .groupBy(*keys)
         .agg(F.avg(value).alias("__peer_mean"))

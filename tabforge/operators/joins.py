@@ -1,4 +1,4 @@
-"""Joins and set operations: star joins, key alignment, semi-join splits.
+"""Joins and set operations: domain restriction, removal and patching by value.
 
 All joins are equi-joins with SQL semantics: NULL keys never match (a
 ``null_safe`` option exists where a caller matches on values, not keys).
@@ -8,57 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.operators.sizing import broadcast_if_small
 
 
-def shared_columns(left: DataFrame, right: DataFrame) -> list[str]:
-    """Column names present on both sides, in the left side's order."""
-    right_cols = set(right.columns)
-    return [c for c in left.columns if c in right_cols]
-
-
-def star_join(fact: DataFrame, dimensions: Sequence[DataFrame], how: str = "inner") -> DataFrame:
-    """Natural joins of ``fact`` with each dimension in turn on shared names.
-
-    Each dimension is broadcast when its measured size allows it, so the fact
-    table is never shuffled for the join; larger dimensions take a
-    sort-merge join instead. Raises when a dimension shares no column.
-    """
-    out = fact
-    for dim in dimensions:
-        keys = shared_columns(out, dim)
-        if not keys:
-            raise ValueError(f"dimension {dim.columns} shares no column with {out.columns}")
-        out = out.join(broadcast_if_small(dim), keys, how)
-    return out
-
-
-def align_to_keys(
-    keys: DataFrame,
-    panel: DataFrame,
-    on: Sequence[str],
-    fill: dict[str, object] | None = None,
-) -> DataFrame:
-    """Keep exactly the rows of ``keys``, with ``panel``'s values where they
-    match; columns named in ``fill`` take the given value where nothing matched."""
-    out = keys.join(panel, list(on), "left")
-    if fill:
-        out = out.fillna(fill)
-    return out
-
-
-def split_by_membership(df: DataFrame, members: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split ``df`` into rows whose ``key`` occurs in ``members`` and the rest."""
-    ids = members.select(key).distinct()
-    return (
-        df.join(ids, key, "left_semi").select(*df.columns),
-        df.join(ids, key, "left_anti").select(*df.columns),
-    )
-
-
 def restrict_to_domain(df: DataFrame, domain: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Keep rows whose value in each of ``columns`` occurs in ``domain``.
 
@@ -135,11 +90,3 @@ def distinct_values(df: DataFrame, columns: Sequence[str], value_type: str | Non
         ).alias("kv")
     ).select("kv.column_name", "kv.value")
     return stacked.where(F.col("value").isNotNull()).distinct()
-
-
-def all_true(conditions: Sequence[Column]) -> Column:
-    """Conjunction of ``conditions``."""
-    out = conditions[0]
-    for c in conditions[1:]:
-        out = out & c
-    return out

@@ -295,8 +295,3 @@ def target_rate(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame
     )
     order = Window.partitionBy("column_name").orderBy(F.col("rate").desc_nulls_last(), F.col("value").asc())
     return grouped.withColumn("rank", F.row_number().over(order))
-
-
-def literal_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small DataFrame of driver-side constants (labels, bin edges)."""
-    return spark.createDataFrame(rows, schema)

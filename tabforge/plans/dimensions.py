@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.operators.sizing import broadcast_if_small
-from tabforge.plans.retail import RetailTables, cleaned_lines
+from tabforge.plans.retail import RetailTables, cleaned_rollup
 from tabforge.sources.tables import read_table
 
 # Marks of a temporary outlet name: a leading '!' and a trailing '(врем.)'.
@@ -75,9 +75,9 @@ def canonical_shop_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     mapping = broadcast_if_small(
         canonical_ids(t.outlets, "shop_id", outlet_name_key(F.col("shop_name"))).select("shop_id", "canonical_id")
     )
-    lines = cleaned_lines(t).join(mapping, "shop_id")
-    return lines.groupBy("date_block_num", F.col("canonical_id").alias("shop_id")).agg(
-        F.sum("revenue").alias("revenue"), F.sum("item_cnt_day").alias("units")
+    rollup = cleaned_rollup(t).join(mapping, "shop_id")
+    return rollup.groupBy("date_block_num", F.col("canonical_id").alias("shop_id")).agg(
+        F.sum("revenue").alias("revenue"), F.sum("item_cnt_month").alias("units")
     )
 
 

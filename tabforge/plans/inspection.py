@@ -23,7 +23,7 @@ from tabforge.plans.retail import (
     clean,
     cleaned_lines,
     denormalize,
-    rollup_month_shop_item,
+    monthly_rollup,
 )
 from tabforge.sources.tables import read_table
 
@@ -76,7 +76,7 @@ def peer_means(sales: DataFrame) -> DataFrame:
     bad = sales.where(F.col("item_price") < 0).groupBy(*keys).agg(F.count(F.lit(1)).alias("bad_lines"))
     valid = (
         sales.where(F.col("item_price") > 0)
-        .join(bad.select(*keys), keys, "left_semi")
+        .join(broadcast_if_small(bad.select(*keys)), keys, "left_semi")
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("valid_lines"), F.avg("item_price").alias("mean_valid_price"))
     )
@@ -147,8 +147,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def restricted_rollup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Monthly training totals, the requests, and the totals restricted to
     requested outlets and requested items (each tested alone)."""
-    t = RetailTables.load(spark, data_dir)
-    rollup = rollup_month_shop_item(cleaned_lines(t))
+    rollup = monthly_rollup(spark, data_dir)
     requests = read_table(spark, data_dir, "forecast_requests")
     return rollup, requests, restrict_to_domain(rollup, requests, ["shop_id", "item_id"])
 
@@ -171,7 +170,7 @@ def distinct_request_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned lines per calendar year and per month of the year (line counts)."""
-    lines = clean_lines_with_dates(RetailTables.load(spark, data_dir))
+    lines = clean_lines_with_dates(RetailTables.load(spark, data_dir, nan_as_null=False))
     dated = lines.select(parse_day_first("date").alias("d")).where(F.col("d").isNotNull())
     sets = dated.select(F.year("d").alias("y"), F.month("d").alias("m")).groupingSets([["y"], ["m"]], "y", "m").agg(
         F.count(F.lit(1)).alias("lines"), F.grouping_id().alias("gid")
@@ -185,7 +184,7 @@ def calendar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_mean_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean line revenue per category and per outlet with a 95% normal interval."""
-    lines = cleaned_lines(RetailTables.load(spark, data_dir)).select(
+    lines = cleaned_lines(RetailTables.load(spark, data_dir, nan_as_null=False)).select(
         "item_category_id", "shop_id", F.col("revenue").cast("double").alias("rev")
     )
     sets = lines.groupingSets([["item_category_id"], ["shop_id"]], "item_category_id", "shop_id").agg(
@@ -491,7 +490,7 @@ def price_history(lines: DataFrame) -> DataFrame:
 
 def item_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly price statistics per item after cleaning, with the prior month's mean."""
-    return price_history(cleaned_lines(RetailTables.load(spark, data_dir)))
+    return price_history(cleaned_lines(RetailTables.load(spark, data_dir, nan_as_null=False)))
 
 
 def lifecycle(sales: DataFrame) -> DataFrame:

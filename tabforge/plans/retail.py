@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.cleaning import below, floor_at, line_revenue, repair_from_peers
 from tabforge.operators.sizing import broadcast_if_small
-from tabforge.sources.tables import read_table
+from tabforge.plans.cleaning_steps import CLEANED, MONTH_KEYS, PRICE_LIMIT, QUANTITY_LIMIT, month_item_totals
+from tabforge.sources.tables import nan_to_null, read_table
 
 MONTHS = 34
-PRICE_LIMIT = 100000.0
-QUANTITY_LIMIT = 1000.0
-MONTH_KEYS = ["shop_id", "item_id", "date_block_num"]
 SALES_COLUMNS = [
     "date",
     "date_block_num",
@@ -43,9 +41,11 @@ class RetailTables:
     outlets: DataFrame
 
     @staticmethod
-    def load(spark: SparkSession, data_dir: str) -> "RetailTables":
+    def load(spark: SparkSession, data_dir: str, nan_as_null: bool = True) -> "RetailTables":
+        """``nan_as_null=False`` keeps the feed's stored values, for jobs whose
+        price filters should reach the Parquet scan."""
         return RetailTables(
-            sales=read_table(spark, data_dir, "daily_sales"),
+            sales=read_table(spark, data_dir, "daily_sales", nan_as_null=nan_as_null),
             products=read_table(spark, data_dir, "products"),
             categories=read_table(spark, data_dir, "product_categories"),
             outlets=read_table(spark, data_dir, "outlets"),
@@ -108,12 +108,22 @@ def cleaned_lines(t: RetailTables) -> DataFrame:
     )
 
 
-def rollup_month_shop_item(clean_lines: DataFrame) -> DataFrame:
-    """Units and revenue per observed (month, outlet, item): the training grain."""
-    return clean_lines.groupBy("date_block_num", "shop_id", "item_id").agg(
-        F.sum("item_cnt_day").alias("item_cnt_month"),
-        F.sum("revenue").alias("revenue"),
+def cleaned_rollup(t: RetailTables) -> DataFrame:
+    """Cleaned units and revenue per observed (month, outlet, item): the training grain.
+
+    One scan and one shuffle of the feed. The dimensions are joined to the
+    groups, not to the lines, and add item_category_id, item_category_name and
+    shop_name; groups of an unknown item or outlet drop out.
+    """
+    totals = month_item_totals(t.sales, [CLEANED]).where(F.col(CLEANED.name).lines > 0)
+    groups = totals.select(
+        "date_block_num",
+        "shop_id",
+        "item_id",
+        F.col(CLEANED.name).units.alias("item_cnt_month"),
+        F.col(CLEANED.name).revenue.alias("revenue"),
     )
+    return denormalize(groups, t.products, t.categories, t.outlets, with_item_name=False)
 
 
 def minimal_clean_filter():
@@ -151,14 +161,14 @@ def revenue_by_shop_category(t: RetailTables) -> DataFrame:
     )
 
 
-def peak_groups(clean_lines: DataFrame) -> DataFrame:
+def peak_groups(rollup: DataFrame) -> DataFrame:
     """Best month, month-outlet and month-category by revenue, ties kept.
 
     The three groupings are one GROUPING SETS aggregate (one pass over the
-    lines, one shuffle); each grouping's maximum is found over its few group
+    monthly rollup, one shuffle); each grouping's maximum is found over its few group
     rows, whose number is bounded by months times outlets or categories.
     """
-    sets = clean_lines.groupingSets(
+    sets = rollup.groupingSets(
         [["date_block_num"], ["date_block_num", "shop_name"], ["date_block_num", "item_category_name"]],
         "date_block_num",
         "shop_name",
@@ -212,15 +222,14 @@ def sales_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales with each negative price replaced by its peers' mean valid price."""
-    sales = read_table(spark, data_dir, "daily_sales")
-    return repair_from_peers(sales, "item_price", MONTH_KEYS, flag="repaired").select(
-        *SALES_COLUMNS, "repaired"
-    )
+    sales = read_table(spark, data_dir, "daily_sales", nan_as_null=False)
+    repaired = repair_from_peers(sales, "item_price", MONTH_KEYS, flag="repaired")
+    return nan_to_null(repaired.select(*SALES_COLUMNS, "repaired"))
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasting job's cleaned, denormalised sales lines with revenue."""
-    return cleaned_lines(RetailTables.load(spark, data_dir))
+    return cleaned_lines(RetailTables.load(spark, data_dir, nan_as_null=False))
 
 
 def shop_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,32 +241,34 @@ def shop_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned units and revenue per observed month, outlet and item."""
-    return rollup_month_shop_item(cleaned_lines(RetailTables.load(spark, data_dir)))
+    return cleaned_rollup(RetailTables.load(spark, data_dir)).select(
+        "date_block_num", "shop_id", "item_id", "item_cnt_month", "revenue"
+    )
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned revenue and units per month."""
-    lines = cleaned_lines(RetailTables.load(spark, data_dir))
-    return lines.groupBy("date_block_num").agg(
-        F.sum("revenue").alias("revenue"), F.sum("item_cnt_day").alias("units")
+    rollup = cleaned_rollup(RetailTables.load(spark, data_dir))
+    return rollup.groupBy("date_block_num").agg(
+        F.sum("revenue").alias("revenue"), F.sum("item_cnt_month").alias("units")
     )
 
 
 def monthly_shop_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned revenue per month and outlet name (names group exactly as stored)."""
-    lines = cleaned_lines(RetailTables.load(spark, data_dir))
-    return lines.groupBy("date_block_num", "shop_name").agg(F.sum("revenue").alias("revenue"))
+    rollup = cleaned_rollup(RetailTables.load(spark, data_dir))
+    return rollup.groupBy("date_block_num", "shop_name").agg(F.sum("revenue").alias("revenue"))
 
 
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned revenue per month and category name."""
-    lines = cleaned_lines(RetailTables.load(spark, data_dir))
-    return lines.groupBy("date_block_num", "item_category_name").agg(F.sum("revenue").alias("revenue"))
+    rollup = cleaned_rollup(RetailTables.load(spark, data_dir))
+    return rollup.groupBy("date_block_num", "item_category_name").agg(F.sum("revenue").alias("revenue"))
 
 
 def peak_revenue_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best month, month-outlet and month-category by cleaned revenue, ties kept."""
-    return peak_groups(cleaned_lines(RetailTables.load(spark, data_dir)))
+    return peak_groups(cleaned_rollup(RetailTables.load(spark, data_dir)))
 
 
 def pivot_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,6 +276,24 @@ def pivot_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_panel(read_table(spark, data_dir, "daily_sales"))
 
 
+def sales_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct line of the feed once, with the number of times it was delivered.
+
+    Lines are compared on all their columns, a missing price equal to another.
+    """
+    return read_table(spark, data_dir, "daily_sales").groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def request_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast requests with the attributes of their item, category and outlet.
+
+    Requests whose item, category or outlet is unknown drop out.
+    """
+    t = RetailTables.load(spark, data_dir)
+    requests = read_table(spark, data_dir, "forecast_requests").select("ID", "shop_id", "item_id")
+    return denormalize(requests, t.products, t.categories, t.outlets)
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 _STAR_JOIN_CTE = """
@@ -378,3 +407,16 @@ PIVOT_PANEL_SQL = (
     )
     + " FROM daily_sales GROUP BY shop_id, item_id"
 )
+
+SALES_WITHOUT_REPEATS_SQL = """
+SELECT date, date_block_num, shop_id, item_id, item_price, item_cnt_day, loaded_at, COUNT(*) AS copies
+FROM daily_sales GROUP BY ALL
+"""
+
+REQUEST_STAR_JOIN_SQL = """
+SELECT r.ID, r.shop_id, r.item_id, p.item_name, p.item_category_id, c.item_category_name, o.shop_name
+FROM forecast_requests r
+JOIN products p ON r.item_id = p.item_id
+JOIN product_categories c ON p.item_category_id = c.item_category_id
+JOIN outlets o ON r.shop_id = o.shop_id
+"""

@@ -29,8 +29,15 @@ def test_flagship_pushes_filters_and_broadcasts_dimensions(spark, small_dir):
 
 def test_price_repair_does_not_shuffle_the_feed(spark, small_dir):
     plan = _plan(retail.clean_sales(spark, small_dir))
-    assert "BroadcastHashJoin LeftSemi" in plan or "LeftSemi" in plan.replace("BroadcastHashJoin", "")
-    assert "SortMergeJoin LeftSemi" not in plan
+    semi_joins = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi_joins and all("BroadcastHashJoin" in line for line in semi_joins)
+    assert "GreaterThan(item_price,0.0)" in plan
+
+
+def test_monthly_rollup_scans_and_shuffles_the_feed_once(spark, small_dir):
+    plan = _plan(retail.monthly_rollup(spark, small_dir))
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "daily_sales" in line]) == 1
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 @pytest.mark.parametrize(

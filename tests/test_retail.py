@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from tabforge.plans import demand_reports as reports
+from tabforge.plans import demand_reports_sql as reports_sql
 from tabforge.plans import retail
 from tests.oracle import assert_matches_sql
 
@@ -18,6 +20,11 @@ CASES = [
     (retail.monthly_category_revenue, retail.MONTHLY_CATEGORY_REVENUE_SQL),
     (retail.peak_revenue_groups, retail.PEAK_REVENUE_GROUPS_SQL),
     (retail.pivot_panel, retail.PIVOT_PANEL_SQL),
+    (retail.sales_without_repeats, retail.SALES_WITHOUT_REPEATS_SQL),
+    (retail.request_star_join, retail.REQUEST_STAR_JOIN_SQL),
+    (reports.cleaning_audit, reports_sql.CLEANING_AUDIT_SQL),
+    (reports.forecast_revenue_outlook, reports_sql.FORECAST_REVENUE_OUTLOOK_SQL),
+    (reports.outlet_item_seasonality, reports_sql.OUTLET_ITEM_SEASONALITY_SQL),
 ]
 
 
@@ -49,3 +56,19 @@ def test_outlet_key_merges_temporary_and_blank_variants(spark):
     df = spark.createDataFrame([(n,) for n in names], "n string")
     keys = [r[0] for r in df.select(dm.outlet_name_key(F.col("n"))).collect()]
     assert keys[0] == keys[1] and keys[2] == keys[3] and keys[0] != keys[2]
+
+
+def test_repaired_lines_meet_the_limits_with_their_new_price(spark):
+    from tabforge.plans.cleaning_steps import CLEANED, JOINED, month_item_totals
+
+    lines = spark.createDataFrame(
+        [
+            (1, 1, 0, 10.0, 2.0), (1, 1, 0, 20.0, -1.0), (1, 1, 0, -1.0, 3.0),  # repaired to 15
+            (1, 2, 0, 200000.0, 1.0), (1, 2, 0, -1.0, 1.0),  # the new price is over the limit
+            (1, 3, 0, -1.0, 1.0), (1, 3, 0, None, 1.0),  # no valid price at all
+        ],
+        "shop_id long, item_id long, date_block_num int, item_price double, item_cnt_day double",
+    )
+    rows = {r.item_id: r for r in month_item_totals(lines, [JOINED, CLEANED]).collect()}
+    assert [tuple(map(float, rows[i].quantity_trimmed)) for i in (1, 2, 3)] == [(3, 5, 65), (0, 0, 0), (0, 0, 0)]
+    assert [tuple(map(float, rows[i].joined)) for i in (1, 2, 3)] == [(3, 4, -3), (2, 2, 199999), (2, 2, -1)]
