@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from tabforge.functions.forecast import round_half_even
 
 
-def mean_squared_error(df: DataFrame, prediction: str, label: str) -> float | None:
-    return df.agg(F.avg(F.pow(F.col(prediction) - F.col(label), 2)).alias("m")).first()["m"]
-
-
 def accuracy_report(df: DataFrame, probability: str, label: str) -> DataFrame:
     """rows, correct (rounded probability equals label), accuracy, and the
     mean squared error of the probability."""

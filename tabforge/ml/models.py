@@ -62,7 +62,7 @@ def fit_logistic(train: DataFrame, max_iter: int = 20, label: str = "label"):
 
 
 def fit_network(train: DataFrame, hidden: Sequence[int] = (122, 32, 2), max_iter: int = 100,
-                step: float = 0.01, block: int = 8, seed: int = 7, label: str = "label"):
+                step: float = 0.01, seed: int = 7, label: str = "label"):
     """Multilayer perceptron with sigmoid hidden layers and a two-way softmax
     output (the same function as one sigmoid unit), on standardised inputs."""
     data = with_vector(train).select("vec", F.col(label).cast("double").alias(label)).persist(
@@ -75,7 +75,7 @@ def fit_network(train: DataFrame, hidden: Sequence[int] = (122, 32, 2), max_iter
                 StandardScaler(inputCol="vec", outputCol="scaled", withMean=True, withStd=True),
                 MultilayerPerceptronClassifier(
                     featuresCol="scaled", labelCol=label, layers=[width, *hidden, 2], maxIter=max_iter,
-                    stepSize=step, blockSize=block, seed=seed, solver="l-bfgs",
+                    stepSize=step, seed=seed, solver="l-bfgs",
                 ),
             ]
         )
@@ -93,18 +93,25 @@ def positive_probability(model, df: DataFrame) -> DataFrame:
 def fit_trees(train: DataFrame, features: Sequence[str], label: str, preset: TreePreset = TreePreset()):
     """Gradient-boosted regression trees of ``label`` on ``features``.
 
+    Rows with equal features always share a leaf, so they are replaced by one row
+    with their mean label and their number as its weight: the squared error of
+    every split changes by the same constant, and the trees stay the same.
+
     The training rows are persisted for the iterations; Spark checkpoints
     the boosting state every 10 iterations into the session's checkpoint
     folder, so a lost executor costs at most ten trees of recomputation.
     """
-    assembler = VectorAssembler(inputCols=list(features), outputCol="vec", handleInvalid="error")
-    data = assembler.transform(train).select("vec", F.col(label).cast("double").alias("__y")).persist(
-        StorageLevel.MEMORY_AND_DISK
+    assembler = VectorAssembler(inputCols=list(features), outputCol="vec", handleInvalid="keep")
+    distinct = train.groupBy(*features).agg(
+        F.avg(F.col(label).cast("double")).alias("__y"), F.count(F.lit(1)).cast("double").alias("__rows")
     )
+    data = assembler.transform(distinct).select("vec", "__y", "__rows").persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        rows = data.agg(F.sum("__rows")).first()[0]
         gbt = GBTRegressor(
             featuresCol="vec", labelCol="__y", maxIter=preset.trees, maxDepth=preset.depth,
-            stepSize=preset.learning_rate, maxBins=preset.bins, minInstancesPerNode=preset.min_rows_per_leaf,
+            stepSize=preset.learning_rate, maxBins=preset.bins, weightCol="__rows",
+            minWeightFractionPerNode=min(preset.min_rows_per_leaf / rows, 0.499),
             featureSubsetStrategy=preset.feature_fraction, subsamplingRate=1.0, seed=preset.seed,
             checkpointInterval=10, lossType="squared",
         )
@@ -119,15 +126,16 @@ def tree_predict(assembler, model, df: DataFrame, out: str = "prediction") -> Da
     return scored.withColumnRenamed("prediction", out) if out != "prediction" else scored
 
 
-def fit_pooled_linear(train: DataFrame, inputs: str = "train_x", label: str = "train_y"):
-    """One least-squares autoregression over all series: ``label`` on the
-    values of the ``inputs`` window, with an intercept, solved exactly from
-    the distributed normal equations."""
-    data = train.select(array_to_vector(F.col(inputs)).alias("vec"), F.col(label).alias("__y")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+def fit_pooled_linear(train: DataFrame, inputs: str = "train_x", label: str = "train_y", weight: str | None = None):
+    """One least-squares regression over all rows: ``label`` on the values of
+    the ``inputs`` array, with an intercept, solved exactly from the distributed
+    normal equations. ``weight`` optionally names how many rows each one stands for."""
+    rows = F.lit(1.0) if weight is None else F.col(weight).cast("double")
+    data = train.select(
+        array_to_vector(F.col(inputs)).alias("vec"), F.col(label).alias("__y"), rows.alias("__rows")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lr = LinearRegression(featuresCol="vec", labelCol="__y", regParam=0.0, solver="auto", fitIntercept=True,
+        lr = LinearRegression(featuresCol="vec", labelCol="__y", weightCol="__rows", regParam=0.0, solver="auto", fitIntercept=True,
                               standardization=False)
         return lr.fit(data)
     finally:

@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from tabforge.operators.sizing import broadcast_if_small
 
 
-def _finite(x) -> bool:
-    return x is not None and not (isinstance(x, float) and (math.isnan(x) or math.isinf(x)))
-
-
 def bin_index(value: Column, lo: Column, hi: Column, bins: Column | int) -> Column:
     """Left-closed equal-width bin of ``value`` over [lo, hi], the last bin
     also holding ``hi``; a zero-width range puts everything in bin 0.
@@ -128,36 +124,41 @@ def faceted_histogram(df: DataFrame, value: str, facet_labels: Sequence[Column],
 def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points across the observed range.
 
-    Bandwidth is Scott's rule, h = s * n^(-1/5) with the sample standard
-    deviation. Values are first counted per distinct value, then each
-    distinct value contributes to every grid point; the sums run in one
-    aggregate keyed by grid point. No rows when h is 0 or undefined.
+    No rows when there are fewer than two values or all are equal.
     """
-    x = F.col(column).cast("double")
-    values = df.select(x.alias("v")).where(F.col("v").isNotNull())
-    stats = values.agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi")
-    ).first()
-    spark = df.sparkSession
-    empty = spark.createDataFrame([], "k int, x double, density double")
-    n, s = stats["n"], stats["s"]
-    if not n or not _finite(s):
-        return empty
-    h = float(s) * float(n) ** (-0.2)
-    if h <= 0:
-        return empty
-    lo, hi = float(stats["lo"]), float(stats["hi"])
-    step = (hi - lo) / (points - 1)
-    norm = n * h * math.sqrt(2.0 * math.pi)
-    distinct = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    grid = distinct.select("v", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
-    xk = F.lit(lo) + F.col("k") * F.lit(step)
-    z = (xk - F.col("v")) / F.lit(h)
+    return faceted_density(df, column, [F.lit("all")], points).drop("facet")
+
+
+def faceted_density(df: DataFrame, value: str, facet_labels: Sequence[Column], points: int = 200) -> DataFrame:
+    """Gaussian kernel density of ``value`` per facet, each over its own range.
+
+    ``facet_labels`` are string expressions; every row counts once per label
+    that is non-NULL. Bandwidth is Scott's rule, h = s * n^(-1/5) with the
+    sample standard deviation. Equal values are counted first, so each distinct
+    value of a facet meets the grid once, and the sums are combined before they
+    are shuffled. A facet with fewer than two values, or one value repeated, has
+    no rows.
+    """
+    rows = df.where(F.col(value).isNotNull()).select(
+        F.col(value).cast("double").alias("v"), F.explode(F.array(*facet_labels)).alias("facet")
+    ).where(F.col("facet").isNotNull())
+    stats = (
+        rows.groupBy("facet")
+        .agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+        .where(F.col("lo") < F.col("hi"))
+        .select("facet", "n", "lo", "hi", (F.col("s") * F.pow(F.col("n"), F.lit(-0.2))).alias("h"))
+    )
+    x = F.col("lo") + F.col("k") * (F.col("hi") - F.col("lo")) / F.lit(points - 1)
+    z = (F.col("x") - F.col("v")) / F.col("h")
     return (
-        grid.groupBy("k")
-        .agg(F.sum(F.col("c") * F.exp(-0.5 * z * z)).alias("mass"))
-        .select(F.col("k").cast("int").alias("k"), (F.lit(lo) + F.col("k") * F.lit(step)).alias("x"),
-                (F.col("mass") / F.lit(norm)).alias("density"))
+        rows.groupBy("facet", "v")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .join(broadcast_if_small(stats), "facet")
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
+        .withColumn("x", x)
+        .groupBy("facet", "k", "x", "n", "h")
+        .agg(F.sum(F.col("copies") * F.exp(-0.5 * z * z)).alias("mass"))
+        .select("facet", "k", "x", (F.col("mass") / (F.col("n") * F.col("h") * math.sqrt(2.0 * math.pi))).alias("density"))
     )
 
 

@@ -8,6 +8,8 @@ one join with the requests; never-sold pairs and empty months are zero.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from tabforge import storage
 from tabforge.functions.cleaning import clip
 from tabforge.ml import models
 from tabforge.ml.networks import LstmWeights, lstm_scorer
-from tabforge.plans.inspection import restricted_rollup
-from tabforge.plans.retail import MONTHS, monthly_panel
+from tabforge.operators.joins import restrict_to_domain
+from tabforge.operators.sizing import broadcast_if_small
+from tabforge.plans.retail import MONTHS, RetailTables, cleaned_rollup, monthly_panel
 from tabforge.sources.csv_io import write_csv
 from tabforge.sources.tables import read_table
 
@@ -30,13 +33,16 @@ def request_history(sales: DataFrame, requests: DataFrame, months: int = MONTHS)
     panel = monthly_panel(sales.select("shop_id", "item_id", "date_block_num", "item_cnt_day"), months)
     joined = requests.select("ID", "shop_id", "item_id").join(panel, ["shop_id", "item_id"], "left")
     history = F.array(*[F.coalesce(F.col(f"m{k}"), F.lit(0.0)) for k in range(months)])
-    out = joined.select("ID", "shop_id", "item_id", history.alias("history"))
-    return out.select(
-        "*",
-        F.slice("history", 1, months - 1).alias("train_x"),
-        F.element_at("history", months).alias("train_y"),
-        F.slice("history", 2, months - 1).alias("next_x"),
-    )
+    return with_windows(joined.select("ID", "shop_id", "item_id", history.alias("history")), months)
+
+
+def with_windows(panel: DataFrame, months: int) -> DataFrame:
+    """Training window, label and forecast window from the first ``months`` months of ``history``."""
+    return panel.withColumns({
+        "train_x": F.slice("history", 1, months - 1),
+        "train_y": F.element_at("history", months),
+        "next_x": F.slice("history", 2, months - 1),
+    })
 
 
 def carry_forward_error(panel: DataFrame) -> DataFrame:
@@ -73,19 +79,26 @@ def naive_forecast_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     return carry_forward_error(_panel(spark, data_dir))
 
 
-def fit_demand_trees(spark: SparkSession, data_dir: str, preset: models.TreePreset = models.TreePreset(),
-                     features: tuple[str, ...] = tuple(TREE_FEATURES)):
-    """Boosted trees on the restricted monthly totals; returns (rows, assembler, model)."""
-    _, _, rows = restricted_rollup(spark, data_dir)
-    rows = rows.select("date_block_num", "shop_id", "item_id", F.col("item_cnt_month").alias("label"))
-    assembler, model = models.fit_trees(rows, features, "label", preset)
+def demand_rows(t: RetailTables, requests: DataFrame, months: int = MONTHS) -> DataFrame:
+    """Cleaned monthly totals of the first ``months`` months as training rows, for
+    outlets and items that are requested (each tested alone)."""
+    known = replace(t, sales=t.sales.where(F.col("date_block_num") < months))
+    return restrict_to_domain(cleaned_rollup(known), requests, ["shop_id", "item_id"]).select(
+        "date_block_num", "shop_id", "item_id", "item_category_id", F.col("item_cnt_month").alias("label")
+    )
+
+
+def _demand_trees(spark: SparkSession, data_dir: str):
+    """The training rows and the boosted trees fitted on them, which are saved."""
+    rows = demand_rows(RetailTables.load(spark, data_dir), read_table(spark, data_dir, "forecast_requests"))
+    assembler, model = models.fit_trees(rows, TREE_FEATURES, "label")
     model.write().overwrite().save(storage.job_dir(spark, "demand_trees", "model"))
     return rows, assembler, model
 
 
 def demand_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted values of the boosted trees for their training rows."""
-    rows, assembler, model = fit_demand_trees(spark, data_dir)
+    rows, assembler, model = _demand_trees(spark, data_dir)
     return models.tree_predict(assembler, model, rows, "fitted").select(
         "date_block_num", "shop_id", "item_id", "label", "fitted"
     )
@@ -93,7 +106,7 @@ def demand_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Boosted-tree forecast of next-month units for every request; writes the submission."""
-    _, assembler, model = fit_demand_trees(spark, data_dir)
+    _, assembler, model = _demand_trees(spark, data_dir)
     requests = read_table(spark, data_dir, "forecast_requests")
     result = models.tree_predict(assembler, model, requests, "item_cnt_month").select("ID", "item_cnt_month")
     write_submission(result, f"{out_dir or storage.job_dir(spark, 'tree_demand_forecast')}/submission", data_dir)
@@ -101,7 +114,8 @@ def tree_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def fit_sequence_model(spark: SparkSession, data_dir: str):
-    panel = _panel(spark, data_dir)
+    """The requests' histories, written once, and the pooled model fitted on them."""
+    panel = storage.cut_lineage(_panel(spark, data_dir), "request_history")
     model = models.fit_pooled_linear(panel, "train_x", "train_y")
     model.write().overwrite().save(storage.job_dir(spark, "sequence_model", "model"))
     return panel, model
@@ -118,14 +132,38 @@ def sequence_forecast_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pooled sequence forecast from months 1..33, clipped to [0, 20]; writes the submission."""
     panel, model = fit_sequence_model(spark, data_dir)
-    lo, hi = FORECAST_BOUNDS
     result = models.linear_predict(model, panel, "next_x", "raw").select(
-        "ID", clip("raw", lo, hi).alias("item_cnt_month")
+        "ID", clip("raw", *FORECAST_BOUNDS).alias("item_cnt_month")
     )
     write_submission(result, f"{out_dir or storage.job_dir(spark, 'sequence_demand_forecast')}/submission", data_dir)
     return result
 
 
+def demand_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Three forecasts of the last known month beside what was sold in it.
+
+    Both models are fitted as for the next month, but on the months before the
+    last one. Each forecaster's mean squared error is written below ``out_dir``.
+    """
+    known = MONTHS - 1
+    requests = read_table(spark, data_dir, "forecast_requests")
+    panel = storage.cut_lineage(with_windows(_panel(spark, data_dir), known), "backtest_history")
+    sequence = models.fit_pooled_linear(panel, "train_x", "train_y")
+    trees = models.fit_trees(demand_rows(RetailTables.load(spark, data_dir), requests, known), TREE_FEATURES, "label")
+    scored = models.tree_predict(*trees, models.linear_predict(sequence, panel, "next_x", "sequence"), "tree")
+    actual, carried = F.col("history")[known], F.col("history")[known - 1]
+    forecasts = {"carry_forward": carried, "tree": F.col("tree"), "sequence": F.col("sequence")}
+    result = storage.cut_lineage(
+        scored.select("ID", *[clip(c, *FORECAST_BOUNDS).alias(n) for n, c in {"actual": actual, **forecasts}.items()]),
+        "demand_backtest",
+    )
+    errors = result.agg(*[F.avg(F.pow(F.col(name) - F.col("actual"), 2)).alias(name) for name in forecasts])
+    errors.write.mode("overwrite").parquet(
+        f"{out_dir or storage.job_dir(spark, 'demand_backtest')}/mean_squared_error"
+    )
+    return result
+
+
 def lstm_scores(panel: DataFrame, weights: LstmWeights, window: str = "next_x") -> DataFrame:
     """Recurrent-network output for each request's window, clipped forecast alongside."""
     lo, hi = FORECAST_BOUNDS
@@ -167,8 +205,6 @@ NAIVE_FORECAST_MSE_SQL = (
 def cold_start(sales: DataFrame, requests: DataFrame, products: DataFrame) -> DataFrame:
     """Requests whose item never sold, with its category and that category's
     mean units per sold (outlet, item) pair in the feed's last month."""
-    from tabforge.operators.sizing import broadcast_if_small
-
     sold_items = sales.select("item_id").distinct()
     new = requests.select("ID", "shop_id", "item_id").join(sold_items, "item_id", "left_anti")
     last = sales.agg(F.max("date_block_num").alias("m")).first()["m"]

@@ -9,7 +9,7 @@ values. ``approx_median_impute`` uses a bounded-memory sketch instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from tabforge.functions.encoding import indicator_columns, map_values
 from tabforge.operators import distributions as dist
 from tabforge.operators import profile as prof
 from tabforge.operators.joins import union_by_name
+from tabforge.operators.sizing import broadcast_if_small
 from tabforge.sources.tables import PASSENGERS_TRAIN, read_table
 
 GROUP_KEYS = ["Pclass", "SibSp", "Parch", "Embarked", "Sex"]
@@ -80,29 +81,38 @@ def validate(stacked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def group_medians(df: DataFrame, value: str, keys: Sequence[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
-    """Median of ``value`` per group of ``keys``, over rows with every key present."""
-    present = df.where(F.col(value).isNotNull())
-    for k in keys:
-        present = present.where(F.col(k).isNotNull())
-    agg = F.median(value) if exact else F.percentile_approx(value, 0.5, accuracy)
-    return present.groupBy(*keys).agg(agg.cast("double").alias("__group_median"))
+def group_aggregates(df: DataFrame, value: str, keys: Sequence[str],
+                     aggregates: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    """Named aggregates of the present ``value`` per group, over rows with every key present."""
+    present = df.dropna(subset=[value, *keys])
+    return present.groupBy(*keys).agg(*[f(value).cast("double").alias(name) for name, f in aggregates.items()])
 
 
-def impute_by_group(df: DataFrame, value: str, keys: Sequence[str], exact: bool = True,
-                    fitted_on: DataFrame | None = None) -> DataFrame:
-    """Fill NULL ``value`` with its group's median; adds boolean ``imputed``.
+def impute_by_aggregates(df: DataFrame, value: str, keys: Sequence[str],
+                         aggregates: Mapping[str, Callable[[str], Column]],
+                         fitted_on: DataFrame | None = None) -> DataFrame:
+    """Add one column per named aggregate: ``value``, its NULLs filled with that
+    aggregate of their ``keys`` group.
 
-    Rows with a NULL key or an empty group stay NULL. Medians are fitted on
-    ``fitted_on`` (default ``df``). The medians table has one row per group,
-    so the join back is broadcast by adaptive execution.
+    An aggregate is any function from a column name to an aggregate expression,
+    such as ``F.mean``. Rows with a NULL key or an empty group stay NULL. Groups
+    are fitted on ``fitted_on`` (default ``df``) and form a small table, so the
+    rows themselves stay in place.
     """
-    medians = group_medians(fitted_on if fitted_on is not None else df, value, keys, exact)
-    joined = df.join(medians, list(keys), "left")
-    filled = F.coalesce(F.col(value), F.col("__group_median"))
-    return joined.select(
-        *[filled.alias(value) if c == value else F.col(c) for c in df.columns],
-        (F.col(value).isNull() & F.col("__group_median").isNotNull()).alias("imputed"),
+    fitted = {f"__{name}": f for name, f in aggregates.items()}
+    groups = group_aggregates(fitted_on if fitted_on is not None else df, value, keys, fitted)
+    joined = df.join(broadcast_if_small(groups), list(keys), "left")
+    return joined.select(*df.columns, *[F.coalesce(value, f"__{name}").alias(name) for name in aggregates])
+
+
+def impute_by_group(df: DataFrame, value: str, keys: Sequence[str], exact: bool = True,
+                    accuracy: int = 10000) -> DataFrame:
+    """Fill NULL ``value`` with its group's median; adds boolean ``imputed``."""
+    median = F.median if exact else lambda c: F.percentile_approx(c, 0.5, accuracy)
+    filled = impute_by_aggregates(df, value, keys, {"__filled": median})
+    return filled.select(
+        *[F.col("__filled").alias(value) if c == value else F.col(c) for c in df.columns],
+        (F.col(value).isNull() & F.col("__filled").isNotNull()).alias("imputed"),
     )
 
 
@@ -232,6 +242,13 @@ def impute_age_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute_by_group(stack(train, test), "Age", GROUP_KEYS).select("PassengerId", "Age", "imputed")
 
 
+def impute_by_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing ages filled with the mean, lowest and highest age of their group."""
+    train, test = load(spark, data_dir)
+    aggregates = {"age_mean": F.mean, "age_min": F.min, "age_max": F.max}
+    return impute_by_aggregates(stack(train, test), "Age", GROUP_KEYS, aggregates).select("PassengerId", *aggregates)
+
+
 def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group-median age imputation with sketch medians (rank error 1/10000)."""
     train, test = load(spark, data_dir)
@@ -334,16 +351,24 @@ def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.unionByName(imputed)
 
 
+def outcome_facets() -> list[Column]:
+    """Facet names of a passenger: its outcome, alone and with its class or sex."""
+    outcome = F.concat(F.lit("Survived="), F.col("Survived").cast("string"))
+    return [
+        outcome,
+        F.concat(F.lit("Pclass="), F.col("Pclass").cast("string"), F.lit(","), outcome),
+        F.concat(F.lit("Sex="), F.col("Sex"), F.lit(","), outcome),
+    ]
+
+
 def faceted_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Twenty-bin age histograms per outcome, and per outcome by class and by sex."""
-    train = read_table(spark, data_dir, "passengers_train")
-    s = F.col("Survived").cast("string")
-    labels = [
-        F.concat(F.lit("Survived="), s),
-        F.concat(F.lit("Pclass="), F.col("Pclass").cast("string"), F.lit(",Survived="), s),
-        F.concat(F.lit("Sex="), F.col("Sex"), F.lit(",Survived="), s),
-    ]
-    return dist.faceted_histogram(train, "Age", labels, bins)
+    return dist.faceted_histogram(read_table(spark, data_dir, "passengers_train"), "Age", outcome_facets(), bins)
+
+
+def age_density_by_facet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density curves of age per outcome, and per outcome by class and by sex."""
+    return dist.faceted_density(read_table(spark, data_dir, "passengers_train"), "Age", outcome_facets())
 
 
 def age_kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -528,3 +553,31 @@ def _pairwise_sql() -> str:
 
 
 PAIRWISE_DENSITY_SQL = _pairwise_sql()
+
+IMPUTE_BY_AGGREGATE_SQL = (
+    "WITH"
+    + _STACK
+    + """,
+groups AS (
+  SELECT Pclass, SibSp, Parch, Embarked, Sex, AVG(Age) AS a, MIN(Age) AS lo, MAX(Age) AS hi FROM stacked GROUP BY ALL
+)
+SELECT s.PassengerId, COALESCE(s.Age, g.a) AS age_mean, COALESCE(s.Age, g.lo) AS age_min,
+       COALESCE(s.Age, g.hi) AS age_max
+FROM stacked s LEFT JOIN groups g USING (Pclass, SibSp, Parch, Embarked, Sex)
+"""
+)
+
+AGE_DENSITY_BY_FACET_SQL = """
+WITH v AS (
+  SELECT 'Survived=' || Survived AS facet, Age FROM passengers_train
+  UNION ALL SELECT 'Pclass=' || Pclass || ',Survived=' || Survived, Age FROM passengers_train
+  UNION ALL SELECT 'Sex=' || Sex || ',Survived=' || Survived, Age FROM passengers_train
+),
+s AS (
+  SELECT facet, COUNT(*) AS n, MIN(Age) AS lo, MAX(Age) AS hi, stddev_samp(Age) * power(COUNT(*), -0.2) AS h
+  FROM v WHERE Age IS NOT NULL AND facet IS NOT NULL GROUP BY facet HAVING MIN(Age) < MAX(Age)
+),
+g AS (SELECT s.*, CAST(k AS INT) AS k, lo + k * (hi - lo) / 199 AS x FROM s CROSS JOIN range(200) r(k))
+SELECT g.facet, g.k, g.x, SUM(exp(-power((g.x - v.Age) / g.h, 2) / 2)) / (g.n * g.h * sqrt(2 * pi())) AS density
+FROM g JOIN v ON v.facet = g.facet AND v.Age IS NOT NULL GROUP BY g.facet, g.k, g.x, g.n, g.h
+"""

@@ -16,26 +16,45 @@ from tabforge import storage
 from tabforge.functions.forecast import round_half_even
 from tabforge.ml import models
 from tabforge.ml.metrics import accuracy_report, agreement
-from tabforge.plans.passengers import assembled_features
+from tabforge.operators.joins import union_by_name
+from tabforge.plans.passengers import assembled_features, one_hot_passengers
 from tabforge.sources.csv_io import write_csv
 from tabforge.sources.tables import read_table
 
-WIDTH = 6
+NOT_FEATURES = ("PassengerId", "Survived", "is_train")
+FOLDS = 5
 
 
-def _split(spark: SparkSession, data_dir: str):
-    feats = assembled_features(spark, data_dir)
+def prepared_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The imputed, banded and one-hot passenger table as one feature array per
+    passenger, shaped like the raw classifier features."""
+    table = one_hot_passengers(spark, data_dir)
+    features = F.array(*[F.col(c).cast("double") for c in table.columns if c not in NOT_FEATURES])
+    return table.select(
+        "PassengerId", "is_train", features.alias("features"), F.col("Survived").cast("double").alias("label")
+    )
+
+
+def filled(rows: DataFrame, fitted_on: DataFrame) -> DataFrame:
+    """Gaps in the feature array take the feature's mean over ``fitted_on``."""
+    width = fitted_on.agg(F.max(F.size("features"))).first()[0] or 0
+    return models.fill_feature_gaps(rows, models.feature_means(fitted_on, width)) if width else rows
+
+
+def _split(spark: SparkSession, data_dir: str, features=assembled_features):
+    """Labelled and unlabelled feature rows, written once and read back."""
+    feats = storage.cut_lineage(features(spark, data_dir), "survival_features")
     train = feats.where(F.col("is_train") & F.col("label").isNotNull())
-    test = feats.where(~F.col("is_train"))
-    means = models.feature_means(train, WIDTH)
-    return models.fill_feature_gaps(train, means), models.fill_feature_gaps(test, means)
+    rows = filled(feats, train)
+    return rows.where(F.col("is_train") & F.col("label").isNotNull()), rows.where(~F.col("is_train"))
 
 
-def fit_classifier(spark: SparkSession, data_dir: str, max_iter: int = 20):
+def fit_classifier(spark: SparkSession, data_dir: str, max_iter: int = 20, features=assembled_features,
+                   name: str = "survival_classifier"):
     """Fitted logistic model and the filled training and test feature rows."""
-    train, test = _split(spark, data_dir)
+    train, test = _split(spark, data_dir, features)
     model = models.fit_logistic(train, max_iter=max_iter)
-    model.write().overwrite().save(storage.job_dir(spark, "survival_classifier", "model"))
+    model.write().overwrite().save(storage.job_dir(spark, name, "model"))
     return model, train, test
 
 
@@ -81,6 +100,66 @@ def passenger_survival_job(spark: SparkSession, data_dir: str, out_dir: str | No
     return submission
 
 
+def prepared_survival_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit on the prepared feature table, score the unlabelled passengers and write
+    the submission and the training accuracy."""
+    name = "prepared_survival_job"
+    base = out_dir or storage.job_dir(spark, name)
+    model, train, test = fit_classifier(spark, data_dir, features=prepared_features, name=name)
+    accuracy_report(scored(model, train), "probability", "label").write.mode("overwrite").parquet(
+        f"{base}/training_accuracy"
+    )
+    result = scored(model, test).select("PassengerId", "probability", "Survived")
+    write_csv(result.select("PassengerId", "Survived"), f"{base}/submission", inputs=(data_dir,))
+    return result
+
+
+def out_of_fold(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """``rows`` with the ``probability`` given by a model fitted on the other folds.
+
+    The fold is PassengerId modulo ``folds``. A fold without any labelled row
+    outside it gets 0.5.
+    """
+    rows = rows.withColumn("fold", F.pmod("PassengerId", F.lit(folds)).cast("int"))
+    parts = []
+    for k in range(folds):
+        others, own = rows.where(F.col("fold") != k), rows.where(F.col("fold") == k)
+        if others.isEmpty():
+            part = own.withColumn("probability", F.lit(0.5))
+        else:
+            part = models.positive_probability(models.fit_logistic(filled(others, others)), filled(own, others))
+        parts.append(part.select("PassengerId", "fold", "label", "probability"))
+    return union_by_name(parts)
+
+
+def survival_cross_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every labelled passenger's probability from models that never saw it, with raw
+    and with prepared features; the accuracy per feature set and fold (NULL: all
+    folds) is written below ``out_dir``."""
+    scores = {}
+    for name, features in {"raw": assembled_features, "prepared": prepared_features}.items():
+        rows = storage.cut_lineage(features(spark, data_dir).where("is_train"), f"{name}_features")
+        scores[name] = out_of_fold(rows)
+    result = storage.cut_lineage(
+        scores["raw"]
+        .withColumnRenamed("probability", "raw_probability")
+        .join(scores["prepared"].select("PassengerId", F.col("probability").alias("prepared_probability")), "PassengerId")
+        .select("PassengerId", "fold", F.col("label").cast("int").alias("Survived"), "raw_probability",
+                "prepared_probability"),
+        "survival_cross_validation",
+    )
+    hits = result.select("fold", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("features"),
+                 (round_half_even(F.col(f"{name}_probability")) == F.col("Survived")).cast("int").alias("hit"))
+        for name in scores
+    ])))
+    report = hits.groupingSets([["features", "fold"], ["features"]], "features", "fold").agg(
+        F.avg("hit").alias("accuracy")
+    )
+    report.write.mode("overwrite").parquet(f"{out_dir or storage.job_dir(spark, 'survival_cross_validation')}/accuracy")
+    return result
+
+
 def survival_network_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layered network 6-122-32-2 with a two-way output, scored on unlabelled passengers."""
     train, test = _split(spark, data_dir)

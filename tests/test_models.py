@@ -164,3 +164,71 @@ def test_request_reports_match_reference_sql(spark, odd_dir, small_dir, job, sql
 
     for d in (odd_dir, small_dir):
         assert_matches_sql(job(spark, d), d, sql, rel=1e-9)
+
+
+def test_backtest_ignores_the_month_it_forecasts(spark, small_dir, odd_dir, scratch):
+    got = fc.demand_backtest(spark, small_dir, out_dir=scratch)
+    n = duck(small_dir).execute("SELECT COUNT(*) FROM forecast_requests").fetchone()[0]
+    assert got.count() == got.dropna().count() == n
+    rows = fc.demand_rows(fc.RetailTables.load(spark, odd_dir), spark.read.parquet(f"{odd_dir}/forecast_requests.parquet"), 33)
+    assert rows.agg(F.max("date_block_num")).first()[0] <= 32
+    errors = spark.read.parquet(f"{scratch}/mean_squared_error").first().asDict()
+    want = got.agg(F.avg(F.pow(F.col("tree") - F.col("actual"), 2))).first()[0]
+    assert math.isclose(errors["tree"], want) and set(errors) == {"carry_forward", "tree", "sequence"}
+
+
+def test_trees_use_the_category(spark):
+    rows = spark.createDataFrame(
+        [(s, i, i % 2, float(10 * (i % 2))) for s in range(10) for i in range(20)],
+        "shop_id long, item_id long, item_category_id long, label double",
+    )
+    trees = models.fit_trees(rows, ["shop_id", "item_category_id"], "label", models.TreePreset(trees=5))
+    requests = spark.createDataFrame([(3, 99, 1), (3, 98, 0)], "shop_id long, item_id long, item_category_id long")
+    got = {r["item_id"]: r["f"] for r in models.tree_predict(*trees, requests, "f").collect()}
+    assert got[99] > 9 and got[98] < 1
+
+
+def test_launch_sums_count_unsold_outlets(spark):
+    from tabforge.plans import launches
+
+    sales = spark.createDataFrame(
+        [(1, 1, 0, 9.0), (1, 2, 3, 50.0), (1, 2, 4, 1.0), (2, 3, 30, -1.0), (9, 4, 5, 2.0)],
+        "shop_id long, item_id long, date_block_num int, item_cnt_day double",
+    )
+    requests = spark.createDataFrame([(0, 1, 7), (1, 2, 7)], "ID long, shop_id long, item_id long")
+    products = spark.createDataFrame([(1, 5), (2, 5), (3, 5)], "item_id long, item_category_id long")
+    cells = launches.launch_cells(sales, requests, products)
+    got = {(r.held_out, r.category, r.shop_id): (r.launches, r.units, r.squares) for r in cells.collect()}
+    assert got == {
+        (False, 5, 1): (1, 20.0, 400.0), (False, 5, 2): (1, 0.0, 0.0),
+        (False, -1, 1): (1, 0.0, 0.0), (False, -1, 2): (1, 0.0, 0.0),
+        (True, 5, 1): (1, 0.0, 0.0), (True, 5, 2): (1, 0.0, 0.0),
+    }
+
+
+def test_launch_model_beats_the_mean(spark, small_dir, odd_dir, scratch):
+    from tabforge.plans import launches
+    from tabforge.sources.tables import read_table
+
+    tables = [read_table(spark, small_dir, t) for t in ("daily_sales", "forecast_requests", "products")]
+    cells = launches.launch_cells(*tables)
+    error = launches.launch_error(launches.fit_launches(cells), cells).first()
+    assert error["model_mse"] <= error["mean_mse"] + 1e-9
+    got = launches.cold_start_forecast(spark, odd_dir, out_dir=scratch).collect()
+    assert {r["ID"] for r in got} == {r["ID"] for r in fc.cold_start_requests(spark, odd_dir).collect()}
+    assert all(0 <= r["item_cnt_month"] <= 20 for r in got)
+    assert spark.read.parquet(f"{scratch}/held_out_error").count() == 1
+
+
+def test_prepared_features_predict_survival(spark, odd_dir, scratch):
+    got = sv.prepared_survival_job(spark, odd_dir, out_dir=f"{scratch}/job").collect()
+    n_test = duck(odd_dir).execute("SELECT COUNT(*) FROM passengers_test").fetchone()[0]
+    assert len(got) == n_test and all(0 <= r["probability"] <= 1 for r in got)
+    share = duck(odd_dir).execute("SELECT AVG(Survived) FROM passengers_train").fetchone()[0]
+    majority = max(share, 1 - share)
+    assert spark.read.parquet(f"{scratch}/job/training_accuracy").first()["accuracy"] > majority
+    folds = sv.survival_cross_validation(spark, odd_dir, out_dir=f"{scratch}/folds").collect()
+    assert all(r["fold"] == r["PassengerId"] % 5 for r in folds)
+    report = spark.read.parquet(f"{scratch}/folds/accuracy").collect()
+    overall = {r["features"]: r["accuracy"] for r in report if r["fold"] is None}
+    assert len(report) == 12 and min(overall.values()) > majority

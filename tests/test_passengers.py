@@ -24,6 +24,8 @@ CASES = [
     (ps.attach_baseline_predictions, ps.ATTACH_BASELINE_PREDICTIONS_SQL),
     (ps.prediction_agreement, ps.PREDICTION_AGREEMENT_SQL),
     (ps.pairwise_density, ps.PAIRWISE_DENSITY_SQL),
+    (ps.impute_by_aggregate, ps.IMPUTE_BY_AGGREGATE_SQL),
+    (ps.age_density_by_facet, ps.AGE_DENSITY_BY_FACET_SQL),
 ]
 
 
