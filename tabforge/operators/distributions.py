@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabforge.operators.quantiles import exact_quantiles
 from tabforge.operators.sizing import broadcast_if_small
 
 
@@ -61,13 +62,12 @@ def auto_histogram(df: DataFrame, column: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.min("v").alias("lo"),
         F.max("v").alias("hi"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.75))).alias("q"),
     ).first()
     spark = df.sparkSession
     if not stats["n"]:
         return spark.createDataFrame([], "bin int, bin_lo double, bin_hi double, n bigint")
     n, lo, hi = int(stats["n"]), float(stats["lo"]), float(stats["hi"])
-    bins = auto_bin_count(n, lo, hi, float(stats["q"][0]), float(stats["q"][1]))
+    bins = auto_bin_count(n, lo, hi, *exact_quantiles(values, ["v"], [0.25, 0.75])["v"])
     return fixed_histogram(values, "v", bins, lo, hi)
 
 
@@ -198,9 +198,7 @@ def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Quartiles (exact, interpolated), whiskers at the furthest values within
     1.5 IQR of the box, and the count of values beyond them, per column."""
     spark = df.sparkSession
-    qs = df.agg(
-        *[F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c) for c in columns]
-    ).first()
+    qs = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
     aggs = []
     fences = {}
     for c in columns:

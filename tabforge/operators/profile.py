@@ -2,7 +2,7 @@
 
 Each profile is a single aggregate over the table -- one pass, one small
 shuffle of partial results -- whose one wide row is then unpivoted into one
-row per column. No job runs per column.
+row per column. No job runs per column. Exact quartiles take a few passes more.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabforge.operators.quantiles import exact_quantiles
+
 NUMERIC_TYPES = (
     T.ByteType,
     T.ShortType,
@@ -38,18 +40,13 @@ def _unpivot_row(structs: list[Column]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def _numeric_summary(c: str, exact: bool, accuracy: int) -> list[Column]:
+def _numeric_summary(c: str, quartiles: Column) -> list[Column]:
     x = F.col(c).cast("double")
-    q = (
-        F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES]))
-        if exact
-        else F.percentile_approx(x, QUARTILES, accuracy)
-    )
     return [
         F.avg(x).alias(f"{c}__mean"),
         F.stddev_samp(x).alias(f"{c}__std"),
         F.min(x).alias(f"{c}__min"),
-        q.alias(f"{c}__q"),
+        quartiles.alias(f"{c}__q"),
         F.max(x).alias(f"{c}__max"),
     ]
 
@@ -63,15 +60,22 @@ def column_profile(
     """One row per column: type, row and value counts, and for numeric columns
     mean, sample standard deviation, min, quartiles and max.
 
-    Quartiles are exact and linearly interpolated (position p*(n-1)); the
-    exact aggregate keeps one counter per distinct value, so ``exact=False``
-    switches to a bounded-memory sketch for high-cardinality columns.
+    Quartiles are exact and linearly interpolated (position p*(n-1)), found
+    by a few passes before the summary; ``exact=False`` takes them from a sketch
+    in the same pass.
     """
+    numeric_columns = [f.name for f in df.schema.fields if is_numeric(f)]
+    found = exact_quantiles(df, numeric_columns, QUARTILES) if exact else {}
     aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
     for f in df.schema.fields:
         aggs.append(F.count(F.col(f.name)).alias(f"{f.name}__nn"))
         if is_numeric(f):
-            aggs.extend(_numeric_summary(f.name, exact, accuracy))
+            if exact:
+                quartiles = F.lit(None) if found[f.name] is None else F.array(*[F.lit(q) for q in found[f.name]])
+                quartiles = quartiles.cast("array<double>")
+            else:
+                quartiles = F.percentile_approx(F.col(f.name).cast("double"), QUARTILES, accuracy)
+            aggs.extend(_numeric_summary(f.name, quartiles))
     wide = df.agg(*aggs)
     null_double = F.lit(None).cast("double")
     structs = []

@@ -20,6 +20,7 @@ from tabforge.functions.encoding import indicator_columns, map_values
 from tabforge.operators import distributions as dist
 from tabforge.operators import profile as prof
 from tabforge.operators.joins import union_by_name
+from tabforge.operators.quantiles import exact_quantiles
 from tabforge.operators.sizing import broadcast_if_small
 from tabforge.sources.tables import PASSENGERS_TRAIN, read_table
 
@@ -117,8 +118,8 @@ def impute_by_group(df: DataFrame, value: str, keys: Sequence[str], exact: bool
 
 
 def median_of(df: DataFrame, column: str) -> float | None:
-    m = df.agg(F.median(column).alias("m")).first()["m"]
-    return None if m is None else float(m)
+    found = exact_quantiles(df, [column], [0.5])[column]
+    return None if found is None else found[0]
 
 
 def feature_table(stacked: DataFrame) -> DataFrame:
