@@ -149,13 +149,16 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
     rows of ``embeddings`` (both vec_id, embedding) with the largest inner
     product of their whole-number vectors, equal scores by smaller vec_id.
 
-    A query's own id is no candidate. Vectors that are null or hold a null or
-    non-finite component take no part; a shorter vector counts as filled up
-    with zeros. An empty table gives an empty result; other columns are ignored.
+    A query's own id is no candidate. A repeated query is asked once, with its
+    smallest vector if they differ; repeated candidates rank each. Vectors that
+    are null or hold a null or non-finite component take no part; a shorter
+    vector counts as filled up with zeros. An empty table gives an empty
+    result; other columns are ignored.
     """
     spark = embeddings.sparkSession
     vectors = cut_lineage(whole_vectors(embeddings), "vectors")
-    queries = whole_vectors(queries)
+    asked_once = whole_vectors(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    queries = cut_lineage(asked_once, "queries")
     square = F.aggregate("vector", F.lit(0.0), lambda s, v: s + v.cast("double") * v)
     either = vectors.unionByName(queries)
     dimensions = either.agg(F.max(F.size("vector"))).first()[0]
