@@ -203,7 +203,8 @@ def _repeated(keyed: DataFrame) -> DataFrame:
         .unionByName(windows.where("alone").join(again, "window", "left_semi")
                      .select("row_id", "first", F.lit(1).cast("long").alias("windows")))
     )
-    return found.groupBy("row_id").agg(F.collect_list(F.struct("first", "windows")).alias("repeats"))
+    # Equal rows share an id and find the same runs, which the set holds once.
+    return found.groupBy("row_id").agg(F.collect_set(F.struct("first", "windows")).alias("repeats"))
 
 
 def cut(text: str | None, repeats: list[dict] | None) -> tuple[bytes, int]:
