@@ -165,8 +165,9 @@ def faceted_density(df: DataFrame, value: str, facet_labels: Sequence[Column], p
 def pairwise_density(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
     """Two-dimensional bin counts for every ordered pair (col_x before col_y).
 
-    Each column is binned once over its own range; the pairs are exploded
-    per row and counted in one aggregate. Only cells with rows appear.
+    Each column is binned once over its own range. Rows are counted per
+    combination of bins first, and only those few combinations are expanded
+    into pairs. Only cells with rows appear.
     """
     cols = list(columns)
     ranges = df.agg(
@@ -180,17 +181,17 @@ def pairwise_density(df: DataFrame, columns: Sequence[str], bins: int = 10) -> D
             binned.append(F.lit(None).cast("int").alias(c))
         else:
             binned.append(bin_index(F.col(c).cast("double"), F.lit(float(lo)), F.lit(float(hi)), bins).alias(c))
-    b = df.select(*binned)
+    combinations = df.select(*binned).groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
     pairs = [
         F.struct(F.lit(x).alias("col_x"), F.lit(y).alias("col_y"), F.col(x).alias("bin_x"), F.col(y).alias("bin_y"))
         for i, x in enumerate(cols)
         for y in cols[i + 1 :]
     ]
-    exploded = b.select(F.inline(F.array(*pairs)))
+    exploded = combinations.select("_rows", F.inline(F.array(*pairs)))
     return (
         exploded.where(F.col("bin_x").isNotNull() & F.col("bin_y").isNotNull())
         .groupBy("col_x", "col_y", "bin_x", "bin_y")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("_rows").alias("n"))
     )
 
 

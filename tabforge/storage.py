@@ -2,8 +2,8 @@
 
 Outputs and lineage cuts live under the shared folder the cluster names in
 ``spark.checkpoint.dir``. The setting is read from the session; only when it
-is unset (a bare local session, e.g. in tests) is a folder chosen, and then
-under ``spark.sql.warehouse.dir`` which a cluster also keeps on shared storage.
+is unset is a folder chosen, below ``spark.sql.warehouse.dir``. On a cluster that
+folder must not be machine-local, as executors could not read each other's files.
 """
 
 from __future__ import annotations
@@ -24,10 +24,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = posixpath.join(warehouse, "_tabforge_checkpoints")
+        if not sc.master.startswith("local") and _is_machine_local(spark, configured):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
 
+def _is_machine_local(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getUri().getScheme() == "file"
+
+
 def job_dir(spark: SparkSession, job: str, *parts: str) -> str:
     """A folder for one job's outputs below the session's checkpoint folder.
 
