@@ -16,6 +16,9 @@ from tabforge.llm.common import read_table
 from tabforge.llm.token_counts import read_tokenizer
 from tabforge.storage import cut_lineage
 
+#: Repeated passages go from this many words on.
+PASSAGE_WORDS = 51
+
 
 def _counted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
@@ -35,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without the long passages that occur more than once."""
-    return _counted(repeated_passages.remove_repeats(docs))
+    return _counted(repeated_passages.remove_repeats(docs, words=PASSAGE_WORDS))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,16 +11,21 @@ anchors at equal offsets. Neighbouring windows with the same anchor form a run.
 * Where one anchor has runs that differ, such as at the edges of a copy, the
   windows of one run of each kind are compared singly.
 
+Passages can also be told by their number of words. The search is the same, with
+a hash of each word in the place of a byte; the white space between does not matter.
+
 Windows and stretches are compared by 64-bit rolling hashes. Nothing is
 gathered by passage: a passage in very many documents is a count per task.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,12 +35,34 @@ from tabforge.storage import cut_lineage
 
 PASSAGE_BYTES = 400
 ANCHOR_BYTES = 200
+#: Fewest words that tell a passage; with less, common phrases would go.
+LEAST_WORDS = 10
 #: Bytes of a text that are hashed at once.
 PART_BYTES = 1 << 20
 #: Column that tells rows apart beside those of the documents.
 _ROW = "_row_of_text"
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
+
+class Passages(NamedTuple):
+    """Length of the passages to find and of their anchors, in bytes or words."""
+
+    size: int = PASSAGE_BYTES
+    anchor: int = ANCHOR_BYTES
+    in_words: bool = False
+
+
+BYTE_PASSAGES = Passages()
+
+
+def word_passages(words: int) -> Passages:
+    """Passages of ``words`` words, of which the first and the last may be joined
+    to other text, such as a quotation mark: only those between must be equal."""
+    if not LEAST_WORDS <= words <= PASSAGE_BYTES:
+        raise ValueError(f"words must lie between {LEAST_WORDS} and {PASSAGE_BYTES}")
+    return Passages(words - 2, (words - 2) // 2, True)
 
 
 @lru_cache(maxsize=1)
@@ -50,12 +77,13 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Hashes:
-    """Hashes of any stretch of some bytes, from sums over their beginnings."""
+    """Hashes of any stretch of some bytes or words, from sums over their beginnings."""
 
     def __init__(self, raw: np.ndarray):
         letters, powers, self._inverse = _tables()
         self._sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-        np.cumsum(letters[raw] * powers[: len(raw)], out=self._sums[1:])
+        values = letters[raw] if raw.dtype == np.uint8 else raw
+        np.cumsum(values * powers[: len(raw)], out=self._sums[1:])
 
     def every(self, size: int) -> np.ndarray:
         """The hash of the stretch of ``size`` bytes from each place on."""
@@ -76,30 +104,30 @@ def _least_of(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def _parts(raw: np.ndarray):
+def _parts(raw: np.ndarray, size: int):
     """(offset, bytes) of the text in parts that hold each window once."""
-    for at in range(0, max(1, len(raw) - PASSAGE_BYTES + 1), PART_BYTES):
-        yield at, raw[at : at + PART_BYTES + PASSAGE_BYTES - 1]
+    for at in range(0, max(1, len(raw) - size + 1), PART_BYTES):
+        yield at, raw[at : at + PART_BYTES + size - 1]
 
 
-def anchored_runs(raw: np.ndarray):
+def anchored_runs(raw: np.ndarray, passages: Passages = BYTE_PASSAGES):
     """(anchor, run hash, first window, number of windows) of a text's runs."""
     found = []
-    for offset, part in _parts(raw):
-        if len(part) < PASSAGE_BYTES:
+    for offset, part in _parts(raw, passages.size):
+        if len(part) < passages.size:
             continue
         hashes = Hashes(part)
-        stretches = hashes.every(ANCHOR_BYTES)
+        stretches = hashes.every(passages.anchor)
         mixed = stretches ^ (stretches >> np.uint64(29))
         mixed *= _MIX
         # The place in the low bits settles ties for the first stretch.
         mixed &= ~np.uint64((1 << 21) - 1)
         mixed |= np.arange(len(mixed), dtype=np.uint64)
-        least = _least_of(mixed, PASSAGE_BYTES - ANCHOR_BYTES + 1)
+        least = _least_of(mixed, passages.size - passages.anchor + 1)
         first = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
         end = np.append(first[1:], len(least))
         anchor = (least[first] & np.uint64((1 << 21) - 1)).astype(np.int64)
-        run = hashes.of(first, end + PASSAGE_BYTES - 1)
+        run = hashes.of(first, end + passages.size - 1)
         run = (run ^ (run >> np.uint64(31))) * _MIX + (anchor - first).astype(np.uint64)
         found.append((stretches[anchor], run, first + offset, end - first))
     return [np.concatenate(x) for x in zip(*found)] if found else None
@@ -109,16 +137,31 @@ def _raw(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8)
 
 
+def _units(text: str | None, passages: Passages) -> np.ndarray:
+    """The bytes of a text, or a hash of each of its words."""
+    raw = _raw(text)
+    if not passages.in_words:
+        return raw
+    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, raw.tobytes().split())), dtype=np.uint64)
+
+
+def _word_bounds(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of each word."""
+    inside = np.concatenate([[False], ~_IS_SPACE[raw], [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
+
+
 def _settled(first: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Neighbouring runs of windows, in order, as one."""
     new = np.concatenate([[True], first[1:] != first[:-1] + windows[:-1]])
     return first[new], np.add.reduceat(windows, np.flatnonzero(new))
 
 
-def _text_runs(text: str | None):
+def _text_runs(text: str | None, passages: Passages):
     """(anchor, run, first window, windows, copies) of a text's different runs,
     and of the runs that it holds more than once, with no copies to compare."""
-    found = anchored_runs(_raw(text))
+    found = anchored_runs(_units(text, passages), passages)
     if found is None:
         return None
     anchor, run, first, windows = found
@@ -133,11 +176,11 @@ def _text_runs(text: str | None):
     return out
 
 
-def _runs(rows: DataFrame) -> DataFrame:
+def _runs(rows: DataFrame, passages: Passages) -> DataFrame:
     """The anchored runs of every row of ``rows`` (row_id, text)."""
     def runs(batches):
         for batch in slices(batches, 256):
-            found = [_text_runs(t) for t in column_values(batch, "text")]
+            found = [_text_runs(t, passages) for t in column_values(batch, "text")]
             rows = [(np.full(len(x[0]), i), *x) for i, x in enumerate(found) if x is not None]
             if rows:
                 i, anchor, run, first, windows, copies = (np.concatenate(x) for x in zip(*rows))
@@ -150,20 +193,20 @@ def _runs(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(runs, "row_id long, anchor long, run long, first long, windows long, copies long")
 
 
-def _windows(keyed: DataFrame) -> DataFrame:
+def _windows(keyed: DataFrame, passages: Passages) -> DataFrame:
     """(row_id, first, window, alone) for each single window of the given runs,
     whose number of equals tells whether one is alone."""
     def windows(batches):
         for batch in slices(batches, 64):
             for row, text, runs in zip(*(column_values(batch, c) for c in (_ROW, "text", "_runs_of_text"))):
-                raw = _raw(text)
+                raw = _units(text, passages)
                 places = np.concatenate([np.arange(r["first"], r["first"] + r["windows"]) for r in runs])
                 alone = np.repeat([r["n"] == 1 for r in runs], [r["windows"] for r in runs])
-                for offset, part in _parts(raw):
+                for offset, part in _parts(raw, passages.size):
                     own = (places >= offset) & (places < offset + PART_BYTES)
                     if own.any():
                         at = places[own]
-                        hashes = Hashes(part).of(at - offset, at - offset + PASSAGE_BYTES)
+                        hashes = Hashes(part).of(at - offset, at - offset + passages.size)
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(np.full(len(at), row)), pa.array(at), pa.array(hashes.view(np.int64)),
                              pa.array(alone[own])],
@@ -173,10 +216,10 @@ def _windows(keyed: DataFrame) -> DataFrame:
     return keyed.mapInArrow(windows, "row_id long, first long, window long, alone boolean")
 
 
-def _repeated(keyed: DataFrame) -> DataFrame:
-    """(row_id, repeats): the windows of each row that occur elsewhere too, as
-    pairs of the first one and their number."""
-    every = cut_lineage(_runs(keyed.select(F.col(_ROW).alias("row_id"), "text")), "runs")
+def _repeated(keyed: DataFrame, passages: Passages) -> DataFrame:
+    """(row_id, first, length, in_words): the stretches of each row whose windows
+    all occur elsewhere too, in bytes or words."""
+    every = cut_lineage(_runs(keyed.select(F.col(_ROW).alias("row_id"), "text"), passages), "runs")
     runs = every.where("copies > 0")
     anchors = runs.groupBy("anchor").agg(
         F.sum("copies").alias("n"), (F.min("run") == F.max("run")).alias("alike")
@@ -193,7 +236,7 @@ def _repeated(keyed: DataFrame) -> DataFrame:
         F.collect_list(F.struct("first", "windows", "n")).alias("_runs_of_text")
     )
     # All columns go along, so that Spark shuffles the texts once for this join and the last.
-    windows = _windows(keyed.join(unlike, _ROW))
+    windows = _windows(keyed.join(unlike, _ROW), passages)
     again = windows.groupBy("window").count().where("count > 1").select("window")
     found = (
         every.where("copies = 0").select("row_id", "first", "windows")
@@ -203,8 +246,8 @@ def _repeated(keyed: DataFrame) -> DataFrame:
         .unionByName(windows.where("alone").join(again, "window", "left_semi")
                      .select("row_id", "first", F.lit(1).cast("long").alias("windows")))
     )
-    # Equal rows share an id and find the same runs, which the set holds once.
-    return found.groupBy("row_id").agg(F.collect_set(F.struct("first", "windows")).alias("repeats"))
+    length = F.col("windows") + F.lit(passages.size - 1)
+    return found.select("row_id", "first", length.alias("length"), F.lit(passages.in_words).alias("in_words"))
 
 
 def cut(text: str | None, repeats: list[dict] | None) -> tuple[bytes, int]:
@@ -214,17 +257,26 @@ def cut(text: str | None, repeats: list[dict] | None) -> tuple[bytes, int]:
         return raw.tobytes(), 0
     depth = np.zeros(len(raw) + 1, dtype=np.int64)
     first = np.array([r["first"] for r in repeats])
+    end = first + np.array([r["length"] for r in repeats])
+    in_words = np.array([r["in_words"] for r in repeats])
+    if in_words.any():
+        starts, ends = _word_bounds(raw)
+        first[in_words], end[in_words] = starts[first[in_words]], ends[end[in_words] - 1]
     np.add.at(depth, first, 1)
-    np.add.at(depth, first + np.array([r["windows"] for r in repeats]) + PASSAGE_BYTES - 1, -1)
+    np.add.at(depth, end, -1)
     gone = np.cumsum(depth[:-1]) > 0
     return raw[~gone].tobytes(), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
 
 
-def _with_repeats(docs: DataFrame) -> DataFrame:
+def _with_repeats(docs: DataFrame, *kinds: Passages) -> DataFrame:
     """``docs`` with the repeats of each row in a last column. Rows are told
     apart by a hash of id and text; equal rows repeat each other anyway."""
     keyed = docs.withColumn(_ROW, F.xxhash64("doc_id", "text"))
-    repeats = _repeated(keyed).select(F.col("row_id").alias(_ROW), F.col("repeats").alias("_repeats_of_text"))
+    found = reduce(DataFrame.unionByName, [_repeated(keyed, passages) for passages in kinds])
+    # Equal rows share an id and find the same stretches, which the set holds once.
+    repeats = found.groupBy(F.col("row_id").alias(_ROW)).agg(
+        F.collect_set(F.struct("first", "length", "in_words")).alias("_repeats_of_text")
+    )
     return keyed.join(repeats, _ROW, "left").select(*docs.columns, "_repeats_of_text")
 
 
@@ -248,14 +300,18 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes"],
             )
 
-    return _with_repeats(docs.select("doc_id", "text")).mapInArrow(
+    return _with_repeats(docs.select("doc_id", "text"), BYTE_PASSAGES).mapInArrow(
         removed, f"{column_ddl(docs, 'doc_id')}, n_bytes long, n_removed long, n_spans long, kept_bytes binary"
     )
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with all repeated passages removed from the texts. A character
-    that loses some of its bytes goes as a whole; null texts stay null."""
+def remove_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
+    """``docs`` with all repeated passages removed from the texts: those of
+    ``PASSAGE_BYTES`` bytes and, if ``words`` is given, also shorter ones of that
+    many words. A character that loses some of its bytes goes as a whole; null
+    texts stay null."""
+    kinds = [BYTE_PASSAGES] if words is None else [BYTE_PASSAGES, word_passages(words)]
+
     def removed(batches):
         for batch in slices(batches, 256):
             at = batch.schema.get_field_index("text")
@@ -267,7 +323,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
 
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in docs.schema.fields])
-    return _with_repeats(docs).mapInArrow(removed, schema)
+    return _with_repeats(docs, *kinds).mapInArrow(removed, schema)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabforge.llm import repeated_passages as rp
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -71,6 +72,36 @@ def test_text_is_rewritten_and_columns_stay(spark):
     assert [r["component_id"] for r in rows] == [0, 1, 2, 3, 4]
 
 
+def test_passages_of_many_words_go_though_short(spark):
+    """Also when they differ in white space or are joined to other text."""
+    rng = random.Random(8)
+    passage, phrase = prose(rng, 51), prose(rng, 40)
+    assert len(passage) < SIZE
+    own = [prose(rng, 70) for _ in range(4)]
+    inner = passage.split(" ", 1)[1].rsplit(" ", 1)[0]
+    texts = [f"{own[0]} {passage} {phrase}", f"{own[1]}\n({passage})\n{own[2]}", f"{passage} é".replace(" ", "\n"),
+             f"{phrase} {own[3]}", "é" * 250, "é" * 250, None]
+    docs = documents(spark, texts)
+    rows = [r["text"] for r in sorted(rp.remove_repeats(docs, words=51).collect())]
+    assert not any(inner in " ".join((t or "").split()) for t in rows)
+    assert rows[0].startswith(own[0]) and rows[0].endswith(phrase) and rows[2].endswith("é")
+    assert rows[1].startswith(own[1]) and rows[1].endswith(own[2])
+    assert rows[3:] == [texts[3], "", "", None]
+    assert [r["text"] for r in sorted(rp.remove_repeats(docs).collect())][:4] == texts[:4]
+
+
+def test_word_passages_match_plain_search(spark):
+    texts = made_up_texts()
+    size = rp.word_passages(51).size
+    split = [(t or "").encode().split() for t in texts]
+    counts = Counter(tuple(w[i : i + size]) for w in split for i in range(len(w) - size + 1))
+    keyed = documents(spark, texts).withColumn(rp._ROW, F.col("doc_id"))
+    found = {(r["row_id"], i) for r in rp._repeated(keyed, rp.word_passages(51)).collect()
+             for i in range(r["first"], r["first"] + r["length"] - size + 1)}
+    assert found == {(row, i) for row, w in enumerate(split) for i in range(len(w) - size + 1)
+                     if counts[tuple(w[i : i + size])] > 1}
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert removed(spark, []) == []
     docs = documents(spark, [prose(random.Random(7), 200)])
