@@ -4,14 +4,16 @@ logins in URLs, and secrets or account numbers after a cue.
 One pass of an Aho-Corasick automaton finds the anchors: at-signs, schemes,
 digits, and cues like ``token`` or ``IBAN``. From an anchor a small parser
 expands to the left and right as far as its kind allows and validates what it
-finds. Numbers whose widest reading fails are read again without their last
-groups, which adds spans that a single pattern misses.
+finds. Numbers whose widest reading fails are read again group by group, which
+adds spans that a single pattern misses.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from functools import lru_cache
+from itertools import accumulate, islice
 
 import ahocorasick
 import pyarrow as pa
@@ -25,10 +27,14 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "login", "secret", "account")
 SECRET_CUES = ("token", "secret", "password", "passwd", "api_key", "apikey", "api key", "access key")
 ACCOUNT_CUES = ("iban", "ssn", "account number", "account no", "passport")
+#: Fewest and most digits of a number.
+CARD_DIGITS = (13, 19)
+PHONE_DIGITS = (9, 15)
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NUMBERS = re.compile(r"[0-9\x20().+-]+")
+_GROUP = re.compile(r"[0-9]+")
 _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -54,15 +60,11 @@ def _is_ip(text: str) -> bool:
 
 def _is_card(text: str) -> bool:
     digits = _digits(text)
-    return 13 <= len(digits) <= 19 and passes_luhn(digits)
+    return CARD_DIGITS[0] <= len(digits) <= CARD_DIGITS[1] and passes_luhn(digits)
 
 
 def _is_phone(text: str) -> bool:
-    return 9 <= len(_digits(text)) <= 15
-
-
-#: Patterns that share the characters of a stretch of numbers.
-_NUMBER_KINDS = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
+    return PHONE_DIGITS[0] <= len(_digits(text)) <= PHONE_DIGITS[1]
 
 
 @lru_cache(maxsize=1)
@@ -80,12 +82,42 @@ def _anchors() -> ahocorasick.Automaton:
     return automaton
 
 
-def _shorter_reading(text: str, start: int, end: int, valid) -> tuple[int, int] | None:
-    """The longest valid beginning of a number that ends before a separator."""
-    for m in reversed(list(re.finditer(r"[0-9](?=[^0-9])", text[start : min(end, start + 40)]))):
-        if valid(text[start : start + m.end()]):
-            return start, start + m.end()
-    return None
+def _cards_inside(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The card numbers of whole groups of digits inside an invalid one.
+
+    Every group is tried as a beginning and gives its longest number, unless one
+    before covers that. Numbers may overlap, as a chance hit must not hide a card.
+    """
+    groups = [m.span() for m in _GROUP.finditer(text, start, end)]
+    edges = [0, *accumulate(b - a for a, b in groups)]
+    digits = [int(d) for d in _digits(text[start:end])]
+    # Luhn sums of all beginnings, with the digits at odd or at even places doubled.
+    sums = [[0, *accumulate(d if i % 2 == plain else sum(divmod(2 * d, 10)) for i, d in enumerate(digits))]
+            for plain in (0, 1)]
+    found, covered = [], 0
+    for i, first in enumerate(edges[:-1]):
+        for j in range(bisect_right(edges, first + CARD_DIGITS[1]) - 1, covered, -1):
+            if edges[j] - first < CARD_DIGITS[0]:
+                break
+            total = sums[(edges[j] - 1) % 2]
+            if (total[edges[j]] - total[first]) % 10 == 0:
+                found.append((groups[i][0], groups[j - 1][1]))
+                covered = j
+                break
+    return found
+
+
+def _phone_inside(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The longest phone number that an invalid one begins with, if any."""
+    groups = islice(_GROUP.finditer(text, start, end), PHONE_DIGITS[1])
+    return [(start, m.end()) for m in groups if _is_phone(text[start : m.end()])][-1:]
+
+
+#: Patterns that share the characters of a stretch of numbers, their checks, and
+#: what finds valid numbers inside an invalid one.
+_NUMBER_KINDS = (
+    ("ip", _IP, _is_ip, lambda *_: []), ("card", _CARD, _is_card, _cards_inside), ("phone", _PHONE, _is_phone, _phone_inside),
+)
 
 
 def find_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
@@ -102,12 +134,12 @@ def find_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, i
             number_end = _NUMBERS.match(text, start).end()
             if number_end - start < 7:  # shorter than any of them
                 continue
-            for name, pattern, valid in _NUMBER_KINDS:
+            for name, pattern, valid, inside in _NUMBER_KINDS:
                 for m in pattern.finditer(text, start, number_end):
                     if valid(m[0]):
                         base.append((name, *m.span()))
-                    elif name != "ip" and (shorter := _shorter_reading(text, *m.span(), valid)):
-                        added.append((name, *shorter))
+                    else:
+                        added += [(name, *span) for span in inside(text, *m.span())]
         elif kind == "at":
             start = at
             while start > email_end and text[start - 1] in _LOCAL:

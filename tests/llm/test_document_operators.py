@@ -168,6 +168,25 @@ def test_personal_data_is_masked(spark):
     assert len(found) == len(ODD_TEXTS) and all(r["n_email"] == 0 for r in found)
 
 
+def test_every_card_in_a_run_of_digits_is_found():
+    # Well-known test card numbers and made-up phone numbers.
+    a, b = "4111 1111 1111 1111", "5500 0000 0000 0004"
+    assert personal_data.masked(f"{a} {b}") == "[card] [card]"
+    assert personal_data.masked(f"2 {a}") == "2 [card]"
+    assert ("phone", 0, 18) in personal_data.find_spans("+1 555 555 0100 22 333")[1]
+    rng = random.Random(12)
+    for _ in range(2000):
+        groups = [str(rng.randrange(10 ** rng.randrange(1, 6))) for _ in range(rng.randrange(1, 14))]
+        text = " ".join([*groups, a, *groups[::-1]])
+        base, added = personal_data.find_spans(text)
+        bounds = [m.span() for m in re.finditer("[0-9]+", text)]
+        for i, (start, _) in enumerate(bounds):
+            for _, end in bounds[i : i + 19]:
+                if personal_data._is_card(text[start:end]):
+                    assert any(k == "card" and s <= start and end <= e for k, s, e in base + added)
+        assert all(personal_data._is_card(text[s:e]) for k, s, e in added if k == "card")
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
