@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from tabforge.llm.common import column_ddl, column_values, read_table, slices, with_text
 
 #: Kinds whose spans follow fixed patterns, then those that only a cue reveals.
+#: Cues are in lower case and match any case.
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "login", "secret", "account")
 SECRET_CUES = ("token", "secret", "password", "passwd", "api_key", "apikey", "api key", "access key")
-ACCOUNT_CUES = ("iban", "ssn", "account number", "account no", "passport")
+ACCOUNT_CUES = ("iban", "ssn", "account number", "account no", "account no.", "passport")
 #: Fewest and most digits of a number.
 CARD_DIGITS = (13, 19)
 PHONE_DIGITS = (9, 15)
@@ -34,6 +35,7 @@ PHONE_DIGITS = (9, 15)
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NUMBERS = re.compile(r"[0-9\x20().+-]+")
+_CAPITALS = re.compile("[A-Z]+")
 _GROUP = re.compile(r"[0-9]+")
 _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
@@ -76,8 +78,7 @@ def _anchors() -> ahocorasick.Automaton:
     automaton.add_word("://", ("scheme", 3))
     for kind, cues in (("secret", SECRET_CUES), ("account", ACCOUNT_CUES)):
         for cue in cues:
-            for form in {cue, cue.upper(), cue.capitalize()}:
-                automaton.add_word(form, (kind, len(form)))
+            automaton.add_word(cue, (kind, len(cue)))
     automaton.make_automaton()
     return automaton
 
@@ -120,12 +121,17 @@ _NUMBER_KINDS = (
 )
 
 
+def _lowered(text: str) -> str:
+    """The text with A-Z in lower case; other letters could change its length."""
+    return text.lower() if text.isascii() else _CAPITALS.sub(lambda m: m[0].lower(), text)
+
+
 def find_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
     """The base spans and the added ones of a text, as (kind, start, end)."""
     base: list[tuple[str, int, int]] = []
     added: list[tuple[str, int, int]] = []
     email_end = number_end = cue_end = 0
-    for last, (kind, size) in _anchors().iter(text):
+    for last, (kind, size) in _anchors().iter(_lowered(text)):
         at = last - size + 1
         if kind == "number":
             if at < number_end:

@@ -187,6 +187,15 @@ def test_every_card_in_a_run_of_digits_is_found():
         assert all(personal_data._is_card(text[s:e]) for k, s, e in added if k == "card")
 
 
+def test_cues_match_in_any_case():
+    # The secret and the account number are made up for this test.
+    secret, account = "0123456789abcdef0123", "12345678"
+    for cue in ("API key: ", "Access Key: ", "apiKey=", "TOKEN = ", "İ Password: "):
+        assert personal_data.masked(cue + secret) == cue + "[secret]"
+    for cue in ("Account Number: ", "Account No. ", "Account No.: ", "account no ", "İ IBAN "):
+        assert personal_data.masked(cue + account) == cue + "[account]"
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
