@@ -43,6 +43,8 @@ PART_HOMES = 4096
 PART_SHARE = 1 / 2000
 #: Comparisons made at once, which bounds memory.
 BLOCK_PAIRS_AT_ONCE = 1 << 21
+#: Column that tells documents with the same id apart.
+_TEXT_HASH = "_hash_of_text"
 #: Odd multiplier that spreads fingerprints over the parts of an anchor.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -281,11 +283,13 @@ def keep_one_of_each(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """``docs`` with the document of smallest doc_id of each near-duplicate
-    group, once if its row is repeated. Rows without an id all stay."""
-    named = docs.where("doc_id IS NOT NULL")
-    groups = near_duplicates(named, shingle_words, max_distance)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    group, once if its row is repeated. Rows without an id all stay. Different
+    documents may share an id, so a hash of the text tells them apart."""
+    named = docs.where("doc_id IS NOT NULL").withColumn(_TEXT_HASH, F.xxhash64("text"))
+    key = ["doc_id", _TEXT_HASH]
+    groups = near_duplicates(named.select(F.struct(*key).alias("doc_id"), "text"), shingle_words, max_distance)
+    first = groups.select("component_id.*").distinct()
+    kept = named.join(first, key, "left_semi").dropDuplicates(key).select(*docs.columns)
     return kept.unionByName(docs.where("doc_id IS NULL"))
 
 

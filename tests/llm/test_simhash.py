@@ -100,3 +100,13 @@ def test_empty_and_repeated_rows(spark):
     docs = documents(spark, ["same text here"] * 2)
     rows = simhash.near_duplicates(docs.unionByName(docs)).collect()
     assert len(rows) == 4 and {r["component_id"] for r in rows} == {0}
+
+
+def test_different_documents_with_one_id_all_stay(spark):
+    rng = random.Random(5)
+    a, b, c, d = (prose(rng, 100) for _ in range(4))
+    rows = [(1, a), (1, b), (1, b), (2, a), (3, c), (4, c), (4, d), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (1, b), (3, c), (4, d), (None, a)], key=str)
