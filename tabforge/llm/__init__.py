@@ -13,4 +13,7 @@ with a function of (spark, data_dir) that applies it to a whole table:
 * ``personal_data``      -- e-mail, address, card, phone and secret spans
 * ``repeated_passages``  -- removal of long passages that occur more than once
 * ``nearest_vectors``    -- exact nearest vectors by inner product
+* ``vector_codes``       -- short codes for vectors by refined codebooks
+* ``pair_merges``        -- word-level BPE encoding and decoding by segment trees
+* ``filter_audit``       -- what each document filter removes, in every order
 """

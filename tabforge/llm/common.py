@@ -6,10 +6,13 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Rows per Arrow table returned to Spark, so that long texts never pile up.
 SLICE_ROWS = 1024
+#: A key with more than one in so many rows is joined without a shuffle.
+FREQUENT = 1000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +53,22 @@ def with_text(docs: DataFrame, rewrite: Callable[[list], list]) -> DataFrame:
 
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in docs.schema.fields])
     return docs.mapInArrow(rewritten, schema)
+
+
+def with_values_per_key(rows: DataFrame, values: DataFrame, key: str, copies: str) -> DataFrame:
+    """``rows`` with the other columns of ``values``, which holds one row for each
+    value of ``key``, null included, and the number of its rows in ``copies``.
+
+    A key may hold most of the rows. Those with more than one row in ``FREQUENT``
+    are fewer than ``FREQUENT``, so their values are broadcast and their rows stay
+    in place; only the rows of rare keys are shuffled. ``rows`` is read twice.
+    """
+    total = values.agg(F.sum(copies)).first()[0] or 0
+    values = values.select(F.col(key).alias("_key"), *[c for c in values.columns if c != key])
+    often = F.col(copies) * FREQUENT > total
+    frequent, rare = F.broadcast(values.where(often)), values.where(~often)
+    same = rows[key].eqNullSafe(F.col("_key"))
+    joined = rows.join(frequent, same).unionByName(
+        rows.join(frequent.select("_key"), same, "left_anti").join(rare, same)
+    )
+    return joined.drop("_key", copies)
