@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from tabforge.operators.quantiles import exact_quantiles
 from tabforge.operators.sizing import broadcast_if_small
+from tabforge.storage import cut_lineage
+
+#: Bandwidths within which a Gaussian kernel counts: beyond, it is below 1e-22 of its peak.
+KERNEL_REACH = 10.0
 
 
 def bin_index(value: Column, lo: Column, hi: Column, bins: Column | int) -> Column:
@@ -134,32 +138,37 @@ def faceted_density(df: DataFrame, value: str, facet_labels: Sequence[Column], p
 
     ``facet_labels`` are string expressions; every row counts once per label
     that is non-NULL. Bandwidth is Scott's rule, h = s * n^(-1/5) with the
-    sample standard deviation. Equal values are counted first, so each distinct
-    value of a facet meets the grid once, and the sums are combined before they
-    are shuffled. A facet with fewer than two values, or one value repeated, has
-    no rows.
+    sample standard deviation. Equal values are counted first, and each distinct
+    value meets only the grid points within ``KERNEL_REACH`` bandwidths, beyond which
+    its kernel adds nothing at double precision. A facet with fewer than two values,
+    or one value repeated, has no rows.
     """
     rows = df.where(F.col(value).isNotNull()).select(
         F.col(value).cast("double").alias("v"), F.explode(F.array(*facet_labels)).alias("facet")
     ).where(F.col("facet").isNotNull())
-    stats = (
-        rows.groupBy("facet")
-        .agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-        .where(F.col("lo") < F.col("hi"))
-        .select("facet", "n", "lo", "hi", (F.col("s") * F.pow(F.col("n"), F.lit(-0.2))).alias("h"))
-    )
+    counts = cut_lineage(rows.groupBy("facet", "v").agg(F.count(F.lit(1)).alias("copies")), "value-counts")
+    n, mean = F.sum("copies"), F.sum(F.col("copies") * F.col("v")) / F.sum("copies")
+    centres = counts.groupBy("facet").agg(n.alias("n"), mean.alias("mean"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+    centred = counts.join(centres.where("lo < hi"), "facet")
+    spread = F.sum(F.col("copies") * F.pow(F.col("v") - F.col("mean"), 2))
+    stats = cut_lineage(centred.groupBy("facet", "n", "lo", "hi").agg(
+        (F.sqrt(spread / (F.col("n") - 1)) * F.pow(F.col("n"), F.lit(-0.2))).alias("h")), "facet-ranges")
+    step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
     x = F.col("lo") + F.col("k") * (F.col("hi") - F.col("lo")) / F.lit(points - 1)
+    first = F.greatest(F.ceil((F.col("v") - F.col("lo") - KERNEL_REACH * F.col("h")) / step), F.lit(0)).cast("int")
+    last = F.least(F.floor((F.col("v") - F.col("lo") + KERNEL_REACH * F.col("h")) / step), F.lit(points - 1)).cast("int")
     z = (F.col("x") - F.col("v")) / F.col("h")
-    return (
-        rows.groupBy("facet", "v")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .join(broadcast_if_small(stats), "facet")
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
+    mass = (
+        counts.join(stats, "facet")
+        .select("*", first.alias("first"), last.alias("last")).where("first <= last")
+        .select("*", F.explode(F.sequence("first", "last")).alias("k"))
         .withColumn("x", x)
-        .groupBy("facet", "k", "x", "n", "h")
+        .groupBy("facet", "k")
         .agg(F.sum(F.col("copies") * F.exp(-0.5 * z * z)).alias("mass"))
-        .select("facet", "k", "x", (F.col("mass") / (F.col("n") * F.col("h") * math.sqrt(2.0 * math.pi))).alias("density"))
     )
+    grid = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k")).withColumn("x", x)
+    density = F.coalesce("mass", F.lit(0.0)) / (F.col("n") * F.col("h") * math.sqrt(2.0 * math.pi))
+    return grid.join(mass, ["facet", "k"], "left").select("facet", "k", "x", density.alias("density"))
 
 
 def pairwise_density(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
@@ -197,8 +206,11 @@ def pairwise_density(df: DataFrame, columns: Sequence[str], bins: int = 10) -> D
 
 def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Quartiles (exact, interpolated), whiskers at the furthest values within
-    1.5 IQR of the box, and the count of values beyond them, per column."""
+    1.5 IQR of the box, and the count of values beyond them, per column.
+
+    The columns are written once, as they are read several times."""
     spark = df.sparkSession
+    df = cut_lineage(df.select(*columns), "box-values")
     qs = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
     aggs = []
     fences = {}

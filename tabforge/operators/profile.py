@@ -1,8 +1,8 @@
 """Profiling aggregates: shapes, missing values, numeric and text summaries.
 
 Each profile is a single aggregate over the table -- one pass, one small
-shuffle of partial results -- whose one wide row is then unpivoted into one
-row per column. No job runs per column. Exact quartiles take a few passes more.
+shuffle of partial results -- whose one wide row is then turned into one
+row per column. No job runs per column. Exact quartiles take a pass or two more.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabforge.operators.quantiles import exact_quantiles
+from tabforge.operators.quantiles import quantiles_and_summary
+from tabforge.operators.running import running_totals
 
 NUMERIC_TYPES = (
     T.ByteType,
@@ -40,15 +41,9 @@ def _unpivot_row(structs: list[Column]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def _numeric_summary(c: str, quartiles: Column) -> list[Column]:
+def _numeric_summary(c: str) -> Column:
     x = F.col(c).cast("double")
-    return [
-        F.avg(x).alias(f"{c}__mean"),
-        F.stddev_samp(x).alias(f"{c}__std"),
-        F.min(x).alias(f"{c}__min"),
-        quartiles.alias(f"{c}__q"),
-        F.max(x).alias(f"{c}__max"),
-    ]
+    return F.struct(F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev"), F.min(x).alias("min"), F.max(x).alias("max"))
 
 
 def column_profile(
@@ -60,52 +55,31 @@ def column_profile(
     """One row per column: type, row and value counts, and for numeric columns
     mean, sample standard deviation, min, quartiles and max.
 
-    Quartiles are exact and linearly interpolated (position p*(n-1)), found
-    by a few passes before the summary; ``exact=False`` takes them from a sketch
-    in the same pass.
+    Quartiles are exact and linearly interpolated (position p*(n-1)); the scan that
+    takes all other figures also prepares them. ``exact=False`` takes them from a
+    sketch in that same scan and needs no other.
     """
-    numeric_columns = [f.name for f in df.schema.fields if is_numeric(f)]
-    found = exact_quantiles(df, numeric_columns, QUARTILES) if exact else {}
-    aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
-    for f in df.schema.fields:
-        aggs.append(F.count(F.col(f.name)).alias(f"{f.name}__nn"))
-        if is_numeric(f):
-            if exact:
-                quartiles = F.lit(None) if found[f.name] is None else F.array(*[F.lit(q) for q in found[f.name]])
-                quartiles = quartiles.cast("array<double>")
-            else:
-                quartiles = F.percentile_approx(F.col(f.name).cast("double"), QUARTILES, accuracy)
-            aggs.extend(_numeric_summary(f.name, quartiles))
-    wide = df.agg(*aggs)
-    null_double = F.lit(None).cast("double")
-    structs = []
-    for f in df.schema.fields:
-        numeric = is_numeric(f)
-
-        def stat(suffix: str, idx: int | None = None, _f=f, _numeric=numeric) -> Column:
-            if not _numeric:
-                return null_double
-            col = F.col(f"{_f.name}__{suffix}")
-            return col[idx] if idx is not None else col
-
-        structs.append(
-            F.struct(
-                F.lit(table_name).alias("table_name"),
-                F.lit(f.name).alias("column_name"),
-                F.lit(type_name(f)).alias("data_type"),
-                F.col("__rows").alias("row_count"),
-                F.col(f"{f.name}__nn").alias("non_null"),
-                (F.col("__rows") - F.col(f"{f.name}__nn")).alias("nulls"),
-                stat("mean").alias("mean"),
-                stat("std").alias("stddev"),
-                stat("min").alias("min"),
-                stat("q", 0).alias("q25"),
-                stat("q", 1).alias("q50"),
-                stat("q", 2).alias("q75"),
-                stat("max").alias("max"),
-            )
-        )
-    return wide.select(_unpivot_row(structs))
+    fields = df.schema.fields
+    numeric = [f.name for f in fields if is_numeric(f)]
+    figures = [F.count(F.lit(1)), *[F.count(F.col(f.name)) for f in fields], *map(_numeric_summary, numeric)]
+    if exact:
+        quartiles, found = quantiles_and_summary(df, numeric, QUARTILES, figures)
+    else:
+        sketches = [F.percentile_approx(F.col(c).cast("double"), QUARTILES, accuracy) for c in numeric]
+        found = df.agg(*figures, *sketches).first()
+        quartiles = dict(zip(numeric, found[len(figures):]))
+    rows, present = found[0], found[1 : 1 + len(fields)]
+    summaries = dict(zip(numeric, found[1 + len(fields):]))
+    profile = []
+    for f, filled in zip(fields, present):
+        mean, stddev, low, high = summaries.get(f.name, (None,) * 4)
+        middle = quartiles.get(f.name) or (None,) * 3
+        profile.append((table_name, f.name, type_name(f), rows, filled, rows - filled, mean, stddev, low, *middle, high))
+    return df.sparkSession.createDataFrame(
+        profile,
+        "table_name string, column_name string, data_type string, row_count bigint, non_null bigint, nulls bigint, "
+        "mean double, stddev double, min double, q25 double, q50 double, q75 double, max double",
+    )
 
 
 def table_shape(df: DataFrame, table_name: str) -> DataFrame:
@@ -193,18 +167,45 @@ def describe_categorical(df: DataFrame, columns: Sequence[str] | None = None) ->
     )
 
 
-def distinct_counts(df: DataFrame, columns: dict[str, str], approximate: bool = False, rsd: float = 0.01) -> DataFrame:
-    """Distinct non-NULL values per column, named by ``columns`` (output -> input).
+def _distinct_bits(df: DataFrame, column: str) -> DataFrame:
+    """Distinct whole numbers per stretch of numbers: each sets one bit of a bitmap,
+    and the bitmaps of a stretch are joined before they are shuffled."""
+    x = F.col(column).cast("bigint")
+    return df.where(x.isNotNull()).groupBy(F.bitmap_bucket_number(x)).agg(
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(x))).alias("n"))
+
 
-    Exact counts rewrite into one expanded aggregate; ``approximate=True``
-    uses HyperLogLog++ sketches, a single pass with constant memory per
-    column, with relative standard deviation ``rsd``.
+def distinct_counts(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Exact number of distinct non-NULL values per column, named by ``columns``
+    (output -> input), in one row.
+
+    Every column has its own scan of that column alone, as counting several in one
+    scan would copy each row once per column and shuffle the copies. Whole numbers
+    are kept as bits wherever these take no more room than the numbers themselves.
     """
-    if approximate:
-        aggs = [F.approx_count_distinct(src, rsd).alias(out) for out, src in columns.items()]
-    else:
-        aggs = [F.count_distinct(F.col(src)).alias(out) for out, src in columns.items()]
-    return df.agg(*aggs)
+    whole = [c for c in columns.values() if isinstance(df.schema[c].dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))]
+    extents = df.agg(F.lit(0), *[F.struct(F.min(c), F.max(c), F.count(c)) for c in whole]).first()[1:]
+    dense = {c for c, (low, high, n) in zip(whole, extents) if n and high - low <= 64 * n}
+    counted = None
+    for name, column in columns.items():
+        if column in dense:
+            one = _distinct_bits(df, column).agg(F.sum("n").alias("n"))
+        else:
+            one = df.select(column).where(F.col(column).isNotNull()).distinct().agg(F.count(F.lit(1)).alias("n"))
+        one = one.select(F.lit(name).alias("name"), "n")
+        counted = one if counted is None else counted.unionByName(one)
+    return counted.agg(*[F.max(F.when(F.col("name") == name, F.col("n"))).alias(name) for name in columns])
+
+
+def distinct_sketch(column: str, size: int = 14) -> Column:
+    """A mergeable sketch of a column's distinct non-NULL values. At size 14 its
+    estimate has a standard error of 0.8%; small counts are exact."""
+    return F.hll_sketch_agg(F.col(column).cast("string"), F.lit(size))
+
+
+def approx_distinct_counts(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Like ``distinct_counts``, but estimated in a single scan of bounded memory."""
+    return df.agg(*[F.coalesce(F.hll_sketch_estimate(distinct_sketch(c)), F.lit(0)).alias(name) for name, c in columns.items()])
 
 
 def extremes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -264,20 +265,13 @@ def sigma_bounds(df: DataFrame, columns: Sequence[str], k: float = 3.0) -> DataF
 def value_shares(df: DataFrame, column: str) -> DataFrame:
     """Count and share of each non-NULL value, ranked largest first (ties by value).
 
-    The ranking window runs over the grouped values only, one row per
-    distinct value.
+    Values are counted first and ranked by running totals over ranges, so a column
+    may have any number of distinct values.
     """
-    from pyspark.sql import Window
-
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    everything = Window.partitionBy()
-    order = Window.orderBy(F.col("n").desc(), F.col(column).asc())
-    return counts.select(
-        column,
-        "n",
-        (F.col("n") / F.sum("n").over(everything)).alias("share"),
-        F.row_number().over(order).alias("rank"),
-    )
+    amounts = {"rank": F.lit(1), "__upto": F.col("n")}
+    ranked = running_totals(counts, [F.col("n").desc(), F.col(column).asc()], amounts)
+    return ranked.select(column, "n", (F.col("n") / F.col("__upto_total")).alias("share"), "rank")
 
 
 def target_rate(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:

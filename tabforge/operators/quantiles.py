@@ -1,107 +1,109 @@
 """Exact quantiles of columns of any size, with bounded memory in every task.
 
 Spark's exact ``percentile`` keeps each distinct value of a column in one task.
-Here a sketch first brackets the wanted value, and counting tells how many values
-lie below, in and above the bracket. Each pass leaves a small fraction of the
-values, until few enough remain for the exact aggregate.
+Here the first scan, which can take other aggregates along, draws a sketch of each
+column. The sketch names two values that almost surely enclose each quantile. The
+last scan takes the exact percentile of a column in which all values outside these
+brackets are drawn together to one value per gap: this keeps the order, so quantiles
+inside a bracket stay what they are, and one outside its bracket is noticed and
+searched again. Only where a bracket would still hold too many values is it narrowed
+first by a sketch of its own. Two scans do for about 25 million rows, three for
+about a billion.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+#: Most values that a bracket may hold in the last scan.
 MAX_VALUES = 100_000
-ACCURACY = 10_000
+#: Size of a sketch, and the distance in rank at which its values enclose a quantile.
+SKETCH_SIZE = 8000
+MARGIN = 0.002
 
+#: Shares of the values of a bracket at which a sketch of its own is read.
+STEPS = 100
 
-@dataclass(frozen=True)
-class _Interval:
-    """The ``size`` values of a column between two open bounds, ``below`` others under them."""
+Bracket = tuple[float, float]
 
-    column: str
-    below: int
-    size: int
-    low: float | None = None
-    high: float | None = None
 
-    def values(self) -> Column:
-        x = F.col(self.column).cast("double")
-        inside = x.isNotNull()
-        if self.low is not None:
-            inside = inside & (x > self.low)
-        if self.high is not None:
-            inside = inside & (x < self.high)
-        return F.when(inside, x)
+def _sketched(x: Column, shares: Sequence[float]) -> Column:
+    """Roughly the values at the given shares of ``x``; NULL without values."""
+    sketch = F.kll_sketch_agg_double(x, F.lit(SKETCH_SIZE))
+    return F.when(F.count(x) > 0, F.kll_sketch_get_quantile_double(sketch, F.array(*map(F.lit, shares))))
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
-                    max_values: int = MAX_VALUES) -> dict[str, list[float] | None]:
-    """Quantiles of each numeric column's non-NULL values, interpolated at
-    position p * (n - 1); None for a column without values.
-
-    ``max_values`` bounds the values that one exact aggregate may hold; it does
-    not change the result.
+def _drawn_together(x: Column, brackets: Sequence[Bracket]) -> Column:
+    """``x`` inside the brackets; one value for each gap between and beside them."""
+    merged: list[list[float]] = []
+    for low, high in sorted(brackets):
+        if merged and low <= merged[-1][1]:
+            merged[-1][1] = max(high, merged[-1][1])
+        else:
+            merged.append([low, high])
+    first, last = merged[0][0], merged[-1][1]
+    gaps = [first - abs(first) - 1, *[a[1] / 2 + b[0] / 2 for a, b in zip(merged, merged[1:])]]
+    drawn = F
+    for gap, (low, high) in zip(gaps, merged):
+        drawn = drawn.when(x < low, F.lit(gap)).when(x <= high, x)
+    return drawn.when(x.isNotNull(), F.lit(last + abs(last) + 1))
+
+
+def _narrowed(df: DataFrame, wide: dict[tuple[str, float], Bracket], counts: dict[str, int], margin: float) -> dict:
+    """Closer brackets for (column, probability), with about the number of values in them."""
+    looks = []
+    for (column, _), (low, high) in wide.items():
+        x = F.col(column).cast("double")
+        inside = F.when((x >= low) & (x <= high), x)
+        looks.append(F.struct(F.count_if(x < low), F.count(inside), _sketched(inside, [i / STEPS for i in range(STEPS + 1)])))
+    closer = {}
+    for ((column, p), _), (below, size, steps) in zip(wide.items(), df.agg(*looks).first()):
+        place = (p * (counts[column] - 1) - below) / size * STEPS
+        first, last = (min(max(int(place + d), 0), STEPS) for d in (-margin * STEPS, margin * STEPS + 1))
+        closer[column, p] = (steps[first], steps[last]), size * (last - first) / STEPS
+    return closer
+
+
+def quantiles_and_summary(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
+                          summary: Sequence[Column] = (), max_values: int = MAX_VALUES,
+                          ) -> tuple[dict[str, list[float] | None], Row]:
+    """Quantiles of each numeric column's non-NULL values, interpolated at position
+    p * (n - 1), and the row of the aggregates ``summary`` from the first scan.
+
+    A column without values has None. ``max_values`` bounds the values that one
+    bracket may hold; it does not change the result.
     """
-    if not columns:
-        return {}
-    counts = df.agg(*[F.count(c).alias(c) for c in columns]).first()
-    whole = [c for c in columns if 0 < counts[c] <= max_values]
     found: dict[str, list[float] | None] = dict.fromkeys(columns)
-    if whole:
-        wanted = F.array(*[F.lit(float(p)) for p in probabilities])
-        row = df.agg(*[F.percentile(F.col(c).cast("double"), wanted).alias(c) for c in whole]).first()
-        found |= {c: list(row[c]) for c in whole}
-    large = [c for c in columns if counts[c] > max_values]
-    positions = {c: [p * (counts[c] - 1) for p in probabilities] for c in large}
-    ranks = {(c, f(x)) for c in large for x in positions[c] for f in (math.floor, math.ceil)}
-    values = _values_at(df, {(c, k): _Interval(c, 0, counts[c]) for c, k in ranks}, max_values)
-    for c in large:
-        ends = [(x - math.floor(x), values[c, math.floor(x)], values[c, math.ceil(x)]) for x in positions[c]]
-        found[c] = [low if low == high else (1 - part) * low + part * high for part, low, high in ends]
-    return found
-
-
-def _values_at(df: DataFrame, searches: dict[tuple[str, int], _Interval], max_values: int) -> dict:
-    """The value at each (column, rank), ranks counted from 0 in ascending order."""
-    found = {}
-    while searches:
-        keys = sorted(searches)
-        shares = [(k - searches[c, k].below + 0.5) / searches[c, k].size for c, k in keys]
-        row = df.select(*[searches[key].values().alias(f"v{i}") for i, key in enumerate(keys)]).agg(*[
-            F.expr(f"array(percentile_disc({share!r}D) WITHIN GROUP (ORDER BY v{i}))")
-            if searches[key].size <= max_values
-            else F.percentile_approx(f"v{i}", [max(share - 2 / ACCURACY, 0.0), min(share + 2 / ACCURACY, 1.0)], ACCURACY)
-            for i, (key, share) in enumerate(zip(keys, shares))
-        ]).first()
-        brackets = {key: ends for key, ends in zip(keys, row) if len(ends) == 2}
-        found |= {key: ends[0] for key, ends in zip(keys, row) if len(ends) == 1}
-        searches = _narrowed(df, searches, brackets, found) if brackets else {}
-    return found
-
-
-def _narrowed(df: DataFrame, searches: dict, brackets: dict, found: dict) -> dict:
-    """The part of each interval that holds its rank; a rank that falls on an end
-    of its bracket is added to ``found``."""
-    tallies = []
-    for (column, _), (a, b) in brackets.items():
-        x = F.col(column).cast("double")
-        tallies.append(F.array(*[F.count_if(test) for test in (x < a, x <= a, x < b, x <= b)]))
-    remaining = {}
-    for (key, (a, b)), (under_a, to_a, under_b, to_b) in zip(brackets.items(), df.agg(*tallies).first()):
-        (column, rank), old = key, searches[key]
-        if rank < under_a:
-            remaining[key] = _Interval(column, old.below, under_a - old.below, old.low, a)
-        elif rank < to_a:
-            found[key] = a
-        elif rank < under_b:
-            remaining[key] = _Interval(column, to_a, under_b - to_a, a, b)
-        elif rank < to_b:
-            found[key] = b
-        else:
-            remaining[key] = _Interval(column, to_b, old.below + old.size - to_b, b, old.high)
-    return remaining
+    missing, margin, figures = list(columns), MARGIN, None
+    while missing or figures is None:
+        taken = [F.lit(0), *summary] if figures is None else [F.lit(0)]
+        shares = [share for p in probabilities for share in (max(p - margin, 0.0), min(p + margin, 1.0))]
+        row = df.agg(*taken, *[F.count(c) for c in missing], *[_sketched(F.col(c).cast("double"), shares) for c in missing]).first()
+        figures = row[1:len(taken)] if figures is None else figures
+        counts = dict(zip(missing, row[len(taken):]))
+        ends = dict(zip(missing, row[len(taken) + len(missing):]))
+        missing = [c for c in missing if counts[c]]
+        brackets = {(c, p): b for c in missing for p, b in zip(probabilities, zip(ends[c][::2], ends[c][1::2]))}
+        sizes = {(c, p): 2 * margin * counts[c] for c, p in brackets}
+        while wide := {k: b for k, b in brackets.items() if sizes[k] > max_values and b[0] < b[1]}:
+            for key, (bracket, size) in _narrowed(df, wide, counts, margin).items():
+                stuck = bracket == brackets[key]
+                brackets[key], sizes[key] = bracket, 0 if stuck else size
+        if missing:
+            drawn = df.select(*[_drawn_together(F.col(c).cast("double"), [brackets[c, p] for p in probabilities]).alias(c)
+                                for c in missing])
+            wanted = F.array(*[F.lit(float(p)) for p in probabilities])
+            found |= {c: list(v) for c, v in zip(missing, drawn.agg(*[F.percentile(c, wanted) for c in missing]).first())}
+        missing = [c for c in missing if not all(
+            brackets[c, p][0] <= value <= brackets[c, p][1] for p, value in zip(probabilities, found[c]))]
+        margin *= 4
+    return found, figures
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
+                    max_values: int = MAX_VALUES) -> dict[str, list[float] | None]:
+    """Quantiles of each numeric column, as in ``quantiles_and_summary``."""
+    return quantiles_and_summary(df, columns, probabilities, max_values=max_values)[0] if columns else {}

@@ -233,14 +233,8 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog distinct counts of the same columns.
-
-    The sketches have a 1% relative standard error (16384 registers each, a
-    fixed few kilobytes per task whatever the data size); small counts are
-    estimated by linear counting and come out nearly exact.
-    """
-    counts = prof.distinct_counts(read_table(spark, data_dir, "daily_sales"), _DISTINCT, approximate=True, rsd=0.01)
-    return counts.select(*[F.col(c).cast("bigint").alias(c) for c in _DISTINCT])
+    """Estimated distinct counts of the same columns, from sketches of fixed size."""
+    return prof.approx_distinct_counts(read_table(spark, data_dir, "daily_sales"), _DISTINCT)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

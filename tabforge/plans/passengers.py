@@ -2,9 +2,8 @@
 
 Statistics that are fitted (medians, ranges, levels) are small tables or a
 few scalars, so they can be fitted on one set of rows and applied to another.
-Group medians are exact by default; their aggregate keeps one counter per
-distinct age per group, which stays small because ages have few distinct
-values. ``approx_median_impute`` uses a bounded-memory sketch instead.
+Group medians are exact by default, whatever the size of a group;
+``approx_median_impute`` uses a bounded-memory sketch instead.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from tabforge.operators import distributions as dist
 from tabforge.operators import profile as prof
 from tabforge.operators.joins import union_by_name
 from tabforge.operators.quantiles import exact_quantiles
+from tabforge.operators.running import exact_group_medians
 from tabforge.operators.sizing import broadcast_if_small
 from tabforge.sources.tables import PASSENGERS_TRAIN, read_table
 
@@ -109,11 +109,14 @@ def impute_by_aggregates(df: DataFrame, value: str, keys: Sequence[str],
 def impute_by_group(df: DataFrame, value: str, keys: Sequence[str], exact: bool = True,
                     accuracy: int = 10000) -> DataFrame:
     """Fill NULL ``value`` with its group's median; adds boolean ``imputed``."""
-    median = F.median if exact else lambda c: F.percentile_approx(c, 0.5, accuracy)
-    filled = impute_by_aggregates(df, value, keys, {"__filled": median})
+    if exact:
+        medians = exact_group_medians(df, value, keys)
+    else:
+        medians = group_aggregates(df, value, keys, {"median": lambda c: F.percentile_approx(c, 0.5, accuracy)})
+    filled = df.join(medians.withColumnRenamed("median", "__median"), list(keys), "left")
     return filled.select(
-        *[F.col("__filled").alias(value) if c == value else F.col(c) for c in df.columns],
-        (F.col(value).isNull() & F.col("__filled").isNotNull()).alias("imputed"),
+        *[F.coalesce(value, "__median").alias(value) if c == value else F.col(c) for c in df.columns],
+        (F.col(value).isNull() & F.col("__median").isNotNull()).alias("imputed"),
     )
 
 
