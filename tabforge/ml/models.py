@@ -121,6 +121,16 @@ def fit_trees(train: DataFrame, features: Sequence[str], label: str, preset: Tre
     return assembler, model
 
 
+def tree_errors(assembler, model, rows: DataFrame, label: str) -> list[float]:
+    """Mean squared error over ``rows`` of the first tree, the first two, and so on.
+
+    One pass over the rows scores all trees; each row counts once.
+    """
+    data = assembler.transform(rows).select(
+        "vec", F.col(label).cast("double").alias("__y"), F.lit(1.0).alias("__rows"))
+    return model.evaluateEachIteration(data, "squared")
+
+
 def tree_predict(assembler, model, df: DataFrame, out: str = "prediction") -> DataFrame:
     scored = model.transform(assembler.transform(df)).drop("vec")
     return scored.withColumnRenamed("prediction", out) if out != "prediction" else scored

@@ -107,7 +107,7 @@ def faceted_histogram(df: DataFrame, value: str, facet_labels: Sequence[Column],
         F.col(value).cast("double").alias("v"), F.explode(F.array(*facet_labels)).alias("facet")
     ).where(F.col("facet").isNotNull())
     ranges = rows.groupBy("facet").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    ranges = broadcast_if_small(ranges)
+    ranges = broadcast_if_small(cut_lineage(ranges, "facet-ranges"))
     counts = (
         rows.join(ranges, "facet")
         .select("facet", bin_index(F.col("v"), F.col("lo"), F.col("hi"), bins).alias("bin"))

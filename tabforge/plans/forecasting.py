@@ -113,6 +113,28 @@ def tree_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     return result
 
 
+def error_per_tree(rows: DataFrame, preset: models.TreePreset = models.TreePreset()) -> DataFrame:
+    """Error of the demand trees after each tree, on the months they are fitted on and
+    on the last known month, which is held out. ``best`` marks the fewest trees with
+    the lowest held-out error."""
+    training, held_out = rows.where(F.col("date_block_num") < MONTHS - 1), rows.where(F.col("date_block_num") == MONTHS - 1)
+    trees = models.fit_trees(training, TREE_FEATURES, "label", preset)
+    training_mse = models.tree_errors(*trees, training, "label")
+    held_out_mse = [None] * len(training_mse) if held_out.isEmpty() else models.tree_errors(*trees, held_out, "label")
+    best = None if held_out_mse[0] is None else held_out_mse.index(min(held_out_mse))
+    return rows.sparkSession.createDataFrame(
+        [(i + 1, a, b, i == best) for i, (a, b) in enumerate(zip(training_mse, held_out_mse))],
+        "trees int, training_mse double, held_out_mse double, best boolean",
+    )
+
+
+def tree_error_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the demand trees' error falls with each tree, to see how many are worth fitting."""
+    requests = read_table(spark, data_dir, "forecast_requests")
+    rows = demand_rows(RetailTables.load(spark, data_dir), requests)
+    return error_per_tree(storage.cut_lineage(rows, "demand-rows"))
+
+
 def fit_sequence_model(spark: SparkSession, data_dir: str):
     """The requests' histories, written once, and the pooled model fitted on them."""
     panel = storage.cut_lineage(_panel(spark, data_dir), "request_history")

@@ -26,6 +26,7 @@ from tabforge.plans.retail import (
     monthly_rollup,
 )
 from tabforge.sources.tables import read_table
+from tabforge.storage import cut_lineage, job_dir
 
 QUANTILE_PROBABILITIES = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.25, 0.75]
 SALES_NUMERIC = ["date_block_num", "shop_id", "item_id", "item_price", "item_cnt_day", "item_category_id"]
@@ -105,7 +106,7 @@ def late_arrivals(sales: DataFrame) -> DataFrame:
 
 def clean_lines_with_dates(t: RetailTables) -> DataFrame:
     """Cleaned denormalised lines that keep their date text."""
-    return clean(denormalize(t.sales, t.products, t.categories, t.outlets, with_item_name=False))
+    return clean(t)
 
 
 def cardinality(sides: dict[str, DataFrame]) -> DataFrame:
@@ -147,14 +148,21 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def restricted_rollup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Monthly training totals, the requests, and the totals restricted to
     requested outlets and requested items (each tested alone)."""
-    rollup = monthly_rollup(spark, data_dir)
+    rollup = cut_lineage(monthly_rollup(spark, data_dir), "monthly-rollup")
     requests = read_table(spark, data_dir, "forecast_requests")
     return rollup, requests, restrict_to_domain(rollup, requests, ["shop_id", "item_id"])
 
 
-def restrict_training_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly training rows whose outlet and item are both requested somewhere."""
-    return restricted_rollup(spark, data_dir)[2]
+def restrict_training_domain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly training rows whose outlet and item are both requested somewhere.
+
+    Writes the distinct outlets and items before and after to ``cardinality``.
+    """
+    rollup, requests, restricted = restricted_rollup(spark, data_dir)
+    sides = cardinality({"train": rollup, "requests": requests, "train_restricted": restricted})
+    base = out_dir or job_dir(spark, "restrict_training_domain")
+    sides.write.mode("overwrite").parquet(f"{base}/cardinality")
+    return restricted
 
 
 def compare_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ def launch_cells(sales: DataFrame, requests: DataFrame, products: DataFrame) ->
     """
     first = sales.groupBy("item_id").agg(F.min("date_block_num").alias("date_block_num")).where("date_block_num > 0")
     launched = with_category(first, products).withColumn("held_out", F.col("date_block_num") >= FIRST_HELD_OUT_MONTH)
-    outlets = requests.select("shop_id").distinct()
+    launched = storage.cut_lineage(launched, "first-months")
+    outlets = storage.cut_lineage(requests.select("shop_id").distinct(), "requested-outlets")
     sold = (
         sales.join(broadcast_if_small(launched), ["item_id", "date_block_num"])
         .join(broadcast_if_small(outlets), "shop_id", "left_semi")
@@ -126,7 +127,8 @@ def cold_start_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     launch_error(fit_launches(cells.where("NOT held_out")), cells.where("held_out")).write.mode("overwrite").parquet(
         f"{out_dir or storage.job_dir(spark, 'cold_start_forecast')}/held_out_error"
     )
-    cold = requests.join(broadcast_if_small(sales.select("item_id").distinct()), "item_id", "left_anti")
+    sold = storage.cut_lineage(sales.select("item_id").distinct(), "sold-items")
+    cold = requests.join(broadcast_if_small(sold), "item_id", "left_anti")
     return fit_launches(cells).forecast(with_category(cold, products), "item_cnt_month").select(
         "ID", "shop_id", "item_id", "item_cnt_month"
     )

@@ -102,7 +102,7 @@ def impute_by_aggregates(df: DataFrame, value: str, keys: Sequence[str],
     """
     fitted = {f"__{name}": f for name, f in aggregates.items()}
     groups = group_aggregates(fitted_on if fitted_on is not None else df, value, keys, fitted)
-    joined = df.join(broadcast_if_small(groups), list(keys), "left")
+    joined = df.join(broadcast_if_small(storage.cut_lineage(groups, "group-aggregates")), list(keys), "left")
     return joined.select(*df.columns, *[F.coalesce(value, f"__{name}").alias(name) for name in aggregates])
 
 

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.cleaning import below, floor_at, line_revenue, repair_from_peers
+from tabforge.operators.running import running_totals
 from tabforge.operators.sizing import broadcast_if_small
-from tabforge.plans.cleaning_steps import CLEANED, MONTH_KEYS, PRICE_LIMIT, QUANTITY_LIMIT, month_item_totals
+from tabforge.plans.cleaning_steps import CLEANED, MONTH_KEYS, PRICE_LIMIT, QUANTITY_LIMIT, REVENUE_TYPE, month_item_totals
 from tabforge.sources.tables import nan_to_null, read_table
 
 MONTHS = 34
@@ -77,25 +78,26 @@ def denormalize(sales: DataFrame, products: DataFrame, categories: DataFrame, ou
     return joined.select(*[c for c in sales.columns], *extra)
 
 
-def clean(lines: DataFrame) -> DataFrame:
-    """The forecasting job's cleaning, in its fixed order.
+def clean(t: RetailTables) -> DataFrame:
+    """The denormalised lines after the forecasting job's cleaning, in its fixed order.
 
     1. a negative price takes the mean positive price of its outlet, item and
-       month (NULL if none);
+       month (NULL if none); joins keep or drop such a group as a whole, so the
+       feed is repaired first and joined once;
     2. a negative quantity becomes 0;
     3. keep price < 100000 and quantity < 1000 (NULL prices drop);
     4. revenue = price as DECIMAL(18,2) times quantity as DECIMAL(10,0).
     """
-    repaired = repair_from_peers(lines, "item_price", MONTH_KEYS)
-    floored = repaired.withColumn("item_cnt_day", floor_at("item_cnt_day", 0.0))
+    repaired = repair_from_peers(t.sales, "item_price", MONTH_KEYS)
+    lines = denormalize(repaired, t.products, t.categories, t.outlets, with_item_name=False)
+    floored = lines.withColumn("item_cnt_day", floor_at("item_cnt_day", 0.0))
     kept = floored.where(below("item_price", PRICE_LIMIT) & below("item_cnt_day", QUANTITY_LIMIT))
     return kept.withColumn("revenue", line_revenue("item_price", "item_cnt_day"))
 
 
 def cleaned_lines(t: RetailTables) -> DataFrame:
     """Cleaned, denormalised sales lines with line revenue."""
-    lines = denormalize(t.sales, t.products, t.categories, t.outlets, with_item_name=False)
-    return clean(lines).select(
+    return clean(t).select(
         "date_block_num",
         "shop_id",
         "item_id",
@@ -271,6 +273,18 @@ def peak_revenue_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return peak_groups(cleaned_rollup(RetailTables.load(spark, data_dir)))
 
 
+def item_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All items by cleaned revenue, highest first, with their running share of the total."""
+    rollup = cleaned_rollup(RetailTables.load(spark, data_dir))
+    items = rollup.groupBy("item_id").agg(F.sum("revenue").cast(REVENUE_TYPE).alias("revenue"))
+    order = [F.col("revenue").desc(), F.col("item_id").asc()]
+    ranked = running_totals(items, order, {"rank": F.lit(1), "running_revenue": F.col("revenue")})
+    return ranked.select(
+        "rank", "item_id", "revenue", F.col("running_revenue").cast(REVENUE_TYPE).alias("running_revenue"),
+        F.try_divide(F.col("running_revenue").cast("double"), F.col("running_revenue_total").cast("double")).alias("running_share"),
+    ).withColumn("rank", F.col("rank").cast("bigint"))
+
+
 def pivot_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide monthly panel of raw netted units per sold outlet-item pair."""
     return monthly_panel(read_table(spark, data_dir, "daily_sales"))
@@ -329,6 +343,17 @@ clean AS (
 """
 )
 
+ITEM_REVENUE_RANKING_SQL = _CLEAN_CTE + """,
+items AS (SELECT item_id, SUM(revenue) AS revenue FROM clean GROUP BY item_id),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER w AS rank, SUM(revenue) OVER w AS running_revenue, SUM(revenue) OVER () AS total
+  FROM items WINDOW w AS (ORDER BY revenue DESC, item_id ROWS UNBOUNDED PRECEDING)
+)
+SELECT rank, item_id, revenue, running_revenue,
+       CASE WHEN total <> 0 THEN CAST(running_revenue AS DOUBLE) / CAST(total AS DOUBLE) END AS running_share
+FROM ranked
+"""
+
 SALES_STAR_JOIN_SQL = "WITH" + _STAR_JOIN_CTE + "\nSELECT * FROM joined"
 
 PRICE_REPAIR_SQL = """

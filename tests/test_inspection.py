@@ -31,6 +31,11 @@ def test_inspection_matches_reference_sql(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql, rel=1e-7, abs_tol=1e-7)
 
 
+def test_restriction_reports_outlets_and_items_on_each_side(spark, odd_dir, scratch):
+    ins.restrict_training_domain(spark, odd_dir, scratch).count()
+    assert_matches_sql(spark.read.parquet(f"{scratch}/cardinality"), odd_dir, ins.COMPARE_CARDINALITY_SQL)
+
+
 def test_approx_distinct_within_five_percent(spark, odd_dir):
     exact = ins.distinct_counts(spark, odd_dir).first().asDict()
     approx = ins.approx_distinct_counts(spark, odd_dir).first().asDict()

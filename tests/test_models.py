@@ -64,6 +64,22 @@ def test_tree_fit_beats_constant(spark, small_dir):
     assert stats["mse"] < stats["var"]
 
 
+def test_tree_errors_per_tree(spark):
+    rows = [(month, shop, item, 1, float(shop * item + month % 2)) for month in range(34) for shop in range(4) for item in range(6)]
+    rows = spark.createDataFrame(rows, "date_block_num int, shop_id long, item_id long, item_category_id long, label double")
+    shifted = rows.withColumn("label", F.when(F.col("date_block_num") == 33, 50.0).otherwise(F.col("label")))
+    preset = models.TreePreset(trees=8, learning_rate=0.5, min_rows_per_leaf=1)
+    found = [fc.error_per_tree(table, preset).orderBy("trees").collect()
+             for table in (rows, shifted, rows.where("date_block_num < 33"))]
+    full, other, without = found
+    assert [r["trees"] for r in full] == list(range(1, 9)) and sum(r["best"] for r in full) == 1
+    spread = rows.where("date_block_num < 33").agg(F.var_pop("label")).first()[0]
+    assert full[-1]["training_mse"] < full[0]["training_mse"] < spread
+    assert [r["training_mse"] for r in full] == [r["training_mse"] for r in other] == [r["training_mse"] for r in without]
+    assert full[-1]["held_out_mse"] < other[-1]["held_out_mse"]
+    assert all(r["held_out_mse"] is None and not r["best"] for r in without)
+
+
 def test_tree_forecast_one_finite_row_per_request(spark, small_dir, scratch):
     got = fc.tree_demand_forecast(spark, small_dir, out_dir=scratch).collect()
     ids = [r["ID"] for r in got]

@@ -34,6 +34,12 @@ def test_price_repair_does_not_shuffle_the_feed(spark, small_dir):
     assert "GreaterThan(item_price,0.0)" in plan
 
 
+def test_cleaning_joins_each_dimension_once(spark, small_dir):
+    plan = _plan(retail.clean_sales(spark, small_dir))
+    for dimension in ("products", "product_categories", "outlets"):
+        assert len([x for x in plan.splitlines() if "FileScan" in x and f"/{dimension}.parquet" in x]) == 1, dimension
+
+
 def test_monthly_rollup_scans_and_shuffles_the_feed_once(spark, small_dir):
     plan = _plan(retail.monthly_rollup(spark, small_dir))
     assert len([line for line in plan.splitlines() if "FileScan" in line and "daily_sales" in line]) == 1

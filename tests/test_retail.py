@@ -20,6 +20,7 @@ CASES = [
     (retail.monthly_category_revenue, retail.MONTHLY_CATEGORY_REVENUE_SQL),
     (retail.peak_revenue_groups, retail.PEAK_REVENUE_GROUPS_SQL),
     (retail.pivot_panel, retail.PIVOT_PANEL_SQL),
+    (retail.item_revenue_ranking, retail.ITEM_REVENUE_RANKING_SQL),
     (retail.sales_without_repeats, retail.SALES_WITHOUT_REPEATS_SQL),
     (retail.request_star_join, retail.REQUEST_STAR_JOIN_SQL),
     (reports.cleaning_audit, reports_sql.CLEANING_AUDIT_SQL),
