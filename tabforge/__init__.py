@@ -15,7 +15,7 @@ Layout:
                     forecast post-processing.
 * ``ml``         -- MLlib model fitting/scoring and batch network scoring.
 * ``plans``      -- the end-to-end jobs, each a function of (spark, data_dir).
-* ``streaming``  -- Structured Streaming jobs and keyed table upserts.
+* ``streaming``  -- Structured Streaming jobs and their running totals.
 """
 
 __version__ = "0.1.0"

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from tabforge import storage
 from tabforge.sources.tables import read_table
-from tabforge.streaming.keyed_table import MonthTable
 
 MERGE_SCHEMA = T.StructType(
     [
@@ -36,30 +35,38 @@ def delivery_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_delivery(table: MonthTable, sales: DataFrame, months: Sequence[int]) -> None:
-    """Replace the stored months ``months`` with their totals from ``sales``."""
-    delivery = sales.where(F.col("date_block_num").isin(list(months)))
-    table.replace_months(delivery_totals(delivery), months, slot="merge")
+def merge_delivery(sales: DataFrame, months: Sequence[int], path: str) -> None:
+    """Replace the stored ``months`` below ``path`` with their totals from ``sales``.
 
+    A month without lines gets one row that is NULL but for the month, which
+    ``stored_rollup`` skips: an overwrite leaves months alone that it has no row for.
+    """
+    if not len(months):
+        return
+    totals = delivery_totals(sales.where(F.col("date_block_num").isin(list(months))))
+    every = sales.sparkSession.createDataFrame([(m,) for m in months], "date_block_num int")
+    emptied = every.distinct().join(totals.select("date_block_num").distinct(), "date_block_num", "left_anti")
+    totals.unionByName(emptied, allowMissingColumns=True).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("date_block_num").parquet(path)
 
-def rollup_table(spark: SparkSession, path: str) -> MonthTable:
-    return MonthTable(spark, path, MERGE_SCHEMA, KEYS, staging=f"{path}_staging")
+
+def stored_rollup(spark: SparkSession, path: str) -> DataFrame:
+    """The stored totals of all months."""
+    return spark.read.schema(MERGE_SCHEMA).parquet(path).select(*MERGE_SCHEMA.names).where("line_count IS NOT NULL")
 
 
 def rollup_month_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the whole feed as one delivery per month set, then redeliver the
-    first and last months again; the stored table equals the full rollup."""
-    base = out_dir or storage.job_dir(spark, "rollup_month_merge")
-    table = rollup_table(spark, f"{base}/rollup")
+    """Merge the feed in two deliveries, the later months first, then deliver the last
+    and the first month again; the stored table equals the full rollup."""
+    path = f"{out_dir or storage.job_dir(spark, 'rollup_month_merge')}/rollup"
     sales = read_table(spark, data_dir, "daily_sales")
     months = sorted(r[0] for r in sales.select("date_block_num").distinct().collect() if r[0] is not None)
     if not months:
-        return table.read()
-    merge_delivery(table, sales, months[len(months) // 2 :])
-    merge_delivery(table, sales, months[: len(months) // 2])
-    merge_delivery(table, sales, [months[-1]])
-    merge_delivery(table, sales, [months[0]])
-    return table.read()
+        return spark.createDataFrame([], MERGE_SCHEMA)
+    half = len(months) // 2
+    for delivered in (months[half:], months[:half], months[-1:], months[:1]):
+        merge_delivery(sales, delivered, path)
+    return stored_rollup(spark, path)
 
 
 ROLLUP_MONTH_MERGE_SQL = """

@@ -14,7 +14,6 @@ RocksDB provider before the first run.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,8 +25,8 @@ from tabforge.operators.sizing import broadcast_if_small
 from tabforge.plans import ingest
 from tabforge.plans.forecasting import request_history
 from tabforge.sources.tables import read_table
-from tabforge.streaming.keyed_table import MonthTable
 from tabforge.streaming.sources import table_stream
+from tabforge.streaming.totals import latest_totals, write_totals
 
 ROLLUP_SCHEMA = T.StructType(
     [
@@ -47,10 +46,6 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 ROLLUP_KEYS = ["date_block_num", "shop_id", "item_id"]
-# Hash buckets per month in the streaming tables: a micro-batch rewrites only
-# the (month, bucket) partitions its changed keys fall in. Raise it so that
-# one bucket of a month stays at a few hundred MB.
-TABLE_BUCKETS = 8
 
 
 def _run(writer, trigger: dict | None):
@@ -61,35 +56,16 @@ def _run(writer, trigger: dict | None):
     return query
 
 
-def _upsert_sink(table: MonthTable):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # The upsert reads the batch three times (touched partitions, changed
-        # keys, changed rows); keep it (memory, spilling to disk) so the scan
-        # and state-store aggregate run once.
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            table.upsert(batch, slot=f"batch-{batch_id % 2}", batch_id=batch_id)
-        finally:
-            batch.unpersist()
-
-    return write
-
-
 def monthly_rollup_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                          buckets: int = TABLE_BUCKETS) -> DataFrame:
+                          trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep units and revenue per (month, outlet, item) current as lines stream in.
 
     Raw values, no cleaning: returns net, a NULL price adds nothing to revenue
     while its quantity counts, and a late line updates its own month whenever
-    it arrives. The streaming aggregate's state holds the running totals;
-    each micro-batch upserts the changed keys' totals into a table keyed by
-    month, outlet and item, split into ``buckets`` hash buckets per month so
-    a batch rewrites only the buckets its keys fall in.
+    it arrives. The streaming aggregate's state holds the running totals, and
+    each micro-batch stores those that it changed.
     """
     base = out_dir or storage.job_dir(spark, "monthly_rollup_stream")
-    table = MonthTable(spark, f"{base}/rollup", ROLLUP_SCHEMA, ROLLUP_KEYS, staging=f"{base}/checkpoint/staging",
-                        buckets=buckets)
     lines = table_stream(spark, data_dir, "daily_sales", max_files_per_trigger)
     totals = lines.groupBy(*ROLLUP_KEYS).agg(
         F.sum("item_cnt_day").alias("item_cnt_month"),
@@ -98,24 +74,21 @@ def monthly_rollup_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", f"{base}/checkpoint")
-        .foreachBatch(_upsert_sink(table))
+        .foreachBatch(write_totals(f"{base}/rollup"))
     )
     _run(writer, trigger)
-    return table.read()
+    return latest_totals(spark, f"{base}/rollup", ROLLUP_SCHEMA, ROLLUP_KEYS)
 
 
 def request_history_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                           buckets: int = TABLE_BUCKETS) -> DataFrame:
+                           trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each requested pair's 34-month history current as lines stream in.
 
     Lines of pairs nobody requested are dropped by a stream-static semi-join
-    before the aggregate; monthly totals are upserted into a keyed table and
-    the histories are assembled from it on demand.
+    before the aggregate; the histories are assembled from the monthly totals
+    on demand.
     """
     base = out_dir or storage.job_dir(spark, "request_history_stream")
-    table = MonthTable(spark, f"{base}/monthly", HISTORY_SCHEMA, ROLLUP_KEYS, staging=f"{base}/checkpoint/staging",
-                        buckets=buckets)
     requests = read_table(spark, data_dir, "forecast_requests")
     pairs = broadcast_if_small(requests.select("shop_id", "item_id").distinct())
     lines = table_stream(spark, data_dir, "daily_sales", max_files_per_trigger)
@@ -127,10 +100,10 @@ def request_history_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", f"{base}/checkpoint")
-        .foreachBatch(_upsert_sink(table))
+        .foreachBatch(write_totals(f"{base}/monthly"))
     )
     _run(writer, trigger)
-    monthly = table.read().withColumnRenamed("item_cnt_month", "item_cnt_day")
+    monthly = latest_totals(spark, f"{base}/monthly", HISTORY_SCHEMA, ROLLUP_KEYS).withColumnRenamed("item_cnt_month", "item_cnt_day")
     return request_history(monthly, requests).select("ID", "shop_id", "item_id", "history")
 
 

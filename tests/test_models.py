@@ -68,7 +68,7 @@ def test_tree_errors_per_tree(spark):
     rows = [(month, shop, item, 1, float(shop * item + month % 2)) for month in range(34) for shop in range(4) for item in range(6)]
     rows = spark.createDataFrame(rows, "date_block_num int, shop_id long, item_id long, item_category_id long, label double")
     shifted = rows.withColumn("label", F.when(F.col("date_block_num") == 33, 50.0).otherwise(F.col("label")))
-    preset = models.TreePreset(trees=8, learning_rate=0.5, min_rows_per_leaf=1)
+    preset = models.TreePreset(trees=8, depth=1, learning_rate=0.5, min_rows_per_leaf=1)
     found = [fc.error_per_tree(table, preset).orderBy("trees").collect()
              for table in (rows, shifted, rows.where("date_block_num < 33"))]
     full, other, without = found

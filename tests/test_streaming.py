@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.cleaning import line_revenue
 from tabforge.plans import forecasting, ingest
+from tabforge.plans import rollup_merge as rm
 from tabforge.sources.tables import read_table
 from tabforge.streaming import jobs
-from tabforge.streaming.keyed_table import MonthTable
-from tests.oracle import _rows, _sort_key, _rounded
+from tabforge.streaming.totals import latest_totals, write_totals
+from tests.oracle import _rows, _rounded, _sort_key, assert_matches_sql
 
 
 def _same(a, b):
@@ -123,27 +124,22 @@ def test_closed_months_count_lines_by_their_own_arrival(spark, scratch):
     assert [r[0] for r in closed] == [january]
 
 
-def test_replayed_batch_restores_partitions_lost_in_a_swap(spark, scratch):
-    """A swap that stopped after deleting a partition loses no row."""
-    table = MonthTable(spark, os.path.join(scratch, "table"), jobs.HISTORY_SCHEMA, jobs.ROLLUP_KEYS)
-    first = spark.createDataFrame([(0, 1, 1, 5.0), (0, 2, 1, 6.0)], jobs.HISTORY_SCHEMA)
-    change = spark.createDataFrame([(0, 1, 1, 7.0)], jobs.HISTORY_SCHEMA)
-    table.upsert(first, slot="batch-0", batch_id=0)
-    table.upsert(change, slot="batch-1", batch_id=1)
-    os.rename(os.path.join(scratch, "table", "date_block_num=0"), os.path.join(scratch, "lost"))
-    table.upsert(change, slot="batch-1", batch_id=1)
-    assert {tuple(r) for r in table.read().collect()} == {(0, 1, 1, 7.0), (0, 2, 1, 6.0)}
+def test_latest_batch_wins_and_a_replay_replaces_its_own(spark, scratch):
+    write, path = write_totals(os.path.join(scratch, "totals")), os.path.join(scratch, "totals")
+    assert latest_totals(spark, path, jobs.HISTORY_SCHEMA, jobs.ROLLUP_KEYS).count() == 0
+    batches = [[(0, 1, 1, 5.0), (0, 2, 1, 6.0), (None, 2, None, 1.0)], [(0, 1, 1, 7.0), (None, 2, None, None)], []]
+    for batch_id, rows in [*enumerate(batches), (1, batches[1]), (10, [(0, 2, 1, 8.0)])]:
+        write(spark.createDataFrame(rows, jobs.HISTORY_SCHEMA), batch_id)
+    got = latest_totals(spark, path, jobs.HISTORY_SCHEMA, jobs.ROLLUP_KEYS).collect()
+    assert {tuple(r) for r in got} == {(0, 1, 1, 7.0), (0, 2, 1, 8.0), (None, 2, None, None)} and len(got) == 3
 
 
 def test_emptied_month_loses_its_rows(spark, scratch):
-    from tabforge.plans import rollup_merge as rm
-
-    table = rm.rollup_table(spark, os.path.join(scratch, "rollup"))
     sales = spark.createDataFrame([(0, 1, 1, 5.0), (1, 1, 1, 6.0)], jobs.HISTORY_SCHEMA).withColumnRenamed(
         "item_cnt_month", "item_cnt_day")
-    rm.merge_delivery(table, sales, [0, 1])
-    rm.merge_delivery(table, sales.where("date_block_num = 1"), [0])
-    assert [tuple(r) for r in table.read().collect()] == [(1, 1, 1, 6.0, 1)]
+    rm.merge_delivery(sales, [0, 1], f"{scratch}/rollup")
+    rm.merge_delivery(sales.where("date_block_num = 1"), [0], f"{scratch}/rollup")
+    assert [tuple(r) for r in rm.stored_rollup(spark, f"{scratch}/rollup").collect()] == [(1, 1, 1, 6.0, 1)]
 
 
 def test_ingest_without_an_accepted_line(spark, scratch):
@@ -163,93 +159,9 @@ def test_batch_ingest_rerun_replaces_output(spark, odd_dir, scratch):
 
 
 def test_month_merge_is_idempotent_in_any_order(spark, odd_dir, scratch):
-    from tabforge.plans import rollup_merge as rm
-    from tests.oracle import assert_matches_sql
-
-    table = rm.rollup_table(spark, os.path.join(scratch, "rollup"))
-    sales = read_table(spark, odd_dir, "daily_sales")
-    months = list(range(34))
-    for m in [5, 33, 0, 5, 12]:
-        rm.merge_delivery(table, sales, [m])
-    rm.merge_delivery(table, sales, [m for m in months if m not in (5, 33, 0, 12)])
-    rm.merge_delivery(table, sales, [33])
-    assert_matches_sql(table.read(), odd_dir, rm.ROLLUP_MONTH_MERGE_SQL)
+    sales, path = read_table(spark, odd_dir, "daily_sales"), os.path.join(scratch, "rollup")
+    for months in [[5], [33], [0], [5], [12], [m for m in range(34) if m not in (5, 33, 0, 12)], [33]]:
+        rm.merge_delivery(sales, months, path)
+    assert_matches_sql(rm.stored_rollup(spark, path), odd_dir, rm.ROLLUP_MONTH_MERGE_SQL)
     assert_matches_sql(rm.rollup_month_merge(spark, odd_dir, out_dir=os.path.join(scratch, "job")), odd_dir,
                        rm.ROLLUP_MONTH_MERGE_SQL)
-
-
-def _part_files(path):
-    """Data file names per partition folder below ``path``."""
-    found = {}
-    for root, _, files in os.walk(path):
-        names = sorted(f for f in files if f.endswith(".parquet"))
-        if names:
-            found[os.path.relpath(root, path)] = names
-    return found
-
-
-@pytest.mark.parametrize("buckets", [1, 4])
-def test_keyed_table_upserts_match_a_dictionary(spark, scratch, buckets):
-    from pyspark.sql import types as T
-
-    schema = T.StructType([
-        T.StructField("date_block_num", T.IntegerType()),
-        T.StructField("shop_id", T.LongType()),
-        T.StructField("item_id", T.LongType()),
-        T.StructField("v", T.DoubleType()),
-    ])
-    table = MonthTable(spark, os.path.join(scratch, "t"), schema,
-                       ["date_block_num", "shop_id", "item_id"], buckets=buckets)
-    model = {}
-    # NULL months and keys on purpose: they must match null-safely.
-    batches = [
-        [(0, 1, 1, 1.0), (0, 1, 2, 2.0), (1, 2, 1, 3.0), (None, 1, 1, 4.0), (1, None, 5, 5.0)],
-        [(0, 1, 1, 10.0), (None, 1, 1, 40.0), (1, None, 5, 50.0), (2, 7, 7, 7.0)],
-        [(1, 2, 1, 30.0), (1, 2, 1, 30.0)],
-        [],
-    ]
-    for rows in batches:
-        before = _part_files(table.path)
-        change = spark.createDataFrame(list(dict.fromkeys(rows)), schema)
-        touched = {
-            os.path.join(*(f"{c}={'__HIVE_DEFAULT_PARTITION__' if r[c] is None else r[c]}" for c in table.partitions))
-            for r in table._with_bucket(change).select(*table.partitions).distinct().collect()
-        }
-        table.upsert(change)
-        for r in rows:
-            model[r[:3]] = r[3]
-        after = _part_files(table.path)
-        for part, names in before.items():
-            if part not in touched:
-                assert after.get(part) == names
-        got = {(r[0], r[1], r[2]): r[3] for r in table.read().collect()}
-        assert table.read().count() == len(model)
-        assert got == model
-    if buckets > 1:
-        with pytest.raises(ValueError):
-            table.replace_months(spark.createDataFrame([(0, 1, 1, 1.0)], schema), [0])
-    other = MonthTable(spark, table.path, schema, table.keys, buckets=buckets + 1)
-    with pytest.raises(ValueError, match="bucket"):
-        other.read()
-
-
-def test_bucketed_upsert_rewrites_one_bucket_of_a_month(spark, scratch):
-    from pyspark.sql import types as T
-
-    schema = T.StructType([
-        T.StructField("date_block_num", T.IntegerType()),
-        T.StructField("shop_id", T.LongType()),
-        T.StructField("item_id", T.LongType()),
-        T.StructField("v", T.DoubleType()),
-    ])
-    table = MonthTable(spark, os.path.join(scratch, "t"), schema,
-                       ["date_block_num", "shop_id", "item_id"], buckets=8)
-    table.upsert(spark.createDataFrame([(0, 1, i, float(i)) for i in range(200)], schema))
-    before = _part_files(table.path)
-    assert len(before) == 8
-    table.upsert(spark.createDataFrame([(0, 1, 7, -1.0)], schema))
-    after = _part_files(table.path)
-    assert set(after) == set(before)
-    assert sum(before[p] != after.get(p) for p in before) == 1
-    rows = {r["item_id"]: r["v"] for r in table.read().collect()}
-    assert len(rows) == 200 and rows[7] == -1.0 and rows[8] == 8.0
