@@ -29,6 +29,12 @@ def column_values(batch: pa.RecordBatch, name: str) -> list:
     return batch.column(batch.schema.get_field_index(name)).to_pylist()
 
 
+def with_plain_names(docs: DataFrame, *needed: str) -> DataFrame:
+    """``docs`` with all columns but ``needed`` named c0, c1, ... by their place, so
+    that none can clash with a column that an operator adds for itself."""
+    return docs.toDF(*[c if c in needed else f"c{i}" for i, c in enumerate(docs.columns)])
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows``."""
     for batch in batches:

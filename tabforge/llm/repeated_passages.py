@@ -26,21 +26,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabforge.llm.common import column_ddl, column_values, read_table, slices
+from tabforge.llm.common import column_ddl, column_values, read_table, slices, with_plain_names
 from tabforge.storage import cut_lineage
 
 PASSAGE_BYTES = 400
 ANCHOR_BYTES = 200
 #: Fewest words that tell a passage; with less, common phrases would go.
 LEAST_WORDS = 10
+#: Words of the shorter passages that are reported.
+REPORTED_WORDS = 51
 #: Bytes of a text that are hashed at once.
 PART_BYTES = 1 << 20
-#: Column that tells rows apart beside those of the documents.
+#: Column that tells rows apart beside those of the documents, and its type.
 _ROW = "_row_of_text"
+_ROW_TYPE = "struct<one:long, other:long>"
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -190,7 +193,7 @@ def _runs(rows: DataFrame, passages: Passages) -> DataFrame:
                     names=["row_id", "anchor", "run", "first", "windows", "copies"],
                 )
 
-    return rows.mapInArrow(runs, "row_id long, anchor long, run long, first long, windows long, copies long")
+    return rows.mapInArrow(runs, f"row_id {_ROW_TYPE}, anchor long, run long, first long, windows long, copies long")
 
 
 def _windows(keyed: DataFrame, passages: Passages) -> DataFrame:
@@ -198,7 +201,8 @@ def _windows(keyed: DataFrame, passages: Passages) -> DataFrame:
     whose number of equals tells whether one is alone."""
     def windows(batches):
         for batch in slices(batches, 64):
-            for row, text, runs in zip(*(column_values(batch, c) for c in (_ROW, "text", "_runs_of_text"))):
+            row_ids = batch.column(batch.schema.get_field_index(_ROW))
+            for i, (text, runs) in enumerate(zip(*(column_values(batch, c) for c in ("text", "_runs_of_text")))):
                 raw = _units(text, passages)
                 places = np.concatenate([np.arange(r["first"], r["first"] + r["windows"]) for r in runs])
                 alone = np.repeat([r["n"] == 1 for r in runs], [r["windows"] for r in runs])
@@ -208,12 +212,12 @@ def _windows(keyed: DataFrame, passages: Passages) -> DataFrame:
                         at = places[own]
                         hashes = Hashes(part).of(at - offset, at - offset + passages.size)
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(at), row)), pa.array(at), pa.array(hashes.view(np.int64)),
+                            [row_ids.take(pa.array(np.full(len(at), i))), pa.array(at), pa.array(hashes.view(np.int64)),
                              pa.array(alone[own])],
                             names=["row_id", "first", "window", "alone"],
                         )
 
-    return keyed.mapInArrow(windows, "row_id long, first long, window long, alone boolean")
+    return keyed.mapInArrow(windows, f"row_id {_ROW_TYPE}, first long, window long, alone boolean")
 
 
 def _repeated(keyed: DataFrame, passages: Passages) -> DataFrame:
@@ -268,10 +272,19 @@ def cut(text: str | None, repeats: list[dict] | None) -> tuple[bytes, int]:
     return raw[~gone].tobytes(), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
 
 
+def _kinds(words: int | None) -> list[Passages]:
+    return [BYTE_PASSAGES] if words is None else [BYTE_PASSAGES, word_passages(words)]
+
+
+def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """Two hashes of id and text, as one would be shared by chance in a very large
+    table. Equal rows share both, and repeat each other anyway."""
+    return F.struct(F.xxhash64(doc_id, text).alias("one"), F.xxhash64(F.lit("other"), text, doc_id).alias("other"))
+
+
 def _with_repeats(docs: DataFrame, *kinds: Passages) -> DataFrame:
-    """``docs`` with the repeats of each row in a last column. Rows are told
-    apart by a hash of id and text; equal rows repeat each other anyway."""
-    keyed = docs.withColumn(_ROW, F.xxhash64("doc_id", "text"))
+    """``docs`` with the repeats of each row in a last column."""
+    keyed = docs.withColumn(_ROW, row_key())
     found = reduce(DataFrame.unionByName, [_repeated(keyed, passages) for passages in kinds])
     # Equal rows share an id and find the same stretches, which the set holds once.
     repeats = found.groupBy(F.col("row_id").alias(_ROW)).agg(
@@ -280,9 +293,12 @@ def _with_repeats(docs: DataFrame, *kinds: Passages) -> DataFrame:
     return keyed.join(repeats, _ROW, "left").select(*docs.columns, "_repeats_of_text")
 
 
-def cut_repeats(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept_bytes) of every row of
-    ``docs`` (doc_id, text), all repeated passages removed.
+def cut_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, n_spans, kept_bytes, n_in_passages) of every row
+    of ``docs`` (doc_id, text), all repeated passages of ``PASSAGE_BYTES`` bytes removed.
+
+    ``n_in_passages`` counts the bytes that lie in these passages or, if ``words`` is
+    given, in shorter ones of that many words, which are reported but stay.
 
     Texts are UTF-8 bytes, null texts empty; matches never cross texts, and all
     are judged on the texts as given. Of repeated rows and copies none stays,
@@ -291,17 +307,20 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     def removed(batches):
         for batch in slices(batches, 256):
             texts, repeats = column_values(batch, "text"), column_values(batch, "_repeats_of_text")
-            kept = [cut(t, r) for t, r in zip(texts, repeats)]
+            kept = [cut(t, [x for x in r or [] if not x["in_words"]]) for t, r in zip(texts, repeats)]
+            beyond = [len(cut(t, r)[0]) for t, r in zip(texts, repeats)]
             sizes = [len(_raw(t)) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()),
                  pa.array([n - len(k) for n, (k, _) in zip(sizes, kept)], pa.int64()),
-                 pa.array([spans for _, spans in kept], pa.int64()), pa.array([k for k, _ in kept], pa.binary())],
-                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes"],
+                 pa.array([spans for _, spans in kept], pa.int64()), pa.array([k for k, _ in kept], pa.binary()),
+                 pa.array([n - k for n, k in zip(sizes, beyond)], pa.int64())],
+                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes", "n_in_passages"],
             )
 
-    return _with_repeats(docs.select("doc_id", "text"), BYTE_PASSAGES).mapInArrow(
-        removed, f"{column_ddl(docs, 'doc_id')}, n_bytes long, n_removed long, n_spans long, kept_bytes binary"
+    return _with_repeats(docs.select("doc_id", "text"), *_kinds(words)).mapInArrow(
+        removed, f"{column_ddl(docs, 'doc_id')}, n_bytes long, n_removed long, n_spans long, kept_bytes binary, "
+        "n_in_passages long"
     )
 
 
@@ -309,9 +328,9 @@ def remove_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
     """``docs`` with all repeated passages removed from the texts: those of
     ``PASSAGE_BYTES`` bytes and, if ``words`` is given, also shorter ones of that
     many words. A character that loses some of its bytes goes as a whole; null
-    texts stay null."""
-    kinds = [BYTE_PASSAGES] if words is None else [BYTE_PASSAGES, word_passages(words)]
-
+    texts stay null. Repeated rows repeat each other, so long ones lose all text.
+    Other columns stay, whatever their names; an empty table stays empty."""
+    names, docs = docs.columns, with_plain_names(docs, "doc_id", "text")
     def removed(batches):
         for batch in slices(batches, 256):
             at = batch.schema.get_field_index("text")
@@ -323,10 +342,12 @@ def remove_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
 
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in docs.schema.fields])
-    return _with_repeats(docs, *kinds).mapInArrow(removed, schema)
+    return _with_repeats(docs, *_kinds(words)).mapInArrow(removed, schema).toDF(*names)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document is repeated, and a digest of what stays."""
-    found = cut_repeats(read_table(spark, data_dir, "documents"))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    """How much of every document is repeated, and a digest of what stays; also how
+    much lies in repeated passages of over 50 words, which may be shorter."""
+    found = cut_repeats(read_table(spark, data_dir, "documents"), REPORTED_WORDS)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"),
+                        "n_in_passages")

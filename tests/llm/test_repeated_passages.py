@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
@@ -95,13 +96,34 @@ def test_word_passages_match_plain_search(spark):
     size = rp.word_passages(51).size
     split = [(t or "").encode().split() for t in texts]
     counts = Counter(tuple(w[i : i + size]) for w in split for i in range(len(w) - size + 1))
-    keyed = documents(spark, texts).withColumn(rp._ROW, F.col("doc_id"))
-    found = {(r["row_id"], i) for r in rp._repeated(keyed, rp.word_passages(51)).collect()
+    keyed = documents(spark, texts).withColumn(rp._ROW, F.struct(F.col("doc_id").alias("one"), F.lit(0).cast("long").alias("other")))
+    found = {(r["row_id"]["one"], i) for r in rp._repeated(keyed, rp.word_passages(51)).collect()
              for i in range(r["first"], r["first"] + r["length"] - size + 1)}
     assert found == {(row, i) for row, w in enumerate(split) for i in range(len(w) - size + 1)
                      if counts[tuple(w[i : i + size])] > 1}
 
 
+def test_rows_that_share_a_hash_keep_their_own_cuts(spark, monkeypatch):
+    texts, rows = made_up_texts(), rp.row_key
+    monkeypatch.setattr(rp, "row_key", lambda: F.struct(F.lit(7).cast("long").alias("one"), rows().getField("other").alias("other")))
+    assert removed(spark, texts) == plain(texts)
+
+
+def test_bytes_in_passages_of_many_words(spark, scratch):
+    """The report counts short passages without removing them."""
+    rng = random.Random(12)
+    passage, own = prose(rng, 51), [prose(rng, 60) for _ in range(3)]
+    texts = [f"{own[0]} {passage}", f"{passage} {own[1]}", own[2], prose(rng, 200), None]
+    texts.append(texts[3])
+    documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    found = {r["doc_id"]: r for r in rp.documents_without_repeats(spark, scratch).collect()}
+    size = len(passage.encode())
+    assert [found[i]["n_removed"] for i in range(5)] == [0, 0, 0, len(texts[3]), 0]
+    assert all(0 <= size - found[i]["n_in_passages"] < 30 for i in (0, 1))
+    assert [found[i]["n_in_passages"] for i in range(2, 6)] == [0, len(texts[3]), 0, len(texts[3])]
+    assert all(found[i]["kept_sha256"] == hashlib.sha256((texts[i] or "").encode()).hexdigest() for i in (0, 1, 2, 4))
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert removed(spark, []) == []
     docs = documents(spark, [prose(random.Random(7), 200)])
