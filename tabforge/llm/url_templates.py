@@ -31,8 +31,8 @@ RULES = {
     "com/fr/": "allow",
     "com/de/": "block",
 }
-#: Segments that a template keeps; what follows them is one last segment.
-DEPTH = 3
+#: Fewest segments that a template keeps; what follows them is one last segment.
+LEAST_DEPTH = 3
 #: A branch is variable with more values than this that occur less than twice on average.
 MAX_VALUES = 16
 MIN_REPEATS = 2
@@ -62,20 +62,22 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return fitting
 
 
-def _segments(path: Column) -> list[Column]:
-    """The first segments with numbers as ``#``, and the rest as one."""
-    parts = F.split(F.regexp_replace(path, r"[0-9]+", "#"), "/")
-    first = [F.coalesce(F.get(parts, F.lit(i)), F.lit("")) for i in range(1, DEPTH + 1)]
-    return [*first, F.when(F.size(parts) > DEPTH + 1, "**").otherwise("")]
+def template_depth(rules: dict[str, str]) -> int:
+    """Segments that templates must keep to tell apart what the longest rule does."""
+    return max([LEAST_DEPTH, *(rule.count("/") for rule in rules)])
 
 
-NAMES = [f"s{i}" for i in range(1, DEPTH + 2)]
+def _segments(path: Column, depth: int) -> list[Column]:
+    """The first segments with numbers as ``#``, and the rest as one."""
+    parts = F.split(F.regexp_replace(path, r"[0-9]+", "#"), "/")
+    first = [F.coalesce(F.get(parts, F.lit(i)), F.lit("")) for i in range(1, depth + 1)]
+    return [*first, F.when(F.size(parts) > depth + 1, "**").otherwise("")]
 
 
-def _templates(paths: DataFrame) -> DataFrame:
+def _templates(paths: DataFrame, names: list[str]) -> DataFrame:
     """``paths`` with a template t1, t2, ... for its segments s1, s2, ..."""
-    out = paths.withColumns({f"t{i}": F.col(n) for i, n in enumerate(NAMES, 1)})
-    for depth in range(1, DEPTH + 1):
+    out = paths.withColumns({f"t{i}": F.col(n) for i, n in enumerate(names, 1)})
+    for depth in range(1, len(names)):
         above, own = ["host", *(f"t{i}" for i in range(1, depth))], f"t{depth}"
         values = out.groupBy(*above, own).agg(F.sum("n").alias("n"))
         variable = (
@@ -87,9 +89,8 @@ def _templates(paths: DataFrame) -> DataFrame:
     return out
 
 
-def _purity(templates: DataFrame) -> DataFrame:
+def _purity(templates: DataFrame, whole: list[str]) -> DataFrame:
     """(host, t1, ..., blocked_share) per template, smoothed from the top down."""
-    whole = [f"t{i}" for i in range(1, DEPTH + 2)]
     out = templates.groupBy("host", *whole).agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
     total = templates.agg(F.sum("labelled"), F.sum("blocked")).first()
     out = out.withColumn("share", F.lit((total[1] or 0) / (total[0] or 1)))
@@ -106,34 +107,38 @@ def _purity(templates: DataFrame) -> DataFrame:
     return out.select("host", *whole, F.col("share").alias("blocked_share"))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, depth: int | None = None) -> DataFrame:
     """(page_id, host, path, rule, verdict) of every row of ``pages`` (page_id, url).
 
     ``rule`` is null where none fits; then the template decides. A null URL and
     one without ``://`` have an empty host and path, which is a template of its
     own. If no rule fits any URL, all are allowed. Repeated rows are judged
-    each; other columns are ignored.
+    each; other columns are ignored, and an empty table gives an empty result.
+
+    Templates tell apart the first ``depth`` segments of a path, by default as many
+    as the longest rule names, three at least: no label depends on later ones.
     """
     rules = RULES if rules is None else rules
+    depth = depth or template_depth(rules)
+    names, whole = ([f"{kind}{i}" for i in range(1, depth + 2)] for kind in "st")
     host, path = host_and_path(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
     parsed = parsed.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
     decided = F.lit(None).cast("string")
     for rule, decision in rules.items():
         decided = F.when(F.col("rule") == rule, decision).otherwise(decided)
-    parsed = parsed.withColumn("decided", decided).withColumns(dict(zip(NAMES, _segments(F.col("path")))))
+    parsed = parsed.withColumn("decided", decided).withColumns(dict(zip(names, _segments(F.col("path"), depth))))
     paths = cut_lineage(
-        parsed.groupBy("host", *NAMES).agg(
+        parsed.groupBy("host", *names).agg(
             F.count(F.lit(1)).alias("n"), F.count("decided").alias("labelled"),
             F.count_if(F.col("decided") == "block").alias("blocked"),
         ),
         "url-paths",
     )
-    templates = cut_lineage(_templates(paths), "url-templates")
-    whole = [f"t{i}" for i in range(1, DEPTH + 2)]
-    judged = templates.join(_purity(templates), ["host", *whole]).select("host", *NAMES, "blocked_share")
+    templates = cut_lineage(_templates(paths, names), "url-templates")
+    judged = templates.join(_purity(templates, whole), ["host", *whole]).select("host", *names, "blocked_share")
     learnt = F.when(F.col("blocked_share") >= BLOCK_PURITY, "block").otherwise("allow")
-    return parsed.join(judged, ["host", *NAMES], "left").select(
+    return parsed.join(judged, ["host", *names], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("decided", learnt).alias("verdict")
     )
 
