@@ -29,6 +29,8 @@ GOOD_SCORE = 0.3
 HELD_OUT_OF = 5
 #: Share of the positives that a threshold must pass to count for the prior.
 LEAST_PASSED = 0.3
+#: Thresholds that are tried for the prior.
+THRESHOLDS = 64
 STEPS = 600
 L2 = 1e-4
 
@@ -58,8 +60,11 @@ class QualityModel:
     bias: float
     prior: float
 
+    def logits(self, features: np.ndarray) -> np.ndarray:
+        return _standardised(features, self.mean, self.spread) @ self.weights + self.bias
+
     def scores(self, features: np.ndarray) -> np.ndarray:
-        return _sigmoid(_standardised(features, self.mean, self.spread) @ self.weights + self.bias)
+        return _sigmoid(self.logits(features))
 
 
 def _standardised(features: np.ndarray, mean: np.ndarray, spread: np.ndarray) -> np.ndarray:
@@ -81,23 +86,32 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of positives in ``unlabelled``, from the scores of both.
+def prior_thresholds(positives: np.ndarray) -> np.ndarray:
+    """Scores at which the positives and the other documents are compared."""
+    return np.quantile(positives, np.linspace(0, 1 - LEAST_PASSED, THRESHOLDS))
+
+
+def estimate_prior(positives: np.ndarray, passed: np.ndarray, documents: int) -> float:
+    """The share of positives among ``documents``, from the scores of known ones and
+    the number of documents that pass each of their thresholds.
 
     Every threshold gives an upper bound. The lowest would be too low by
     chance on small samples, so the threshold is chosen with the error that
     its counts may have.
     """
-    thresholds = np.quantile(positives, np.linspace(0, 1 - LEAST_PASSED, 64))
-    of_positives = np.array([(positives >= t).mean() for t in thresholds])
-    of_unlabelled = np.array([(unlabelled >= t).mean() for t in thresholds])
-    error = np.sqrt(1 / len(positives)) + np.sqrt(1 / len(unlabelled))
+    of_positives = np.array([(positives >= t).mean() for t in prior_thresholds(positives)])
+    of_unlabelled = passed / documents
+    error = np.sqrt(1 / len(positives)) + np.sqrt(1 / documents)
     best = np.argmin((of_unlabelled + error) / of_positives)
     return float(np.clip(of_unlabelled[best] / of_positives[best], 0.01, 0.99))
 
 
-def fit_positive_unlabelled(positives: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
-    """The model of least non-negative risk for two arrays of features."""
+def fit_positive_unlabelled(positives: np.ndarray, unlabelled: np.ndarray, count_passing) -> QualityModel:
+    """The model of least non-negative risk for two arrays of features.
+
+    ``count_passing(model, thresholds)`` tells how many of all documents a ranking
+    model puts at each threshold or above, and the number of documents.
+    """
     both = np.concatenate([positives, unlabelled])
     mean, spread = both.mean(axis=0), both.std(axis=0) + 1e-3
     p, u = (np.column_stack([_standardised(x, mean, spread), np.ones(len(x))]) for x in (positives, unlabelled))
@@ -106,7 +120,9 @@ def fit_positive_unlabelled(positives: np.ndarray, unlabelled: np.ndarray) -> Qu
         return -p.T @ _sigmoid(-p @ w) / len(p) + u.T @ _sigmoid(u @ w) / len(u) + L2 * w
 
     ranking = _minimise(against_unlabelled, p.shape[1])
-    prior = estimate_prior(p @ ranking, u @ ranking)
+    known = p @ ranking
+    ranked = QualityModel(mean, spread, ranking[:-1], float(ranking[-1]), 0.0)
+    prior = estimate_prior(known, *count_passing(ranked, prior_thresholds(known)))
 
     def non_negative(w):
         p_score, u_score = p @ w, u @ w
@@ -125,9 +141,28 @@ def held_out(doc_id="doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % HELD_OUT_OF == 0, F.lit(False))
 
 
+def count_passing(docs: DataFrame, model: QualityModel, thresholds: np.ndarray) -> tuple[np.ndarray, int]:
+    """How many rows of ``docs`` score each of the ascending thresholds or more, and
+    the number of rows. Every task sends one row."""
+    def counted(batches):
+        passed, n = np.zeros(len(thresholds), dtype=np.int64), 0
+        for batch in slices(batches):
+            if batch.num_rows:
+                logits = model.logits(np.stack([text_features(t) for t in batch.column(0).to_pylist()]))
+                passed += len(logits) - np.searchsorted(np.sort(logits), thresholds, side="left")
+                n += len(logits)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(thresholds) + 1)), pa.array([*passed, n])], names=["i", "n"])
+
+    sums = docs.select("text").mapInArrow(counted, "i long, n long").groupBy("i").agg(F.sum("n").alias("n"))
+    found = {r["i"]: r["n"] for r in sums.collect()}
+    return np.array([found[i] for i in range(len(thresholds))]), found[len(thresholds)]
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     """Fits on documents that are not held out: those labelled good, and a
-    sample of all. None if there are no positives."""
+    sample of all. The share of good documents is estimated over all that are not
+    held out. None if there are no positives. A repeated id counts once in the
+    sample, with its smallest text."""
     in_order = F.xxhash64("doc_id")
     positives = (
         labels.where("quality = 1 AND doc_id IS NOT NULL").where(~held_out())
@@ -147,14 +182,17 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel | None
             )
 
     rows = (
-        docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "positive", "text")
+        docs.select("doc_id", "text").join(F.broadcast(sample.distinct()), "doc_id")
+        .groupBy("doc_id", "positive").agg(F.min("text").alias("text"))
         .mapInArrow(measured, f"{column_ddl(docs, 'doc_id')}, positive boolean, features array<double>").toPandas()
     )
     if not rows["positive"].any():
         return None
     rows = rows.sort_values("doc_id", kind="stable")
     features, positive = np.stack(rows["features"].to_list()), rows["positive"].to_numpy(bool)
-    return fit_positive_unlabelled(features[positive], features[~positive])
+    everything = docs.where(~held_out())
+    return fit_positive_unlabelled(
+        features[positive], features[~positive], lambda model, thresholds: count_passing(everything, model, thresholds))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:

@@ -79,7 +79,8 @@ def fit_rules(docs: DataFrame, labels: DataFrame) -> Trees | None:
     """Trees that tell label 1 from label 0 in ``labels`` (doc_id, quality).
 
     Fitted on at most ``FIT_ROWS`` labelled rows, picked by a hash of their id.
-    None if they do not hold both labels.
+    None if they do not hold both labels. A repeated id counts once, with its
+    smallest text.
     """
     sample = (
         labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
@@ -95,7 +96,8 @@ def fit_rules(docs: DataFrame, labels: DataFrame) -> Trees | None:
             )
 
     rows = (
-        docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "quality")
+        docs.select("doc_id", "text").join(F.broadcast(sample.distinct()), "doc_id")
+        .groupBy("doc_id", "quality").agg(F.min("text").alias("text")).select("text", "quality")
         .mapInArrow(measured, "quality int, features array<double>").toPandas()
     )
     if rows["quality"].nunique() < 2:
@@ -118,7 +120,8 @@ def judge(docs: DataFrame, trees: Trees | None) -> DataFrame:
     """(doc_id, the counts, base_failed, kept) of every row of ``docs``.
 
     A null or empty text has no words and fails. Without trees only the fixed
-    rules decide. Repeated rows are judged each; other columns are ignored.
+    rules decide. Repeated rows are judged each; other columns are ignored, and an
+    empty table gives an empty result.
     """
     def judged(batches):
         for batch in slices(batches):
@@ -135,7 +138,8 @@ def judge(docs: DataFrame, trees: Trees | None) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, trees: Trees | None) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with all their columns."""
+    """The rows of ``docs`` that the rules keep, with all their columns; repeated rows
+    are judged each."""
     def kept_rows(batches):
         for batch in slices(batches):
             yield batch.filter(pa.array(_verdicts(column_values(batch, "text"), trees)[2]))

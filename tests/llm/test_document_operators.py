@@ -110,6 +110,21 @@ def test_quality_models_tell_held_out_junk(spark):
     assert quality_classifier.score_quality(documents(spark, ODD_TEXTS), None).count() == len(ODD_TEXTS)
 
 
+def test_prior_counts_documents_beyond_the_sample(spark, monkeypatch):
+    """Junk is rare in the ids picked for the sample, but not among all documents."""
+    docs, labels = labelled(spark)
+    monkeypatch.setattr(quality_classifier, "FIT_UNLABELLED", 100)
+    model = quality_classifier.fit_quality_model(docs, labels)
+    rng = random.Random(13)
+    junk = documents(spark, [" ".join(w + "###" for w in prose(rng, 80).split()) for _ in range(3000)], first_id=10_000)
+    thresholds = np.array([-2.0, 0.0, 2.0])
+    passed, n = quality_classifier.count_passing(docs.unionByName(junk), model, thresholds)
+    features = np.stack([quality_classifier.text_features(r["text"]) for r in docs.unionByName(junk).collect()])
+    assert n == 3800 and passed.tolist() == [(model.logits(features) >= t).sum() for t in thresholds]
+    more = quality_classifier.fit_quality_model(docs.unionByName(junk), labels)
+    assert 0.5 < model.prior < 0.95 and more.prior < 0.3
+
+
 def test_trees_keep_their_direction():
     rng = np.random.default_rng(1)
     x = rng.random((2000, 2))
@@ -142,6 +157,16 @@ def test_url_rules_and_templates(spark):
     assert url_templates.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_urls_that_differ_from_the_fourth_segment_on(spark):
+    rules = {"a.com/x/y/z/good/": "allow", "a.com/x/y/z/bad/": "block"}
+    urls = [f"http://a.com/x/y/z/{kind}/{i}" for kind in ("good", "bad") for i in range(40)]
+    urls += ["http://b.com/x/y/z/good/1", "http://b.com/x/y/z/bad/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r["page_id"]: r["verdict"] for r in url_templates.judge_urls(pages, rules).collect()}
+    assert (got[80], got[81]) == ("allow", "block")
+    assert len({r["verdict"] for r in url_templates.judge_urls(pages, rules, depth=3).where("page_id >= 80").collect()}) == 1
+
+
 PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(p) <= 255 for p in s.split("."))),
