@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.llm.common import column_ddl, column_values, read_table, slices
+from tabforge.llm.common import column_ddl, column_values, read_table, slices, with_plain_names, with_values_per_key
 from tabforge.llm.components import connected_components
 from tabforge.storage import cut_lineage
 
@@ -43,6 +43,8 @@ PART_HOMES = 4096
 PART_SHARE = 1 / 2000
 #: Comparisons made at once, which bounds memory.
 BLOCK_PAIRS_AT_ONCE = 1 << 21
+#: Rows of one anchor that are held before its visitors so far are compared and let go.
+VISITORS_AT_ONCE = 1 << 20
 #: Column that tells documents with the same id apart.
 _TEXT_HASH = "_hash_of_text"
 #: Odd multiplier that spreads fingerprints over the parts of an anchor.
@@ -237,11 +239,19 @@ def _links(visits: DataFrame, max_distance: int) -> DataFrame:
                 continue
             last = np.flatnonzero(np.any(rows[:, :2] != rows[-1, :2], axis=1))
             cut = last[-1] + 1 if len(last) else 0
-            if cut or (held and np.any(held[-1][-1, :2] != rows[0, :2])):
+            if cut or (held and len(held[-1]) and np.any(held[-1][-1, :2] != rows[0, :2])):
                 held.append(rows[:cut])
                 settle(np.concatenate(held))
                 held = []
             held.append(rows[cut:])
+            # Once visitors arrive, all homes are known, and only they are needed later.
+            if rows[-1, 3] and sum(map(len, held)) > VISITORS_AT_ONCE:
+                group = np.concatenate(held)
+                homes = group[group[:, 3] == 0]
+                if len(group) > 2 * len(homes):
+                    settle(group)
+                    group = homes
+                held = [group]
         if held:
             settle(np.concatenate(held))
         yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in stars], names=["u", "v"])
@@ -267,16 +277,20 @@ def near_duplicates(
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {MAX_DISTANCE}")
     printed = cut_lineage(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = cut_lineage(printed.select("fingerprint").distinct(), "distinct-fingerprints")
+    distinct = cut_lineage(printed.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies")), "distinct-fingerprints")
     part = max(PART_HOMES, int(distinct.count() * len(BLOCK_PAIRS) * PART_SHARE))
-    crowded = _homes(distinct).groupBy("anchor").count().where(F.col("count") > part)
+    crowded = _homes(distinct.select("fingerprint")).groupBy("anchor").count().where(F.col("count") > part)
     parts = {r["anchor"]: -(-r["count"] // part) for r in crowded.collect()}
-    components = connected_components(_links(_visits(distinct, parts), max_distance))
-    printed = printed.join(
+    components = connected_components(_links(_visits(distinct.select("fingerprint"), parts), max_distance))
+    # Groups and copies may be very large, so ids are worked out per fingerprint first.
+    placed = cut_lineage(distinct.join(
         components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
-    ).withColumn("component", F.coalesce("component", "fingerprint"))
-    least = printed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return printed.join(least, "component").select("doc_id", "fingerprint", "component_id")
+    ).withColumn("component", F.coalesce("component", "fingerprint")), "fingerprint-groups")
+    groups = placed.groupBy("component").agg(F.min("least").alias("component_id"), F.count(F.lit(1)).alias("members"))
+    groups = with_values_per_key(placed, groups, "component", "members").select("fingerprint", "component_id", "copies")
+    return with_values_per_key(printed, cut_lineage(groups, "group-ids"), "fingerprint", "copies").select(
+        "doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(
@@ -284,13 +298,15 @@ def keep_one_of_each(
 ) -> DataFrame:
     """``docs`` with the document of smallest doc_id of each near-duplicate
     group, once if its row is repeated. Rows without an id all stay. Different
-    documents may share an id, so a hash of the text tells them apart."""
+    documents may share an id, so a hash of the text tells them apart. Other columns
+    stay, whatever their names; an empty table stays empty."""
+    names, docs = docs.columns, with_plain_names(docs, "doc_id", "text")
     named = docs.where("doc_id IS NOT NULL").withColumn(_TEXT_HASH, F.xxhash64("text"))
     key = ["doc_id", _TEXT_HASH]
     groups = near_duplicates(named.select(F.struct(*key).alias("doc_id"), "text"), shingle_words, max_distance)
     first = groups.select("component_id.*").distinct()
     kept = named.join(first, key, "left_semi").dropDuplicates(key).select(*docs.columns)
-    return kept.unionByName(docs.where("doc_id IS NULL"))
+    return kept.unionByName(docs.where("doc_id IS NULL")).toDF(*names)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import re
 import numpy as np
 import xxhash
 
-from tabforge.llm import simhash
+from tabforge.llm import repeated_passages, simhash
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -91,6 +91,12 @@ def test_crowded_anchors_are_dealt_out_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(simhash, "PART_HOMES", 5)
     monkeypatch.setattr(simhash, "BLOCK_PAIRS_AT_ONCE", 64)
     assert grouped(spark, texts) == whole
+    monkeypatch.setattr(simhash, "VISITORS_AT_ONCE", 20)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert grouped(spark, texts) == whole
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     components = plain_components({i: p for i, (p, _) in whole.items()})
     assert {i: c for i, (_, c) in whole.items()} == components
 
@@ -102,6 +108,16 @@ def test_empty_and_repeated_rows(spark):
     assert len(rows) == 4 and {r["component_id"] for r in rows} == {0}
 
 
+def test_columns_named_like_those_of_the_operators_stay(spark):
+    rows = [(1, "a b c", 5, "x", 0), (2, "a b c", 6, "y", 0), (3, None, 7, None, 0)]
+    names = [simhash._TEXT_HASH, repeated_passages._ROW, "_repeats_of_text"]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, {names[0]} int, {names[1]} string, {names[2]} int")
+    for result, count in ((simhash.keep_one_of_each(docs), 2), (repeated_passages.remove_repeats(docs), 3)):
+        assert result.columns == docs.columns
+        kept = {tuple(r) for r in result.collect()}
+        assert len(kept) == count and kept <= set(rows)
+
+
 def test_different_documents_with_one_id_all_stay(spark):
     rng = random.Random(5)
     a, b, c, d = (prose(rng, 100) for _ in range(4))
