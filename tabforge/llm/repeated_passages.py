@@ -34,7 +34,8 @@ from tabforge.llm.common import column_ddl, column_values, read_table, slices, w
 from tabforge.storage import cut_lineage
 
 PASSAGE_BYTES = 400
-ANCHOR_BYTES = 200
+#: A shorter anchor makes longer runs, so fewer of them are shuffled.
+ANCHOR_BYTES = 130
 #: Fewest words that tell a passage; with less, common phrases would go.
 LEAST_WORDS = 10
 #: Words of the shorter passages that are reported.
@@ -43,7 +44,7 @@ REPORTED_WORDS = 51
 PART_BYTES = 1 << 20
 #: Column that tells rows apart beside those of the documents, and its type.
 _ROW = "_row_of_text"
-_ROW_TYPE = "struct<one:long, other:long>"
+_ROW_TYPE = "struct<id:long, text:long>"
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -65,7 +66,7 @@ def word_passages(words: int) -> Passages:
     to other text, such as a quotation mark: only those between must be equal."""
     if not LEAST_WORDS <= words <= PASSAGE_BYTES:
         raise ValueError(f"words must lie between {LEAST_WORDS} and {PASSAGE_BYTES}")
-    return Passages(words - 2, (words - 2) // 2, True)
+    return Passages(words - 2, (words - 2) // 3, True)
 
 
 @lru_cache(maxsize=1)
@@ -276,15 +277,17 @@ def _kinds(words: int | None) -> list[Passages]:
     return [BYTE_PASSAGES] if words is None else [BYTE_PASSAGES, word_passages(words)]
 
 
-def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
-    """Two hashes of id and text, as one would be shared by chance in a very large
-    table. Equal rows share both, and repeat each other anyway."""
-    return F.struct(F.xxhash64(doc_id, text).alias("one"), F.xxhash64(F.lit("other"), text, doc_id).alias("other"))
+def row_key(docs: DataFrame) -> Column:
+    """The id and a hash of the text, as a hash alone would be shared by chance in a
+    very large table. Equal rows share both, and repeat each other anyway."""
+    whole = isinstance(docs.schema["doc_id"].dataType, T.IntegralType)
+    doc_id = F.col("doc_id").cast("long") if whole else F.xxhash64("doc_id")
+    return F.struct(doc_id.alias("id"), F.xxhash64("text").alias("text"))
 
 
 def _with_repeats(docs: DataFrame, *kinds: Passages) -> DataFrame:
     """``docs`` with the repeats of each row in a last column."""
-    keyed = docs.withColumn(_ROW, row_key())
+    keyed = docs.withColumn(_ROW, row_key(docs))
     found = reduce(DataFrame.unionByName, [_repeated(keyed, passages) for passages in kinds])
     # Equal rows share an id and find the same stretches, which the set holds once.
     repeats = found.groupBy(F.col("row_id").alias(_ROW)).agg(

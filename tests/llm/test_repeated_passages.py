@@ -96,16 +96,16 @@ def test_word_passages_match_plain_search(spark):
     size = rp.word_passages(51).size
     split = [(t or "").encode().split() for t in texts]
     counts = Counter(tuple(w[i : i + size]) for w in split for i in range(len(w) - size + 1))
-    keyed = documents(spark, texts).withColumn(rp._ROW, F.struct(F.col("doc_id").alias("one"), F.lit(0).cast("long").alias("other")))
-    found = {(r["row_id"]["one"], i) for r in rp._repeated(keyed, rp.word_passages(51)).collect()
+    keyed = documents(spark, texts).withColumn(rp._ROW, F.struct(F.col("doc_id").alias("id"), F.lit(0).cast("long").alias("text")))
+    found = {(r["row_id"]["id"], i) for r in rp._repeated(keyed, rp.word_passages(51)).collect()
              for i in range(r["first"], r["first"] + r["length"] - size + 1)}
     assert found == {(row, i) for row, w in enumerate(split) for i in range(len(w) - size + 1)
                      if counts[tuple(w[i : i + size])] > 1}
 
 
 def test_rows_that_share_a_hash_keep_their_own_cuts(spark, monkeypatch):
-    texts, rows = made_up_texts(), rp.row_key
-    monkeypatch.setattr(rp, "row_key", lambda: F.struct(F.lit(7).cast("long").alias("one"), rows().getField("other").alias("other")))
+    texts, key = made_up_texts(), rp.row_key
+    monkeypatch.setattr(rp, "row_key", lambda docs: F.struct(key(docs).getField("id").alias("id"), F.lit(7).cast("long").alias("text")))
     assert removed(spark, texts) == plain(texts)
 
 
