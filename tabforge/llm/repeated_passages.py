@@ -34,12 +34,10 @@ from tabforge.llm.common import column_ddl, column_values, read_table, slices, w
 from tabforge.storage import cut_lineage
 
 PASSAGE_BYTES = 400
-#: A shorter anchor makes longer runs, so fewer of them are shuffled.
-ANCHOR_BYTES = 130
+#: A shorter anchor makes longer runs: fewer to shuffle, but more windows to compare singly.
+ANCHOR_BYTES = 200
 #: Fewest words that tell a passage; with less, common phrases would go.
 LEAST_WORDS = 10
-#: Words of the shorter passages that are reported.
-REPORTED_WORDS = 51
 #: Bytes of a text that are hashed at once.
 PART_BYTES = 1 << 20
 #: Column that tells rows apart beside those of the documents, and its type.
@@ -66,7 +64,7 @@ def word_passages(words: int) -> Passages:
     to other text, such as a quotation mark: only those between must be equal."""
     if not LEAST_WORDS <= words <= PASSAGE_BYTES:
         raise ValueError(f"words must lie between {LEAST_WORDS} and {PASSAGE_BYTES}")
-    return Passages(words - 2, (words - 2) // 3, True)
+    return Passages(words - 2, (words - 2) // 2, True)
 
 
 @lru_cache(maxsize=1)
@@ -349,8 +347,6 @@ def remove_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document is repeated, and a digest of what stays; also how
-    much lies in repeated passages of over 50 words, which may be shorter."""
-    found = cut_repeats(read_table(spark, data_dir, "documents"), REPORTED_WORDS)
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"),
-                        "n_in_passages")
+    """How much of every document is repeated, and a digest of what stays."""
+    found = cut_repeats(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

@@ -109,19 +109,25 @@ def test_rows_that_share_a_hash_keep_their_own_cuts(spark, monkeypatch):
     assert removed(spark, texts) == plain(texts)
 
 
-def test_bytes_in_passages_of_many_words(spark, scratch):
+def test_bytes_in_passages_of_many_words(spark):
     """The report counts short passages without removing them."""
     rng = random.Random(12)
     passage, own = prose(rng, 51), [prose(rng, 60) for _ in range(3)]
     texts = [f"{own[0]} {passage}", f"{passage} {own[1]}", own[2], prose(rng, 200), None]
     texts.append(texts[3])
-    documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
-    found = {r["doc_id"]: r for r in rp.documents_without_repeats(spark, scratch).collect()}
+    found = {r["doc_id"]: r for r in rp.cut_repeats(documents(spark, texts), words=51).collect()}
     size = len(passage.encode())
     assert [found[i]["n_removed"] for i in range(5)] == [0, 0, 0, len(texts[3]), 0]
     assert all(0 <= size - found[i]["n_in_passages"] < 30 for i in (0, 1))
     assert [found[i]["n_in_passages"] for i in range(2, 6)] == [0, len(texts[3]), 0, len(texts[3])]
-    assert all(found[i]["kept_sha256"] == hashlib.sha256((texts[i] or "").encode()).hexdigest() for i in (0, 1, 2, 4))
+    assert all(bytes(found[i]["kept_bytes"]) == (texts[i] or "").encode() for i in (0, 1, 2, 4))
+
+
+def test_report_has_a_digest_of_what_stays(spark, scratch):
+    texts = made_up_texts()
+    documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    rows = sorted(rp.documents_without_repeats(spark, scratch).collect())
+    assert [tuple(r)[1:] for r in rows] == [(n, gone, spans, hashlib.sha256(kept).hexdigest()) for n, gone, spans, kept in plain(texts)]
 
 
 def test_empty_table_and_repeated_rows(spark):
