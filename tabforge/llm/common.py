@@ -36,10 +36,12 @@ def with_plain_names(docs: DataFrame, *needed: str) -> DataFrame:
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``rows``."""
+    """The same rows in batches of at most ``rows``. Memory that earlier batches used
+    goes back to the system, as Spark's Python workers live on for later stages."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        pa.default_memory_pool().release_unused()
 
 
 def with_text(docs: DataFrame, rewrite: Callable[[list], list]) -> DataFrame:
