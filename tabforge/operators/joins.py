@@ -6,7 +6,7 @@ All joins are equi-joins with SQL semantics: NULL keys never match (a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,20 @@ def restrict_to_domain(df: DataFrame, domain: DataFrame, columns: Iterable[str])
     return out.select(*df.columns)
 
 
+def unknown_references(df: DataFrame, parents: Mapping[str, DataFrame], failed: str) -> DataFrame:
+    """Rows whose value in a column does not occur in the column of the same name of its parent.
+
+    ``parents`` maps columns to tables. A row comes once for each column that fails,
+    which ``failed`` names. All columns are tested in one pass over ``df``.
+    """
+    out, tests = df, []
+    for i, (c, parent) in enumerate(parents.items()):
+        known = parent.select(c).where(F.col(c).isNotNull()).distinct().withColumn(f"__known_{i}", F.lit(True))
+        out = out.join(broadcast_if_small(known), c, "left")
+        tests.append(F.when(F.col(f"__known_{i}").isNull(), F.lit(c)))
+    return out.select(*df.columns, F.explode(F.array_compact(F.array(*tests))).alias(failed))
+
+
 def anti_join_values(df: DataFrame, bad: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Remove rows equal to a row of ``bad`` on all ``columns``, NULL matching NULL.
 

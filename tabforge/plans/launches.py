@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tabforge import storage
 from tabforge.functions.cleaning import clip
 from tabforge.ml import models
+from tabforge.operators.similar_names import most_similar
 from tabforge.operators.sizing import broadcast_if_small
 from tabforge.plans.forecasting import FORECAST_BOUNDS
 from tabforge.sources.tables import read_table
@@ -132,3 +133,20 @@ def cold_start_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     return fit_launches(cells).forecast(with_category(cold, products), "item_cnt_month").select(
         "ID", "shop_id", "item_id", "item_cnt_month"
     )
+
+
+def cold_item_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each requested item that never sold, the sold item with the most similar name.
+
+    Its sales can stand in for the missing history. Items that share no part of
+    their name with any sold item have no look-alike.
+    """
+    products = read_table(spark, data_dir, "products").select(F.col("item_id").alias("id"), F.col("item_name").alias("name"))
+    sold = storage.cut_lineage(
+        read_table(spark, data_dir, "daily_sales").select(F.col("item_id").alias("id")).distinct(), "sold-items")
+    requested = read_table(spark, data_dir, "forecast_requests").select(F.col("item_id").alias("id")).distinct()
+    cold = products.join(requested.join(sold, "id", "left_anti"), "id", "left_semi").distinct()
+    matches = most_similar(cold, products.join(sold, "id", "left_semi"))
+    return cold.select("id").distinct().join(matches, "id", "left").select(
+        F.col("id").alias("item_id"), F.col("match").alias("lookalike_id"), "similarity"
+    )
