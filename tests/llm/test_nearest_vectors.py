@@ -35,6 +35,38 @@ def test_matches_full_comparison(spark, monkeypatch, page_rows):
     assert sorted(map(tuple, got)) == plain(rows)
 
 
+def test_queries_visit_the_nearest_pages_only(spark, monkeypatch):
+    monkeypatch.setattr(nv, "PAGE_ROWS", 50)
+    rng = random.Random(9)
+    middles = [[rng.gauss(0, 1) for _ in range(8)] for _ in range(20)]
+    vectors = []
+    for i in range(2000):
+        middle = middles[i % 20]
+        length = math.sqrt(sum(x * x for x in middle))
+        vectors.append((i, [x / length + rng.gauss(0, 0.01) for x in middle]))
+    table = nv.whole_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"))
+    longest = max(sum(x * x for x in r["vector"]) for r in table.collect())
+    tree = nv.grow_tree(table, 8, float(longest), 2000)
+    sizes = [r["count"] for r in tree.paged(1).groupBy("page").count().collect()]
+    assert sum(sizes) == 2000 and len(sizes) == tree.pages.sum() and max(sizes) <= 150
+    queries = table.where("vec_id % 100 < 20").withColumn("least", F.lit(0.99 * 1024 * 1024 * 0.95))
+    n = queries.count()
+    visited = [tree.visits(queries, turn, 1).count() for turn in range(3)]
+    assert visited[0] == n and n < sum(visited) < n * len(sizes) / 4
+    everything = [tree.visits(queries.withColumn("least", F.lit(float("-inf"))), turn, 1) for turn in range(3)]
+    pairs = everything[0].unionByName(everything[1]).unionByName(everything[2]).select("page", "vec_id")
+    assert pairs.count() == pairs.distinct().count() == n * len(sizes)
+
+
+def test_crowds_of_equal_and_equally_distant_vectors(spark, monkeypatch):
+    monkeypatch.setattr(nv, "PAGE_ROWS", 16)
+    monkeypatch.setattr(nv, "QUERY_BLOCK", 20)
+    ones = [[float(i == j) for j in range(60)] for i in range(60)]
+    rows = list(enumerate(ones + [[0.5] * 60] * 200 + ones))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    assert sorted(map(tuple, nv.nearest(table, table.where("vec_id % 7 = 0")).collect())) == plain(rows)
+
+
 def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in nv.nearest(table, table.where("vec_id = 0")).collect()] == [(0, 1, 1, 2048 * 1024)]
