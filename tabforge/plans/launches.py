@@ -135,18 +135,23 @@ def cold_start_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
+def lookalikes(sales: DataFrame, requests: DataFrame, products: DataFrame) -> DataFrame:
+    """(item_id, lookalike_id, similarity) of each requested item without sales."""
+    names = products.select(F.col("item_id").alias("id"), F.col("item_name").alias("name"))
+    sold = storage.cut_lineage(sales.select(F.col("item_id").alias("id")).distinct(), "sold-items")
+    requested = requests.select(F.col("item_id").alias("id")).distinct()
+    cold = names.join(requested.join(sold, "id", "left_anti"), "id", "left_semi").distinct()
+    matches = most_similar(cold, names.join(sold, "id", "left_semi"))
+    return cold.select("id").distinct().join(matches, "id", "left").select(
+        F.col("id").alias("item_id"), F.col("match").alias("lookalike_id"), "similarity"
+    )
+
+
 def cold_item_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested item that never sold, the sold item with the most similar name.
 
     Its sales can stand in for the missing history. Items that share no part of
     their name with any sold item have no look-alike.
     """
-    products = read_table(spark, data_dir, "products").select(F.col("item_id").alias("id"), F.col("item_name").alias("name"))
-    sold = storage.cut_lineage(
-        read_table(spark, data_dir, "daily_sales").select(F.col("item_id").alias("id")).distinct(), "sold-items")
-    requested = read_table(spark, data_dir, "forecast_requests").select(F.col("item_id").alias("id")).distinct()
-    cold = products.join(requested.join(sold, "id", "left_anti"), "id", "left_semi").distinct()
-    matches = most_similar(cold, products.join(sold, "id", "left_semi"))
-    return cold.select("id").distinct().join(matches, "id", "left").select(
-        F.col("id").alias("item_id"), F.col("match").alias("lookalike_id"), "similarity"
-    )
+    tables = [read_table(spark, data_dir, name) for name in ("daily_sales", "forecast_requests", "products")]
+    return storage.finish(spark, lambda: lookalikes(*tables), "lookalikes")

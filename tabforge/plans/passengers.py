@@ -110,7 +110,7 @@ def impute_by_group(df: DataFrame, value: str, keys: Sequence[str], exact: bool
                     accuracy: int = 10000) -> DataFrame:
     """Fill NULL ``value`` with its group's median; adds boolean ``imputed``."""
     if exact:
-        medians = exact_group_medians(df, value, keys)
+        medians = storage.cut_lineage(exact_group_medians(df, value, keys), "group-medians")
     else:
         medians = group_aggregates(df, value, keys, {"median": lambda c: F.percentile_approx(c, 0.5, accuracy)})
     filled = df.join(medians.withColumnRenamed("median", "__median"), list(keys), "left")

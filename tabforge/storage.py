@@ -10,9 +10,14 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders of the tables cut since the innermost ``finish`` began, if there is one.
+_cut_folders: ContextVar[list[str] | None] = ContextVar("cut_folders", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up if the session has none."""
@@ -71,5 +76,29 @@ def cut_lineage(df: DataFrame, label: str = "materialized") -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_dir(spark, "materialized", label)
+    folders = _cut_folders.get()
+    if folders is not None:
+        folders.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def finish(spark: SparkSession, job: Callable[[], DataFrame], label: str = "finished") -> DataFrame:
+    """The rows of ``job()``, written once and read back; the tables that the job cut
+    on its way are deleted from shared storage, also if it fails.
+
+    Jobs may nest. Nothing but the returned table can be read afterwards: a DataFrame
+    that the job kept elsewhere may have lost its files.
+    """
+    folders: list[str] = []
+    outer = _cut_folders.set(folders)
+    try:
+        try:
+            result = job()
+        finally:
+            _cut_folders.reset(outer)
+        return cut_lineage(result, label)
+    finally:
+        for path in folders:
+            target = spark._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
