@@ -7,19 +7,22 @@ fitted models are small and are saved to shared storage. Scoring is a plain
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import Bucketizer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SURVIVAL_TERMS = ["Pclass", "Sex", "Age", "SibSp", "Parch", "Fare"]
+#: Combinations of bins per task when trees are fitted; more tasks cost more than they save.
+CELLS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -90,50 +93,69 @@ def positive_probability(model, df: DataFrame) -> DataFrame:
     return scored.withColumn("probability", vector_to_array(F.col("probability"))[1].cast("double"))
 
 
+def _bin_edges(train: DataFrame, feature: str, bins: int) -> list[float]:
+    """Where the bins of a feature meet: between all its values if there are at most
+    ``bins``, else where they hold about equally many rows."""
+    column = F.col(feature).cast("double")
+    known = train.select(column.alias("value")).where(column.isNotNull() & ~F.isnan(column))
+    values = sorted(r["value"] for r in known.distinct().limit(bins + 1).collect())
+    if len(values) <= bins:
+        return [(a + b) / 2 for a, b in zip(values, values[1:])] or [0.0]
+    shares = [k / bins for k in range(1, bins)]
+    return sorted(set(known.approxQuantile("value", shares, 1 / (4 * bins))))
+
+
 def fit_trees(train: DataFrame, features: Sequence[str], label: str, preset: TreePreset = TreePreset()):
     """Gradient-boosted regression trees of ``label`` on ``features``.
 
-    Rows with equal features always share a leaf, so they are replaced by one row
-    with their mean label and their number as its weight: the squared error of
-    every split changes by the same constant, and the trees stay the same.
+    Splits lie between the preset's bins, so rows with equal bins always share a leaf.
+    They are replaced by one row with their mean label and their number as its weight:
+    the squared error of every split changes by the same constant, and the trees stay
+    the same. Each of the hundreds of passes over the table then costs as much as it has
+    different combinations of bins, however many rows there are, and needs few tasks.
 
-    The training rows are persisted for the iterations; Spark checkpoints
-    the boosting state every 10 iterations into the session's checkpoint
-    folder, so a lost executor costs at most ten trees of recomputation.
+    ``train`` is read several times. Spark checkpoints the boosting state every 10
+    iterations into the session's checkpoint folder, so a lost executor costs at most
+    ten trees of recomputation.
     """
-    assembler = VectorAssembler(inputCols=list(features), outputCol="vec", handleInvalid="keep")
-    distinct = train.groupBy(*features).agg(
+    names = [f"__bin_{f}" for f in features]
+    edges = [[-math.inf, *_bin_edges(train, f, preset.bins), math.inf] for f in features]
+    bucketizer = Bucketizer(splitsArray=edges, inputCols=list(features), outputCols=names, handleInvalid="keep")
+    binning = PipelineModel([bucketizer, VectorAssembler(inputCols=names, outputCol="vec", handleInvalid="keep")])
+    cells = bucketizer.transform(train).groupBy(*names).agg(
         F.avg(F.col(label).cast("double")).alias("__y"), F.count(F.lit(1)).cast("double").alias("__rows")
     )
-    data = assembler.transform(distinct).select("vec", "__y", "__rows").persist(StorageLevel.MEMORY_AND_DISK)
+    # A plain array has no column attributes, by which bins would count as categories without order.
+    data = cells.select(array_to_vector(F.array(*names)).alias("vec"), "__y", "__rows").persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = data.agg(F.sum("__rows")).first()[0]
+        size = data.agg(F.sum("__rows").alias("rows"), F.count(F.lit(1)).alias("cells")).first()
         gbt = GBTRegressor(
             featuresCol="vec", labelCol="__y", maxIter=preset.trees, maxDepth=preset.depth,
             stepSize=preset.learning_rate, maxBins=preset.bins, weightCol="__rows",
-            minWeightFractionPerNode=min(preset.min_rows_per_leaf / rows, 0.499),
+            minWeightFractionPerNode=min(preset.min_rows_per_leaf / size["rows"], 0.499),
             featureSubsetStrategy=preset.feature_fraction, subsamplingRate=1.0, seed=preset.seed,
             checkpointInterval=10, lossType="squared",
         )
-        model = gbt.fit(data)
+        model = gbt.fit(data.coalesce(1 + size["cells"] // CELLS_PER_TASK))
     finally:
         data.unpersist()
-    return assembler, model
+    return binning, model
 
 
-def tree_errors(assembler, model, rows: DataFrame, label: str) -> list[float]:
+def tree_errors(binning, model, rows: DataFrame, label: str) -> list[float]:
     """Mean squared error over ``rows`` of the first tree, the first two, and so on.
 
     One pass over the rows scores all trees; each row counts once.
     """
-    data = assembler.transform(rows).select(
+    data = binning.transform(rows).select(
         "vec", F.col(label).cast("double").alias("__y"), F.lit(1.0).alias("__rows"))
     return model.evaluateEachIteration(data, "squared")
 
 
-def tree_predict(assembler, model, df: DataFrame, out: str = "prediction") -> DataFrame:
-    scored = model.transform(assembler.transform(df)).drop("vec")
-    return scored.withColumnRenamed("prediction", out) if out != "prediction" else scored
+def tree_predict(binning, model, df: DataFrame, out: str = "prediction") -> DataFrame:
+    scored = model.transform(binning.transform(df))
+    return scored.select(*df.columns, F.col("prediction").alias(out))
 
 
 def fit_pooled_linear(train: DataFrame, inputs: str = "train_x", label: str = "train_y", weight: str | None = None):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,24 +92,25 @@ def demand_rows(t: RetailTables, requests: DataFrame, months: int = MONTHS) -> D
 def _demand_trees(spark: SparkSession, data_dir: str):
     """The training rows and the boosted trees fitted on them, which are saved."""
     rows = demand_rows(RetailTables.load(spark, data_dir), read_table(spark, data_dir, "forecast_requests"))
-    assembler, model = models.fit_trees(rows, TREE_FEATURES, "label")
-    model.write().overwrite().save(storage.job_dir(spark, "demand_trees", "model"))
-    return rows, assembler, model
+    rows = storage.cut_lineage(rows, "demand-rows")
+    binning, model = models.fit_trees(rows, TREE_FEATURES, "label")
+    PipelineModel([binning, model]).write().overwrite().save(storage.job_dir(spark, "demand_trees", "model"))
+    return rows, binning, model
 
 
 def demand_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted values of the boosted trees for their training rows."""
-    rows, assembler, model = _demand_trees(spark, data_dir)
-    return models.tree_predict(assembler, model, rows, "fitted").select(
+    rows, binning, model = _demand_trees(spark, data_dir)
+    return models.tree_predict(binning, model, rows, "fitted").select(
         "date_block_num", "shop_id", "item_id", "label", "fitted"
     )
 
 
 def tree_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Boosted-tree forecast of next-month units for every request; writes the submission."""
-    _, assembler, model = _demand_trees(spark, data_dir)
+    _, binning, model = _demand_trees(spark, data_dir)
     requests = read_table(spark, data_dir, "forecast_requests")
-    result = models.tree_predict(assembler, model, requests, "item_cnt_month").select("ID", "item_cnt_month")
+    result = models.tree_predict(binning, model, requests, "item_cnt_month").select("ID", "item_cnt_month")
     write_submission(result, f"{out_dir or storage.job_dir(spark, 'tree_demand_forecast')}/submission", data_dir)
     return result
 

@@ -204,6 +204,24 @@ def test_trees_use_the_category(spark):
     assert got[99] > 9 and got[98] < 1
 
 
+def test_trees_are_fitted_on_combinations_of_bins(spark, monkeypatch):
+    rows = spark.range(6000).selectExpr("id % 3 AS shop_id", "id AS item_id", "IF(id < 3000, 1D, 5D) AS label")
+    fitted_on = []
+    fit = models.GBTRegressor.fit
+
+    def counting(self, data):
+        fitted_on.append((data.count(), data.rdd.getNumPartitions()))
+        return fit(self, data)
+
+    monkeypatch.setattr(models.GBTRegressor, "fit", counting)
+    trees = models.fit_trees(rows, ["shop_id", "item_id"], "label", models.TreePreset(trees=2, bins=20))
+    assert fitted_on[0][0] <= 3 * 20 and fitted_on[0][1] == 1
+    asked = spark.createDataFrame([(1, -5), (1, 1000), (2, 5000), (0, 99999), (7, None)], "shop_id long, item_id long")
+    got = {r["item_id"]: r["f"] for r in models.tree_predict(*trees, asked, "f").collect()}
+    assert got[-5] == got[1000] and abs(got[1000] - 1) < 0.2 and abs(got[5000] - 5) < 0.2
+    assert got[99999] == got[5000] == got[None]
+
+
 def test_launch_sums_count_unsold_outlets(spark):
     from tabforge.plans import launches
 
