@@ -173,7 +173,8 @@ def demand_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     requests = read_table(spark, data_dir, "forecast_requests")
     panel = storage.cut_lineage(with_windows(_panel(spark, data_dir), known), "backtest_history")
     sequence = models.fit_pooled_linear(panel, "train_x", "train_y")
-    trees = models.fit_trees(demand_rows(RetailTables.load(spark, data_dir), requests, known), TREE_FEATURES, "label")
+    rows = storage.cut_lineage(demand_rows(RetailTables.load(spark, data_dir), requests, known), "demand-rows")
+    trees = models.fit_trees(rows, TREE_FEATURES, "label")
     scored = models.tree_predict(*trees, models.linear_predict(sequence, panel, "next_x", "sequence"), "tree")
     actual, carried = F.col("history")[known], F.col("history")[known - 1]
     forecasts = {"carry_forward": carried, "tree": F.col("tree"), "sequence": F.col("sequence")}
