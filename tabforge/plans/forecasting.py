@@ -111,6 +111,7 @@ def tree_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     _, binning, model = _demand_trees(spark, data_dir)
     requests = read_table(spark, data_dir, "forecast_requests")
     result = models.tree_predict(binning, model, requests, "item_cnt_month").select("ID", "item_cnt_month")
+    result = storage.cut_lineage(result, "tree-forecast")
     write_submission(result, f"{out_dir or storage.job_dir(spark, 'tree_demand_forecast')}/submission", data_dir)
     return result
 
