@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from itertools import combinations
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +53,20 @@ def blend_weights(moments: np.ndarray) -> np.ndarray:
     return best
 
 
+def side_by_side(spark: SparkSession, data_dir: str, jobs: dict[str, Callable[..., DataFrame]]) -> list[DataFrame]:
+    """Results of independent jobs, by output folder, that run at the same time.
+
+    Fitting trees is a long row of short passes, which leave most of a cluster idle.
+    """
+    storage.checkpoint_root(spark)  # set up once, before several jobs ask for it
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), spark, data_dir, out)
+            for out, job in jobs.items()
+        ]
+        return [run.result() for run in runs]
+
+
 def learned_blend_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Next-month units of every request: each forecaster's and their blend.
 
@@ -56,15 +74,18 @@ def learned_blend_forecast(spark: SparkSession, data_dir: str, out_dir: str | No
     see it. Weights, held-out errors and the submission are written below ``out_dir``.
     """
     out = out_dir or storage.job_dir(spark, "learned_blend_forecast")
-    moments = error_moments(forecasting.demand_backtest(spark, data_dir, f"{out}/backtest"))
+    backtest, tree, sequence = side_by_side(spark, data_dir, {
+        f"{out}/backtest": forecasting.demand_backtest,
+        f"{out}/tree": forecasting.tree_demand_forecast,
+        f"{out}/sequence": forecasting.sequence_demand_forecast,
+    })
+    moments = error_moments(backtest)
     weights = blend_weights(moments)
     report = [(f, float(w), float(moments[i, i])) for i, (f, w) in enumerate(zip(FORECASTERS, weights))]
     report.append(("blend", 1.0, float(weights @ moments @ weights)))
     spark.createDataFrame(report, "forecaster string, weight double, mean_squared_error double").write.mode(
         "overwrite").parquet(f"{out}/weights")
 
-    tree = forecasting.tree_demand_forecast(spark, data_dir, f"{out}/tree")
-    sequence = forecasting.sequence_demand_forecast(spark, data_dir, f"{out}/sequence")
     last = read_table(spark, data_dir, "daily_sales").where(F.col("date_block_num") == MONTHS - 1)
     sold = last.groupBy("shop_id", "item_id").agg(F.sum("item_cnt_day").alias("units"))
     requests = read_table(spark, data_dir, "forecast_requests").select("ID", "shop_id", "item_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import threading
 
 import numpy as np
 import pytest
@@ -42,6 +43,17 @@ def test_weights_are_the_best_on_a_grid():
     assert np.isclose(lb.blend_weights(np.zeros((3, 3))).sum(), 1)
 
 
+def test_independent_forecasts_run_at_the_same_time(spark):
+    both_run = threading.Barrier(2, timeout=60)
+
+    def job(session, data_dir, out):
+        both_run.wait()
+        return session.createDataFrame([(data_dir, out)], "data_dir string, out string")
+
+    found = lb.side_by_side(spark, "tables", {"a": job, "b": job})
+    assert [tuple(df.first()) for df in found] == [("tables", "a"), ("tables", "b")]
+
+
 def test_blend_lies_between_its_forecasters(spark, odd_dir, scratch):
     rows = lb.learned_blend_forecast(spark, odd_dir, scratch).collect()
     carried = dict(duck(odd_dir).execute(
