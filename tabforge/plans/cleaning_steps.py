@@ -74,13 +74,14 @@ def _total(step: CleaningStep) -> Column:
     ).alias(step.name)
 
 
-def month_item_totals(sales: DataFrame, steps: Sequence[CleaningStep]) -> DataFrame:
+def month_item_totals(sales: DataFrame, steps: Sequence[CleaningStep], keys: Sequence[str] = MONTH_KEYS) -> DataFrame:
     """Lines, units and revenue after each step, per outlet, item and month.
 
     One row per group of the feed and one struct column per step, named for it;
-    a group without remaining lines has zeros. A NULL price adds no revenue.
+    a group without remaining lines has zeros. A NULL price adds no revenue. Sales
+    without negative prices need no peers and may be grouped by any other ``keys``.
     """
     valid_price = F.when(F.col("item_price") > 0, F.col("item_price"))
     sums = [column for step in steps for column in _sums(step)]
-    grouped = sales.groupBy(*MONTH_KEYS).agg(F.avg(valid_price).alias("peer_mean"), *sums)
-    return grouped.select(*MONTH_KEYS, *[_total(step) for step in steps])
+    grouped = sales.groupBy(*keys).agg(F.avg(valid_price).alias("peer_mean"), *sums)
+    return grouped.select(*keys, *[_total(step) for step in steps])

@@ -25,14 +25,27 @@ LAST_YEAR = range(MONTHS - 12, MONTHS)
 
 def audit_cleaning(t: RetailTables) -> DataFrame:
     """Lines, units and revenue left per month after each cleaning step, from the
-    delivered feed (step 0) to the cleaned lines (step 5)."""
-    totals = steps.month_item_totals(t.sales, AUDITED_STEPS)
+    delivered feed (step 0) to the cleaned lines (step 5).
+
+    Only outlets, items and months with a negative price are totalled one by one, as
+    their other lines give the price. All other lines are added up per month at once.
+    """
     items = item_dimension(t.products, t.categories).select("item_id", F.lit(True).alias("known_item"))
     shops = t.outlets.select("shop_id", F.lit(True).alias("known_shop"))
-    tagged = totals.join(broadcast_if_small(items), "item_id", "left").join(
-        broadcast_if_small(shops), "shop_id", "left"
+    lines = t.sales.join(broadcast_if_small(items), "item_id", "left").join(broadcast_if_small(shops), "shop_id", "left")
+    lines = lines.withColumn("known", F.coalesce(F.col("known_item") & F.col("known_shop"), F.lit(False)))
+    repaired = cut_lineage(t.sales.where("item_price < 0").select(*steps.MONTH_KEYS).distinct(), "negative-prices")
+    repaired = broadcast_if_small(repaired)
+    month = ["date_block_num", "known"]
+    tagged = (
+        steps.month_item_totals(lines.join(repaired, steps.MONTH_KEYS, "left_anti"), AUDITED_STEPS, month)
+        .unionByName(
+            steps.month_item_totals(
+                lines.join(repaired, steps.MONTH_KEYS, "left_semi"), AUDITED_STEPS, [*steps.MONTH_KEYS, "known"]
+            ).drop("shop_id", "item_id")
+        )
     )
-    known = F.col("known_item") & F.col("known_shop")
+    known = F.col("known")
     after = [(0, "delivered", F.col(steps.JOINED.name))]
     after += [(i, s.name, F.when(known, F.col(s.name))) for i, s in enumerate(AUDITED_STEPS, start=1)]
     rows = tagged.select(

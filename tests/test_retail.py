@@ -73,3 +73,30 @@ def test_repaired_lines_meet_the_limits_with_their_new_price(spark):
     rows = {r.item_id: r for r in month_item_totals(lines, [JOINED, CLEANED]).collect()}
     assert [tuple(map(float, rows[i].quantity_trimmed)) for i in (1, 2, 3)] == [(3, 5, 65), (0, 0, 0), (0, 0, 0)]
     assert [tuple(map(float, rows[i].joined)) for i in (1, 2, 3)] == [(3, 4, -3), (2, 2, 199999), (2, 2, -1)]
+
+
+def test_audit_totals_items_singly_only_for_negative_prices(spark, monkeypatch):
+    from tabforge.plans import cleaning_steps, demand_reports
+    from tabforge.plans.retail import RetailTables
+
+    lines = [(0, 1, item, 10.0, 2.0) for item in range(50)] + [(0, 1, 3, -1.0, 1.0), (0, 9, 4, 10.0, 1.0), (0, 1, 5, None, -1.0)]
+    sales = spark.createDataFrame(
+        lines, "date_block_num int, shop_id long, item_id long, item_price double, item_cnt_day double")
+    tables = RetailTables(
+        sales=sales,
+        products=spark.range(50).selectExpr("id AS item_id", "7L AS item_category_id", "'x' AS item_name"),
+        categories=spark.sql("SELECT 7L AS item_category_id, 'c' AS item_category_name"),
+        outlets=spark.sql("SELECT 1L AS shop_id, 's' AS shop_name"),
+    )
+    groups, totals = [], cleaning_steps.month_item_totals
+
+    def counting(*args):
+        found = totals(*args)
+        groups.append(found.count())
+        return found
+
+    monkeypatch.setattr(cleaning_steps, "month_item_totals", counting)
+    got = {r.step: (r.lines, r.units, float(r.revenue)) for r in demand_reports.audit_cleaning(tables).collect()}
+    assert sorted(groups) == [1, 2]
+    assert got == {0: (53, 101.0, 1009.0), 1: (52, 100.0, 999.0), 2: (52, 100.0, 1010.0), 3: (52, 101.0, 1010.0),
+                   4: (51, 101.0, 1010.0), 5: (51, 101.0, 1010.0)}
