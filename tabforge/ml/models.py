@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 SURVIVAL_TERMS = ["Pclass", "Sex", "Age", "SibSp", "Parch", "Fare"]
 #: Combinations of bins per task when trees are fitted; more tasks cost more than they save.
 CELLS_PER_TASK = 100_000
+#: Rows that are worth a task of their own when a network is fitted.
+ROWS_PER_TASK = 5_000
 
 
 @dataclass(frozen=True)
@@ -72,6 +74,9 @@ def fit_network(train: DataFrame, hidden: Sequence[int] = (122, 32, 2), max_iter
         StorageLevel.MEMORY_AND_DISK
     )
     try:
+        # Small files may leave all rows to a few tasks, which each iteration would wait for.
+        tasks = min(data.count() // ROWS_PER_TASK, data.sparkSession.sparkContext.defaultParallelism)
+        spread = data.repartition(tasks) if tasks > 1 else data
         width = len(data.first()["vec"])
         pipe = Pipeline(
             stages=[
@@ -82,7 +87,7 @@ def fit_network(train: DataFrame, hidden: Sequence[int] = (122, 32, 2), max_iter
                 ),
             ]
         )
-        return pipe.fit(data)
+        return pipe.fit(spread)
     finally:
         data.unpersist()
 

@@ -57,6 +57,16 @@ def test_network_beats_majority(spark, odd_dir):
     assert acc["acc"] > max(acc["pos"], 1 - acc["pos"])
 
 
+def test_network_rows_are_spread_over_the_tasks(spark, monkeypatch):
+    fitted_on = []
+    fit = models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, data: fitted_on.append(data.rdd.getNumPartitions()) or fit(self, data))
+    for rows in (100, 2 * models.ROWS_PER_TASK):
+        train = spark.range(rows, numPartitions=1).selectExpr("array(id % 7D, id % 3D) AS features", "id % 2 AS label")
+        models.fit_network(train, hidden=(2,), max_iter=1)
+    assert fitted_on == [1, min(2, spark.sparkContext.defaultParallelism)]
+
+
 def test_tree_fit_beats_constant(spark, small_dir):
     fitted = fc.demand_tree_fit(spark, small_dir)
     stats = fitted.agg(F.avg(F.pow(F.col("fitted") - F.col("label"), 2)).alias("mse"),
