@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
+from tabforge.operators import similar_names
 from tabforge.operators.similar_names import most_similar
 from tabforge.plans import integrity, launches, parties
 from tests.oracle import assert_matches_sql, duck
@@ -54,6 +56,22 @@ def test_most_similar_matches_full_comparison(spark):
     assert len(got) == len({r["id"] for r in got})
 
 
+def test_names_are_compared_in_blocks(spark, monkeypatch):
+    rng = random.Random(8)
+    names = [" ".join(rng.choices(["a", "bo", "common", "shared", "Жук", "part"], k=rng.randint(0, 5))) for _ in range(300)]
+    rows = list(enumerate(names))
+    asked, known = rows[::4], [r for r in rows if r[0] % 4]
+    monkeypatch.setattr(similar_names, "PAIRS_AT_ONCE", 500)
+    left, right = (pa.table(dict(zip(("id", "name"), map(list, zip(*x))))) for x in (asked, known[::-1]))
+    closest = similar_names.closest(left, right).to_pylist()
+    assert len(closest) <= len(asked)
+    assert {r["id"]: (r["match"], r["similarity"]) for r in closest} == plain(asked, known)
+    monkeypatch.setattr(similar_names, "ASKED_PER_BLOCK", 9)
+    monkeypatch.setattr(similar_names, "KNOWN_PER_BLOCK", 20)
+    got = most_similar(*(spark.createDataFrame(x, "id long, name string") for x in (asked, known))).collect()
+    assert {r["id"]: (r["match"], r["similarity"]) for r in got} == plain(asked, known)
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "small_dir"])
 def test_lookalikes_of_items_that_never_sold(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
