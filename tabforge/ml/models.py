@@ -8,9 +8,11 @@ fitted models are small and are saved to shared storage. Scoring is a plain
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import Bucketizer, StandardScaler, VectorAssembler
@@ -163,6 +165,66 @@ def tree_predict(binning, model, df: DataFrame, out: str = "prediction") -> Data
     return scored.select(*df.columns, F.col("prediction").alias(out))
 
 
+def _condensed(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """At most two rows per column and one more that have the total weight, the means and the
+    products of all columns of the given rows, and therefore the same least-squares fit."""
+    count = 2 * values.shape[1]
+    if len(values) <= count + 1:
+        return values, weights
+    total = weights.sum()
+    # Measured from a row, a constant column has no spread at all.
+    rows = values - values[0]
+    mean = weights @ rows / total
+    rows = rows - mean
+    spread = np.sqrt(weights @ rows**2 / total)
+    spread[(values == values[0]).all(axis=0)] = 0
+    scaled = rows / np.where(spread > 0, spread, 1)
+    size, direction = np.linalg.eigh((scaled * weights[:, None]).T @ scaled / total)
+    # Whole weights keep sums over a constant column of whole numbers exact, so that it has no variance.
+    each = total // count or total / count
+    steps = (direction * np.sqrt(np.maximum(size, 0) * total / (2 * each))).T * spread
+    steps = np.concatenate([steps, -steps, np.zeros((1, len(size)))])
+    return values[0] + mean + steps, np.append(np.full(count, each), max(total - count * each, 0))
+
+
+def condense(train: DataFrame, inputs: str, label: str, weight: str | None = None, by: str | None = None) -> DataFrame:
+    """(inputs, label, ``rows``[, by]): a few rows per task that regressions of ``label`` on
+    the ``inputs`` array cannot tell from all rows of ``train``, read once.
+
+    ``rows`` is how many rows each one stands for. Rows that differ in the boolean ``by``
+    are kept apart. Rows without a label or with a missing input are refused, as by the fit.
+    """
+    group = F.lit(False) if by is None else F.col(by)
+    rows = F.lit(1.0) if weight is None else F.col(weight).cast("double")
+    data = train.select(
+        F.col(inputs).cast("array<double>").alias("x"), F.col(label).cast("double").alias("y"), rows.alias("n"), group.alias("g")
+    )
+
+    def condensed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[bool, tuple[np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x, y, n, g = (batch.column(i) for i in range(4))
+            flat = x.flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            values = np.column_stack([flat, y.to_numpy(zero_copy_only=False)]).astype(float)
+            if not np.isfinite(values).all():
+                raise ValueError("a regression needs finite inputs and labels")
+            weights, groups = n.to_numpy(zero_copy_only=False), g.to_numpy(zero_copy_only=False).astype(bool)
+            for key in np.unique(groups).tolist():
+                some = groups == key
+                before = held.get(key, (values[:0], weights[:0]))
+                held[key] = _condensed(*(np.concatenate(p) for p in zip(before, (values[some], weights[some]))))
+        for key, (values, weights) in held.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(values[:, :-1])), pa.array(values[:, -1]), pa.array(weights), pa.array([key] * len(values))],
+                names=["x", "y", "n", "g"])
+
+    few = data.mapInArrow(condensed, "x array<double>, y double, n double, g boolean")
+    kept = [F.col("x").alias(inputs), F.col("y").alias(label), F.col("n").alias("rows")]
+    return few.select(*kept, *([] if by is None else [F.col("g").alias(by)]))
+
+
 def fit_pooled_linear(train: DataFrame, inputs: str = "train_x", label: str = "train_y", weight: str | None = None):
     """One least-squares regression over all rows: ``label`` on the values of
     the ``inputs`` array, with an intercept, solved exactly from the distributed

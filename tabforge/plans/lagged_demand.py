@@ -43,12 +43,8 @@ def active_months(units: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def lag_panel(sales: DataFrame, requests: DataFrame) -> DataFrame:
-    """Units of each active pair and month beside earlier units of the pair, the item and the outlet.
-
-    The month after the last one has a row for each requested pair, without units.
-    Lags that reach before the first month are NULL, as is the age of an item without lines.
-    """
+def histories(sales: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Active months and units per pair, and the units per item and per outlet."""
     units = storage.cut_lineage(
         sales.where(F.col("date_block_num").between(0, MONTHS - 1))
         .groupBy("date_block_num", "shop_id", "item_id").agg(F.sum("item_cnt_day").alias("units")),
@@ -57,14 +53,22 @@ def lag_panel(sales: DataFrame, requests: DataFrame) -> DataFrame:
     item = _history(units, "item_id").withColumnRenamed("history", "item_history")
     outlet = _history(units, "shop_id").select("shop_id", F.col("history").alias("shop_history"))
     item, outlet = storage.cut_lineage(item, "item-history"), storage.cut_lineage(outlet, "outlet-history")
-    pairs = (
-        active_months(units, requests)
-        .join(_history(units, "shop_id", "item_id").drop("first_month"), ["shop_id", "item_id"], "left")
-        .join(broadcast_if_small(item), "item_id", "left")
-        .join(broadcast_if_small(outlet), "shop_id", "left")
+    pairs = active_months(units, requests).join(
+        _history(units, "shop_id", "item_id").drop("first_month"), ["shop_id", "item_id"], "left"
     )
-    active = F.filter(F.sequence(F.lit(0), F.lit(MONTHS)), lambda m: F.getbit("months", m) == 1)
-    rows = pairs.withColumn("date_block_num", F.explode(active))
+    return pairs, item, outlet
+
+
+def lag_panel(pairs: DataFrame, item: DataFrame, outlet: DataFrame, since: int = 0) -> DataFrame:
+    """Units of each active pair and month from ``since`` on beside earlier units of the pair,
+    the item and the outlet, from their ``histories``.
+
+    The month after the last one has a row for each requested pair, without units.
+    Lags that reach before the first month are NULL, as is the age of an item without lines.
+    """
+    joined = pairs.join(broadcast_if_small(item), "item_id", "left").join(broadcast_if_small(outlet), "shop_id", "left")
+    active = F.filter(F.sequence(F.lit(since), F.lit(MONTHS)), lambda m: F.getbit("months", m) == 1)
+    rows = joined.withColumn("date_block_num", F.explode(active))
     month = F.col("date_block_num")
 
     def earlier(history: str, lag: int):
@@ -96,13 +100,11 @@ def _forecast(model, rows: DataFrame) -> DataFrame:
     return scored.withColumn("forecast", clip("raw", *FORECAST_BOUNDS))
 
 
-def held_out_error(rows: DataFrame) -> DataFrame:
-    """Mean squared error in the last known month, of a model fitted on the months
-    before it and of the previous month's units."""
-    last = F.col("date_block_num") == MONTHS - 1
-    model = models.fit_pooled_linear(rows.where(F.col("date_block_num") < MONTHS - 1), "predictors", "label")
+def held_out_error(model, rows: DataFrame) -> DataFrame:
+    """Mean squared error over ``rows`` of a model that was fitted without them, and of
+    the previous month's units."""
     carried = clip("lag_1", *FORECAST_BOUNDS)
-    return _forecast(model, rows.where(last)).agg(
+    return _forecast(model, rows).agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.pow(F.col("forecast") - F.col("label"), 2)).alias("model_mse"),
         F.avg(F.pow(carried - F.col("label"), 2)).alias("lag_1_mse"),
@@ -114,7 +116,7 @@ def held_out_error(rows: DataFrame) -> DataFrame:
 
 def lag_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training table for forecasters that learn from history."""
-    return lag_panel(read_table(spark, data_dir, "daily_sales"), read_table(spark, data_dir, "forecast_requests"))
+    return lag_panel(*histories(read_table(spark, data_dir, "daily_sales"), read_table(spark, data_dir, "forecast_requests")))
 
 
 def lagged_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -124,15 +126,24 @@ def lagged_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | No
     known month when fitted without it, and the submission are written below ``out_dir``.
     """
     out = out_dir or storage.job_dir(spark, "lagged_demand_forecast")
-    panel = lag_feature_panel(spark, data_dir).where(F.col("date_block_num") >= max(LAGS))
-    rows = storage.cut_lineage(
-        with_predictors(panel).select("date_block_num", "shop_id", "item_id", "lag_1", "label", "predictors"), "lag-panel"
+    requests = read_table(spark, data_dir, "forecast_requests").select("ID", "shop_id", "item_id")
+    pairs, item, outlet = histories(read_table(spark, data_dir, "daily_sales"), requests)
+    # The pairs are far fewer than the rows of the panel, which are made anew when they are read.
+    pairs = storage.cut_lineage(pairs, "pair-history")
+    month = F.col("date_block_num")
+    known = with_predictors(lag_panel(pairs, item, outlet, max(LAGS)).where(month < MONTHS))
+    training = storage.cut_lineage(
+        models.condense(known.withColumn("last", month == MONTHS - 1), "predictors", "label", by="last"), "training-rows"
+    )
+    late = storage.cut_lineage(
+        with_predictors(lag_panel(pairs, item, outlet, MONTHS - 1))
+        .select("date_block_num", "shop_id", "item_id", "lag_1", "label", "predictors"), "late-rows"
     )
-    held_out_error(rows).write.mode("overwrite").parquet(f"{out}/held_out_error")
-    model = models.fit_pooled_linear(rows.where(F.col("date_block_num") < MONTHS), "predictors", "label")
+    earlier = models.fit_pooled_linear(training.where("NOT last"), "predictors", "label", weight="rows")
+    held_out_error(earlier, late.where(month == MONTHS - 1)).write.mode("overwrite").parquet(f"{out}/held_out_error")
+    model = models.fit_pooled_linear(training, "predictors", "label", weight="rows")
     model.write().overwrite().save(f"{out}/model")
-    forecasts = _forecast(model, rows.where(F.col("date_block_num") == MONTHS)).select("shop_id", "item_id", "forecast")
-    requests = read_table(spark, data_dir, "forecast_requests").select("ID", "shop_id", "item_id")
+    forecasts = _forecast(model, late.where(month == MONTHS)).select("shop_id", "item_id", "forecast")
     result = requests.join(forecasts, ["shop_id", "item_id"]).select("ID", F.col("forecast").alias("item_cnt_month"))
     write_submission(result, f"{out}/submission", data_dir)
     return result

@@ -8,6 +8,7 @@ import threading
 import numpy as np
 import pytest
 
+from tabforge.ml import models
 from tabforge.plans import lagged_demand as ld
 from tabforge.plans import learned_blend as lb
 from tests.oracle import assert_matches_sql, duck
@@ -29,6 +30,40 @@ def test_forecast_beats_the_previous_month(spark, small_dir, scratch):
     assert spark.read.option("header", True).csv(f"{scratch}/submission").count() == len(ids)
 
 
+def test_fit_reads_few_rows_that_stand_for_all(spark, small_dir, scratch, monkeypatch):
+    panel = ld.with_predictors(ld.lag_feature_panel(spark, small_dir)).where("date_block_num BETWEEN 12 AND 33").persist()
+    direct = models.fit_pooled_linear(panel, "predictors", "label")
+    fit, read = models.fit_pooled_linear, []
+
+    def counted(train, *args, **options):
+        read.append((train.count(), fit(train, *args, **options)))
+        return read[-1][1]
+
+    monkeypatch.setattr(models, "fit_pooled_linear", counted)
+    ld.lagged_demand_forecast(spark, small_dir, scratch)
+    rows, model = read[-1]
+    assert rows < panel.count() / 5
+    assert np.allclose(model.coefficients.toArray(), direct.coefficients.toArray(), rtol=1e-6, atol=1e-9)
+    assert np.isclose(model.intercept, direct.intercept)
+    panel.unpersist()
+
+
+def test_condensed_rows_keep_weights_and_constant_columns(spark):
+    rng = np.random.default_rng(2)
+    x = np.column_stack([rng.normal(1e6, 3e4, 400), rng.integers(0, 2, 400), np.full(400, 7.0)])
+    y, n = x[:, 0] / 1e5 - x[:, 1] + rng.normal(size=400), rng.integers(1, 5, 400)
+    rows = [(a.tolist(), float(b), int(c), i % 3 == 0) for i, (a, b, c) in enumerate(zip(x, y, n))]
+    train = spark.createDataFrame(rows, "x array<double>, y double, n int, late boolean").coalesce(1)
+    few = models.condense(train, "x", "y", weight="n", by="late")
+    assert few.count() <= 2 * (2 * 4 + 1)
+    for part in ("late", "NOT late", "true"):
+        got = models.fit_pooled_linear(few.where(part), "x", "y", weight="rows")
+        want = models.fit_pooled_linear(train.where(part), "x", "y", weight="n")
+        assert np.allclose(got.coefficients.toArray(), want.coefficients.toArray(), rtol=1e-7, atol=1e-12)
+        assert np.isclose(got.intercept, want.intercept)
+        assert np.isclose(got.summary.meanSquaredError, want.summary.meanSquaredError)
+
+
 def test_weights_are_the_best_on_a_grid():
     rng = np.random.default_rng(5)
     grid = [np.array([a, b, 20 - a - b]) / 20 for a, b in itertools.product(range(21), repeat=2) if a + b <= 20]
