@@ -20,7 +20,7 @@ gathered by passage: a passage in very many documents is a count per task.
 
 from __future__ import annotations
 
-from functools import lru_cache, reduce
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -31,18 +31,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabforge.llm.common import column_ddl, column_values, read_table, slices, with_plain_names
-from tabforge.storage import cut_lineage
+from tabforge.storage import cut_lineage, finish, shuffles_removed
 
 PASSAGE_BYTES = 400
 #: A shorter anchor makes longer runs: fewer to shuffle, but more windows to compare singly.
 ANCHOR_BYTES = 200
 #: Fewest words that tell a passage; with less, common phrases would go.
 LEAST_WORDS = 10
+#: Words of the passages that the report on documents counts, though shorter than ``PASSAGE_BYTES``.
+REPORTED_WORDS = 51
 #: Bytes of a text that are hashed at once.
 PART_BYTES = 1 << 20
 #: Column that tells rows apart beside those of the documents, and its type.
 _ROW = "_row_of_text"
 _ROW_TYPE = "struct<id:long, text:long>"
+_STRETCH = ("first", "length", "in_words")
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -139,14 +142,6 @@ def _raw(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8)
 
 
-def _units(text: str | None, passages: Passages) -> np.ndarray:
-    """The bytes of a text, or a hash of each of its words."""
-    raw = _raw(text)
-    if not passages.in_words:
-        return raw
-    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, raw.tobytes().split())), dtype=np.uint64)
-
-
 def _word_bounds(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First byte and end of each word."""
     inside = np.concatenate([[False], ~_IS_SPACE[raw], [False]])
@@ -154,6 +149,39 @@ def _word_bounds(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def _word_hashes(raw: np.ndarray) -> np.ndarray:
+    """A hash of each word, for many neighbouring words at once."""
+    starts, ends = _word_bounds(raw)
+    found, at = np.empty(len(starts), dtype=np.uint64), 0
+    while at < len(starts):
+        first = starts[at]
+        to = int(np.searchsorted(ends, first + PART_BYTES, "right"))
+        if to > at:
+            found[at:to] = Hashes(raw[first : ends[to - 1]]).of(starts[at:to] - first, ends[at:to] - first)
+        else:  # a word longer than a part
+            to = at + 1
+            found[at] = xxhash.xxh64_intdigest(raw[first : ends[at]].tobytes())
+        at = to
+    # Sums of sums would not tell to which word a letter belongs.
+    found = (found ^ (found >> np.uint64(31))) * _MIX
+    return found ^ (found >> np.uint64(29))
+
+
+def _units(text: str | None, passages: Passages) -> np.ndarray:
+    """The bytes of a text, or a hash of each of its words."""
+    return _word_hashes(_raw(text)) if passages.in_words else _raw(text)
+
+
+def _lists(batch: pa.RecordBatch, name: str, *fields: str):
+    """For each row the fields of its list of structs, as arrays; a null list is empty."""
+    lists = batch.column(batch.schema.get_field_index(name))
+    bounds = lists.offsets.to_numpy()
+    values = lists.values.slice(bounds[0], bounds[-1] - bounds[0])
+    columns = [values.field(f).to_numpy(zero_copy_only=False) for f in fields]
+    for start, end in zip(bounds[:-1] - bounds[0], bounds[1:] - bounds[0]):
+        yield [c[start:end] for c in columns]
+
+
 def _settled(first: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Neighbouring runs of windows, in order, as one."""
     new = np.concatenate([[True], first[1:] != first[:-1] + windows[:-1]])
@@ -198,23 +226,34 @@ def _runs(rows: DataFrame, passages: Passages) -> DataFrame:
 def _windows(keyed: DataFrame, passages: Passages) -> DataFrame:
     """(row_id, first, window, alone) for each single window of the given runs,
     whose number of equals tells whether one is alone."""
+    def together(row_ids, found):
+        i, at, hashes, alone = (np.concatenate(x) for x in zip(*found))
+        return pa.RecordBatch.from_arrays(
+            [row_ids.take(pa.array(i)), pa.array(at), pa.array(hashes.view(np.int64)), pa.array(alone)],
+            names=["row_id", "first", "window", "alone"],
+        )
+
     def windows(batches):
         for batch in slices(batches, 64):
             row_ids = batch.column(batch.schema.get_field_index(_ROW))
-            for i, (text, runs) in enumerate(zip(*(column_values(batch, c) for c in ("text", "_runs_of_text")))):
+            found, size = [], 0
+            runs = _lists(batch, "_runs_of_text", "first", "windows", "n")
+            for i, (text, (first, count, n)) in enumerate(zip(column_values(batch, "text"), runs)):
                 raw = _units(text, passages)
-                places = np.concatenate([np.arange(r["first"], r["first"] + r["windows"]) for r in runs])
-                alone = np.repeat([r["n"] == 1 for r in runs], [r["windows"] for r in runs])
+                places = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+                alone = np.repeat(n == 1, count)
                 for offset, part in _parts(raw, passages.size):
                     own = (places >= offset) & (places < offset + PART_BYTES)
                     if own.any():
                         at = places[own]
                         hashes = Hashes(part).of(at - offset, at - offset + passages.size)
-                        yield pa.RecordBatch.from_arrays(
-                            [row_ids.take(pa.array(np.full(len(at), i))), pa.array(at), pa.array(hashes.view(np.int64)),
-                             pa.array(alone[own])],
-                            names=["row_id", "first", "window", "alone"],
-                        )
+                        found.append((np.full(len(at), i), at, hashes, alone[own]))
+                        size += len(at)
+                    if size >= PART_BYTES:
+                        yield together(row_ids, found)
+                        found, size = [], 0
+            if found:
+                yield together(row_ids, found)
 
     return keyed.mapInArrow(windows, f"row_id {_ROW_TYPE}, first long, window long, alone boolean")
 
@@ -253,26 +292,23 @@ def _repeated(keyed: DataFrame, passages: Passages) -> DataFrame:
     return found.select("row_id", "first", length.alias("length"), F.lit(passages.in_words).alias("in_words"))
 
 
-def cut(text: str | None, repeats: list[dict] | None) -> tuple[bytes, int]:
-    """The bytes that stay, and the number of stretches removed."""
-    raw = _raw(text)
-    if not repeats:
-        return raw.tobytes(), 0
-    depth = np.zeros(len(raw) + 1, dtype=np.int64)
-    first = np.array([r["first"] for r in repeats])
-    end = first + np.array([r["length"] for r in repeats])
-    in_words = np.array([r["in_words"] for r in repeats])
-    if in_words.any():
-        starts, ends = _word_bounds(raw)
-        first[in_words], end[in_words] = starts[first[in_words]], ends[end[in_words] - 1]
-    np.add.at(depth, first, 1)
-    np.add.at(depth, end, -1)
-    gone = np.cumsum(depth[:-1]) > 0
-    return raw[~gone].tobytes(), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+def _inside(size: int, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether each of ``size`` bytes lies in any stretch."""
+    depth = np.bincount(first, minlength=size + 1) - np.bincount(end, minlength=size + 1)
+    return np.cumsum(depth[:-1]) > 0
 
 
-def _kinds(words: int | None) -> list[Passages]:
-    return [BYTE_PASSAGES] if words is None else [BYTE_PASSAGES, word_passages(words)]
+def repeated_bytes(
+    raw: np.ndarray, first: np.ndarray, length: np.ndarray, in_words: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each byte lies in a repeat told by bytes, and whether in any."""
+    end = first + length
+    if not in_words.any():
+        long = _inside(len(raw), first, end)
+        return long, long
+    long = _inside(len(raw), first[~in_words], end[~in_words])
+    starts, ends = _word_bounds(raw)
+    return long, long | _inside(len(raw), starts[first[in_words]], ends[end[in_words] - 1])
 
 
 def row_key(docs: DataFrame) -> Column:
@@ -283,13 +319,24 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(doc_id.alias("id"), F.xxhash64("text").alias("text"))
 
 
-def _with_repeats(docs: DataFrame, *kinds: Passages) -> DataFrame:
+def _stored_repeats(keyed: DataFrame, passages: Passages) -> DataFrame:
+    """``_repeated`` as a stored table. All else that the search wrote is deleted, so
+    that it takes no disk from the next search."""
+    spark = keyed.sparkSession
+    with shuffles_removed(spark):
+        return finish(spark, lambda: _repeated(keyed, passages), "repeats")
+
+
+def _with_repeats(docs: DataFrame, words: int | None, word_search=_repeated) -> DataFrame:
     """``docs`` with the repeats of each row in a last column."""
     keyed = docs.withColumn(_ROW, row_key(docs))
-    found = reduce(DataFrame.unionByName, [_repeated(keyed, passages) for passages in kinds])
+    short = None if words is None else word_search(keyed, word_passages(words))
+    found = _repeated(keyed, BYTE_PASSAGES)
+    if short is not None:
+        found = found.unionByName(short)
     # Equal rows share an id and find the same stretches, which the set holds once.
     repeats = found.groupBy(F.col("row_id").alias(_ROW)).agg(
-        F.collect_set(F.struct("first", "length", "in_words")).alias("_repeats_of_text")
+        F.collect_set(F.struct(*_STRETCH)).alias("_repeats_of_text")
     )
     return keyed.join(repeats, _ROW, "left").select(*docs.columns, "_repeats_of_text")
 
@@ -307,19 +354,19 @@ def cut_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
     """
     def removed(batches):
         for batch in slices(batches, 256):
-            texts, repeats = column_values(batch, "text"), column_values(batch, "_repeats_of_text")
-            kept = [cut(t, [x for x in r or [] if not x["in_words"]]) for t, r in zip(texts, repeats)]
-            beyond = [len(cut(t, r)[0]) for t, r in zip(texts, repeats)]
-            sizes = [len(_raw(t)) for t in texts]
+            found = []
+            for text, repeats in zip(column_values(batch, "text"), _lists(batch, "_repeats_of_text", *_STRETCH)):
+                raw = _raw(text)
+                gone, inside = repeated_bytes(raw, *repeats)
+                spans = np.count_nonzero(gone & np.diff(gone, prepend=False))
+                found.append((len(raw), np.count_nonzero(gone), spans, raw[~gone].tobytes(), np.count_nonzero(inside)))
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()),
-                 pa.array([n - len(k) for n, (k, _) in zip(sizes, kept)], pa.int64()),
-                 pa.array([spans for _, spans in kept], pa.int64()), pa.array([k for k, _ in kept], pa.binary()),
-                 pa.array([n - k for n, k in zip(sizes, beyond)], pa.int64())],
+                [batch.column(0), *(pa.array(x, kind) for x, kind in zip(zip(*found), kinds))],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes", "n_in_passages"],
             )
 
-    return _with_repeats(docs.select("doc_id", "text"), *_kinds(words)).mapInArrow(
+    return _with_repeats(docs.select("doc_id", "text"), words, _stored_repeats).mapInArrow(
         removed, f"{column_ddl(docs, 'doc_id')}, n_bytes long, n_removed long, n_spans long, kept_bytes binary, "
         "n_in_passages long"
     )
@@ -335,18 +382,23 @@ def remove_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
     def removed(batches):
         for batch in slices(batches, 256):
             at = batch.schema.get_field_index("text")
-            repeats = column_values(batch, "_repeats_of_text")
-            texts = [t if not r else cut(t, r)[0].decode("utf-8", "ignore")
-                     for t, r in zip(batch.column(at).to_pylist(), repeats)]
+            texts = batch.column(at).to_pylist()
+            for i, repeats in enumerate(_lists(batch, "_repeats_of_text", *_STRETCH)):
+                if len(repeats[0]):
+                    raw = _raw(texts[i])
+                    texts[i] = raw[~repeated_bytes(raw, *repeats)[1]].tobytes().decode("utf-8", "ignore")
             columns = [pa.array(texts, batch.schema.field(at).type) if i == at else batch.column(i)
                        for i in range(batch.num_columns - 1)]
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
 
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in docs.schema.fields])
-    return _with_repeats(docs, *_kinds(words)).mapInArrow(removed, schema).toDF(*names)
+    return _with_repeats(docs, words).mapInArrow(removed, schema).toDF(*names)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document is repeated, and a digest of what stays."""
-    found = cut_repeats(read_table(spark, data_dir, "documents"))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    """How much of every document is removed as repeated, a digest of what stays, and
+    how many bytes lie in repeated passages, those of ``REPORTED_WORDS`` words included."""
+    found = cut_repeats(read_table(spark, data_dir, "documents"), words=REPORTED_WORDS)
+    return found.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"), "n_in_passages"
+    )

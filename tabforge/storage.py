@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 #: Folders of the tables cut since the innermost ``finish`` began, if there is one.
 _cut_folders: ContextVar[list[str] | None] = ContextVar("cut_folders", default=None)
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -102,3 +104,19 @@ def finish(spark: SparkSession, job: Callable[[], DataFrame], label: str = "fini
         for path in folders:
             target = spark._jvm.org.apache.hadoop.fs.Path(path)
             target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Inside, Spark deletes the shuffle files of each table as soon as it is written,
+    not when its own garbage collection gets to them. The session's setting is put back
+    at the end. A DataFrame that is run twice inside shuffles its rows twice."""
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP)
+        else:
+            spark.conf.set(_CLEANUP, before)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -29,6 +30,26 @@ def plain(texts):
     return out
 
 
+def plain_in_passages(texts, words=51):
+    """Bytes in repeated strings of ``SIZE`` bytes or between the first and last of ``words`` repeated words."""
+    raws = [(t or "").encode() for t in texts]
+    found = [list(re.finditer(rb"[^ \t-\r]+", r)) for r in raws]
+    lists, size = [[w.group() for w in f] for f in found], words - 2
+    strings = Counter(r[i : i + SIZE] for r in raws for i in range(len(r) - SIZE + 1))
+    phrases = Counter(tuple(w[i : i + size]) for w in lists for i in range(len(w) - size + 1))
+    out = []
+    for r, f, w in zip(raws, found, lists):
+        inside = set()
+        for i in range(len(r) - SIZE + 1):
+            if strings[r[i : i + SIZE]] > 1:
+                inside.update(range(i, i + SIZE))
+        for i in range(len(w) - size + 1):
+            if phrases[tuple(w[i : i + size])] > 1:
+                inside.update(range(f[i].start(), f[i + size - 1].end()))
+        out.append(len(inside))
+    return out
+
+
 def made_up_texts():
     rng = random.Random(5)
     base = prose(rng, 300)
@@ -63,6 +84,18 @@ def test_matches_plain_search(spark, monkeypatch, part):
     rp._tables.cache_clear()
 
 
+def test_words_hash_alike_wherever_they_stand(monkeypatch):
+    """Also in texts hashed in many parts, with words longer than a part."""
+    monkeypatch.setattr(rp, "PART_BYTES", 500)
+    rp._tables.cache_clear()
+    text = " ".join(["ab c ac b a bc abc", prose(random.Random(9), 900), "x" * 700, "ab\tx", "x" * 700, "é" * 250, "é" * 251])
+    words = text.encode().split()
+    hashes = rp._word_hashes(rp._raw(text)).tolist()
+    assert len(hashes) == len(words) and len(set(hashes)) == len(set(words)) == len(set(zip(words, hashes)))
+    assert len(rp._word_hashes(rp._raw(" \n"))) == 0
+    rp._tables.cache_clear()
+
+
 def test_text_is_rewritten_and_columns_stay(spark):
     rng = random.Random(6)
     base = prose(rng, 200)
@@ -127,7 +160,22 @@ def test_report_has_a_digest_of_what_stays(spark, scratch):
     texts = made_up_texts()
     documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
     rows = sorted(rp.documents_without_repeats(spark, scratch).collect())
-    assert [tuple(r)[1:] for r in rows] == [(n, gone, spans, hashlib.sha256(kept).hexdigest()) for n, gone, spans, kept in plain(texts)]
+    assert [tuple(r)[1:] for r in rows] == [
+        (n, gone, spans, hashlib.sha256(kept).hexdigest(), inside)
+        for (n, gone, spans, kept), inside in zip(plain(texts), plain_in_passages(texts))
+    ]
+
+
+def test_report_counts_short_passages_of_many_words(spark, scratch):
+    rng = random.Random(14)
+    passage, own = prose(rng, 51), [prose(rng, 60) for _ in range(3)]
+    assert len(passage.encode()) < SIZE
+    texts = [f"{own[0]} {passage}", f"{passage} {own[1]}", own[2]]
+    documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    rows = sorted(rp.documents_without_repeats(spark, scratch).collect())
+    assert [r["n_removed"] for r in rows] == [0, 0, 0]
+    assert [r["n_in_passages"] for r in rows] == plain_in_passages(texts)
+    assert rows[0]["n_in_passages"] > 0 and rows[2]["n_in_passages"] == 0
 
 
 def test_empty_table_and_repeated_rows(spark):

@@ -43,3 +43,18 @@ def test_finish_removes_tables_of_a_failed_job(spark):
     with pytest.raises(ValueError, match="no result"):
         storage.finish(spark, fails)
     assert len(folders) == 1 and not os.path.exists(folders[0])
+
+
+def test_shuffle_files_go_with_each_written_table(spark, scratch):
+    def shuffled(name):
+        rows = spark.range(100).repartition(3, "id")
+        rows.write.parquet(f"{scratch}/{name}")
+        return rows
+
+    before = spark.conf.get(storage._CLEANUP, None)
+    with pytest.raises(RuntimeError), storage.shuffles_removed(spark):
+        shuffled("inside")
+        assert spark.conf.get(storage._CLEANUP) == "true"
+        raise RuntimeError
+    assert spark.conf.get(storage._CLEANUP, None) == before
+    assert shuffled("after").count() == spark.read.parquet(f"{scratch}/inside").count() == 100
