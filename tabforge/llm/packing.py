@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tabforge.llm.common import column_ddl, column_values, read_table, slices
 from tabforge.llm.token_counts import read_tokenizer
-from tabforge.llm.word_bpe import WordBpe, prove_whole_tokens, worker_bpe
+from tabforge.llm.word_bpe import WordBpe, worker_bpe
 from tabforge.storage import cut_lineage
 
 SEQUENCE_TOKENS = 4096
@@ -74,15 +74,15 @@ def _curve_keys(ids: list[np.ndarray], vocabulary: int) -> np.ndarray:
 def tokenise(docs: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, curve_key, ids) of every row: ids as little-endian numbers of
     16 bits (32 for a larger vocabulary), with the end of the document."""
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, prove_whole_tokens(tokenizer)))
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def tokenised(batches):
-        bpe = worker_bpe(*shared.value)
+        bpe = worker_bpe(shared.value)
         size = bpe.tokenizer.get_vocab_size()
-        for batch in slices(batches, 512):
+        for batch in slices(batches):
             ids = [
-                np.append(np.frombuffer(bpe.encode(t or ""), dtype="<u4"), END_OF_DOCUMENT).astype(_id_type(size))
-                for t in column_values(batch, "text")
+                np.append(np.frombuffer(x, dtype="<u4"), END_OF_DOCUMENT).astype(_id_type(size))
+                for x in bpe.encode_all([t or "" for t in column_values(batch, "text")])
             ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(_curve_keys(ids, size)), pa.array([x.tobytes() for x in ids], pa.binary())],

@@ -44,6 +44,23 @@ def test_whole_tokens_are_single_tokens(tokenizer):
     assert all(bpe.encode(piece) == token.to_bytes(4, "little") for piece, token in word_bpe.prove_whole_tokens(tokenizer)[::97])
 
 
+def test_words_beyond_the_memory_are_merged_once_for_many_texts(tokenizer, monkeypatch):
+    """Random letters, signs and long words, made up for the test, with no room to remember any."""
+    monkeypatch.setattr(word_bpe, "REMEMBERED_WORDS", 0)
+    bpe, library, rng, merged = word_bpe.WordBpe(tokenizer), Tokenizer.from_str(tokenizer), random.Random(3), []
+    encode_words = bpe._encode_words
+    monkeypatch.setattr(bpe, "_encode_words", lambda words: merged.extend(words) or encode_words(words))
+    ranges = [(1, 28), (32, 127), (97, 123), (32, 0x300), (0x370, 0x482)]
+    noise = ["".join(chr(rng.randrange(*rng.choice(ranges))) for _ in range(60)) for _ in range(300)]
+    long = ["ab" * 24, "ab" * 24 + "c", "é" * 24, "é" * 25, "in" * 3000]
+    texts = [*(t or "" for t in mixed_texts()), *noise, *noise, *long]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in bpe.encode_all(texts)] == [
+        library.encode(t, add_special_tokens=False).ids for t in texts
+    ]
+    assert len(merged) == len(set(merged)) > 500
+    assert bpe.encode_all([]) == [] and bpe.encode_all(["", " "]) == [b"", b""]
+
+
 def test_packed_pieces_hold_every_token_once(spark, tokenizer):
     texts, library = mixed_texts(), Tokenizer.from_str(tokenizer)
     docs = documents(spark, texts)
